@@ -119,6 +119,18 @@ def parse_trips(events: DataFrame) -> DataFrame:
     )
 
 
+def flag_trips(df: DataFrame, topic_col: str = "type") -> DataFrame:
+    """Add ``is_trip`` without dropping rows: a supply event with at least
+    five fields whose fields 2 and 3 are valid points."""
+    f = F.col("fields")
+    cand = (F.col(topic_col) == SUPPLY_TOPIC) & (F.col("n_fields") >= 5)
+    if "status" in df.columns:
+        cand = cand & (F.col("status") == EVENT)
+    df = with_points(df, {"_src": F.when(cand, field(f, 2)), "_dst": F.when(cand, field(f, 3))})
+    df = df.withColumn("is_trip", cand & F.col("_src_ok") & F.col("_dst_ok"))
+    return df.drop("_src_lat", "_src_lon", "_src_ok", "_dst_lat", "_dst_lon", "_dst_ok")
+
+
 def trips_of(parsed: DataFrame) -> DataFrame:
     """Valid trips with whole-km distance; keeps ``ts`` for time scopes."""
     return parsed.where(F.col("trip_ok")).select(

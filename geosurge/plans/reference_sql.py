@@ -206,3 +206,297 @@ SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, w
 FROM (SELECT word, count(*) AS count FROM toks GROUP BY word)
 ORDER BY count DESC, word LIMIT 20
 """
+
+# Time buckets in UTC.
+_HOUR = "date_trunc('hour', timezone('UTC', ts))"
+_DAY = "CAST(timezone('UTC', ts) AS DATE)"
+
+
+def _window(seconds: int) -> str:
+    us = seconds * 1_000_000
+    return f"make_timestamp(epoch_us(ts) - (epoch_us(ts) % {us}))"
+
+
+def _surge_by(scope: str) -> str:
+    """Demand, supply and multiplier per (scope, cell) with demand."""
+    return f"""
+SELECT {scope} AS scope, geoHash,
+       count(*) FILTER (WHERE type = 'demanddata') AS num_customers,
+       nullif(count(*) FILTER (WHERE type = 'supplydata'), 0) AS num_drivers,
+       coalesce(count(*) FILTER (WHERE type = 'demanddata')
+                / nullif(count(*) FILTER (WHERE type = 'supplydata'), 0), 0.0) AS surgePriceMultiplier
+FROM events GROUP BY ALL HAVING count(*) FILTER (WHERE type = 'demanddata') > 0
+"""
+
+
+CELL_SURGE_HOURLY_SQL = RIDE_EVENTS_CTE + f"""
+SELECT scope AS hour_start, geoHash, num_customers, num_drivers, surgePriceMultiplier
+FROM ({_surge_by(_HOUR)})
+"""
+
+SURGE_HOTSPOTS_TOPK_SQL = RIDE_EVENTS_CTE + f"""
+SELECT * FROM (
+  SELECT scope AS hour_start,
+         CAST(row_number() OVER (PARTITION BY scope ORDER BY surgePriceMultiplier DESC,
+                                 num_customers DESC, geoHash) AS INTEGER) AS rank,
+         geoHash, num_customers, num_drivers, surgePriceMultiplier
+  FROM ({_surge_by(_HOUR)})) WHERE rank <= 10
+"""
+
+SURGE_WINDOWED_SQL = RIDE_EVENTS_CTE + f"""
+SELECT scope AS window_start, geoHash, num_customers, num_drivers, surgePriceMultiplier
+FROM ({_surge_by(_window(6))})
+"""
+
+SURGE_PRICING_WINDOWED_SQL = RIDE_EVENTS_CTE + f"""
+SELECT e.partition_id, e.msg_offset, s.scope AS window_start, e.geoHash, e.id AS customerID,
+       e.location AS customerLocation, s.num_customers, s.num_drivers, s.surgePriceMultiplier
+FROM events e JOIN ({_surge_by(_window(6))}) s
+  ON s.scope = {_window(6).replace('ts', 'e.ts')} AND s.geoHash = e.geoHash
+WHERE e.type = 'demanddata'
+"""
+
+PEAK_SURGE_PER_CELL_SQL = RIDE_EVENTS_CTE + f"""
+, w AS ({_surge_by(_window(6))})
+SELECT geoHash, count(*) AS windows, max(surgePriceMultiplier) AS peak_multiplier,
+       min(scope) FILTER (WHERE surgePriceMultiplier = (SELECT max(surgePriceMultiplier) FROM w w2
+                                                       WHERE w2.geoHash = w.geoHash)) AS peak_window,
+       count(*) FILTER (WHERE num_drivers IS NULL) AS no_supply_windows
+FROM w GROUP BY geoHash
+"""
+
+SURGE_ALERTS_SQL = RIDE_EVENTS_CTE + f"""
+SELECT scope AS window_start, geoHash, num_customers, num_drivers, surgePriceMultiplier
+FROM ({_surge_by(_window(6))}) WHERE num_drivers IS NOT NULL AND surgePriceMultiplier >= 2.0
+"""
+
+# Sliding windows by brute force: every event joined to the ten 60-second
+# windows that contain it.
+SURGE_SLIDING_SQL = RIDE_EVENTS_CTE + """
+, ex AS (
+  SELECT make_timestamp(epoch_us(ts) - (epoch_us(ts) % 6000000) - k * 6000000) AS window_start,
+         geoHash, type
+  FROM events, range(10) r(k)
+)
+SELECT window_start, geoHash,
+       count(*) FILTER (WHERE type = 'demanddata') AS num_customers,
+       nullif(count(*) FILTER (WHERE type = 'supplydata'), 0) AS num_drivers,
+       coalesce(count(*) FILTER (WHERE type = 'demanddata')
+                / nullif(count(*) FILTER (WHERE type = 'supplydata'), 0), 0.0) AS surgePriceMultiplier
+FROM ex GROUP BY ALL HAVING count(*) FILTER (WHERE type = 'demanddata') > 0
+"""
+
+UNMET_DEMAND_CELLS_SQL = RIDE_EVENTS_CTE + f"""
+SELECT {_HOUR} AS hour_start, geoHash, count(*) AS requests, count(DISTINCT id) AS customers
+FROM events GROUP BY ALL
+HAVING count(*) FILTER (WHERE type = 'supplydata') = 0
+"""
+
+SUPPLY_ONLY_CELLS_SQL = RIDE_EVENTS_CTE + f"""
+SELECT {_HOUR} AS hour_start, geoHash, count(*) AS reports, count(DISTINCT id) AS drivers
+FROM events GROUP BY ALL
+HAVING count(*) FILTER (WHERE type = 'demanddata') = 0
+"""
+
+CUSTOMER_REQUEST_COUNTS_SQL = RIDE_EVENTS_CTE + """
+SELECT id AS customerID, count(*) AS requests, count(DISTINCT geoHash) AS cells,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM events WHERE type = 'demanddata' GROUP BY id
+"""
+
+CUSTOMER_SURGE_EXPOSURE_SQL = RIDE_EVENTS_CTE + f"""
+, h AS ({_surge_by(_HOUR)})
+SELECT e.id AS customerID, count(*) AS requests, avg(h.surgePriceMultiplier) AS avg_multiplier,
+       max(h.surgePriceMultiplier) AS max_multiplier,
+       count(*) FILTER (WHERE h.num_drivers IS NULL) AS no_supply_requests
+FROM events e JOIN h ON h.scope = {_HOUR.replace('ts', 'e.ts')} AND h.geoHash = e.geoHash
+WHERE e.type = 'demanddata' GROUP BY e.id
+"""
+
+UNMATCHED_REQUESTS_SQL = RIDE_EVENTS_CTE + """
+SELECT id AS customerID, count(*) AS requests FROM events
+WHERE type = 'demanddata'
+  AND id NOT IN (SELECT customerId FROM customer_behaviour WHERE customerId IS NOT NULL)
+GROUP BY id
+"""
+
+DRIVER_TRIP_SUMMARY_SQL = RIDE_EVENTS_CTE + """
+SELECT driverId, count(*) AS trips, sum(distanceCovered) AS distance_km, sum(tripDuration) AS duration,
+       count(*) FILTER (WHERE tripDuration IS NULL) AS missing_duration,
+       count(DISTINCT geoHash) AS cells
+FROM trips_km GROUP BY driverId
+"""
+
+LATEST_DRIVER_POSITIONS_SQL = RIDE_EVENTS_CTE + """
+SELECT driverId, ts, location, geoHash, partition_id, msg_offset FROM (
+  SELECT id AS driverId, ts, location, geoHash, partition_id, msg_offset,
+         row_number() OVER (PARTITION BY id ORDER BY ts DESC, partition_id DESC, msg_offset DESC) AS rn
+  FROM events WHERE type = 'supplydata') WHERE rn = 1
+"""
+
+DISTINCT_CUSTOMERS_PER_CELL_SQL = RIDE_EVENTS_CTE + f"""
+SELECT {_DAY} AS day, geoHash, count(*) AS requests, count(DISTINCT id) AS customers
+FROM events WHERE type = 'demanddata' GROUP BY ALL
+"""
+
+DRIVER_CELL_COVERAGE_SQL = RIDE_EVENTS_CTE + f"""
+SELECT {_DAY.replace('ts', 'e.ts')} AS day, e.id AS driverId, count(*) AS reports,
+       count(t.msg_offset) AS trips, count(DISTINCT e.geoHash) AS cells
+FROM events e LEFT JOIN trips t ON e.partition_id = t.partition_id AND e.msg_offset = t.msg_offset
+WHERE e.type = 'supplydata' GROUP BY ALL
+"""
+
+CELL_COUNTS_ROLLUP_SQL = RIDE_EVENTS_CTE + """
+SELECT CAST(p AS INTEGER) AS cell_length, substr(geoHash, 1, p) AS cell,
+       count(*) FILTER (WHERE type = 'demanddata') AS demand,
+       count(*) FILTER (WHERE type = 'supplydata') AS supply,
+       coalesce(count(*) FILTER (WHERE type = 'demanddata')
+                / nullif(count(*) FILTER (WHERE type = 'supplydata'), 0), 0.0) AS surgePriceMultiplier
+FROM events, (VALUES (4), (5), (6)) v(p) GROUP BY ALL
+"""
+
+MESSAGE_QUALITY_DAILY_SQL = RIDE_EVENTS_CTE + f"""
+SELECT {_DAY.replace('ts', 'r.ts')} AS day, r.topic, count(*) AS records,
+       count(*) FILTER (WHERE coalesce(s.n_fields, 0) < 2) AS filtered,
+       count(*) FILTER (WHERE c.status = 'rejected') AS rejected,
+       count(*) FILTER (WHERE c.status = 'event') AS events,
+       count(t.msg_offset) AS trips
+FROM rec r
+LEFT JOIN shaped s ON r.topic = s.topic AND r.partition_id = s.partition_id AND r.msg_offset = s.msg_offset
+LEFT JOIN classified c ON r.topic = c.topic AND r.partition_id = c.partition_id AND r.msg_offset = c.msg_offset
+LEFT JOIN trips t ON r.topic = 'supplydata' AND r.partition_id = t.partition_id AND r.msg_offset = t.msg_offset
+GROUP BY ALL
+"""
+
+LATE_MESSAGES_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition_id, msg_offset, ts FROM ride_messages),
+l AS (
+  SELECT *, max(ts) OVER (PARTITION BY topic, partition_id ORDER BY msg_offset
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS lead_ts
+  FROM r
+)
+SELECT topic, partition_id, msg_offset, ts,
+       (epoch_us(lead_ts) - epoch_us(ts)) / 1e6 AS lateness_seconds
+FROM l WHERE (epoch_us(lead_ts) - epoch_us(ts)) / 1e6 > 6
+"""
+
+# Sessions in the literal form: a window over each driver's reports.
+DRIVER_SESSIONS_SQL = RIDE_EVENTS_CTE + """
+, s AS (
+  SELECT id AS driverId, ts, geoHash,
+         CASE WHEN lag(ts) OVER (PARTITION BY id ORDER BY ts) IS NULL
+                OR epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY id ORDER BY ts)) > 1800000000
+              THEN 1 ELSE 0 END AS new_session
+  FROM events WHERE type = 'supplydata'
+),
+n AS (
+  SELECT *, sum(new_session) OVER (PARTITION BY driverId ORDER BY ts, new_session DESC
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM s
+)
+SELECT driverId, min(ts) AS session_start, max(ts) AS session_end, count(*) AS reports,
+       count(DISTINCT geoHash) AS cells
+FROM n GROUP BY driverId, sid
+"""
+
+
+def _traffic_by(scope: str) -> str:
+    return f"""
+SELECT {scope} AS scope, geoHash, count(*) AS trips, sum(distanceCovered) AS distance_km,
+       sum(tripDuration) AS duration,
+       round(sum(distanceCovered) / nullif(sum(tripDuration), 0), 1) AS r
+FROM trips_km GROUP BY ALL
+"""
+
+
+_CLASS = """CASE WHEN r BETWEEN 0 AND 0.3 THEN 'Heavy Traffic'
+            WHEN r > 0.3 AND r <= 0.6 THEN 'Medium Traffic' ELSE 'Free Traffic' END"""
+
+CONGESTION_DAILY_SQL = RIDE_EVENTS_CTE + f"""
+SELECT scope AS day, geoHash, trips, distance_km, duration, r * 100 AS speedPerKM,
+       {_CLASS} AS trafficStatus
+FROM ({_traffic_by(_DAY)})
+"""
+
+CONGESTION_WINDOWED_SQL = RIDE_EVENTS_CTE + f"""
+SELECT scope AS window_start, geoHash, trips, r * 100 AS speedPerKM, {_CLASS} AS trafficStatus
+FROM ({_traffic_by(_window(6))})
+"""
+
+TRIP_TRAFFIC_WINDOWED_SQL = RIDE_EVENTS_CTE + f"""
+, c AS ({_traffic_by(_window(6))})
+SELECT t.partition_id, t.msg_offset, c.scope AS window_start, t.geoHash, t.driverId,
+       t.distanceCovered, t.tripDuration, c.r * 100 AS speedPerKM,
+       CASE WHEN c.r BETWEEN 0 AND 0.3 THEN 'Heavy Traffic'
+            WHEN c.r > 0.3 AND c.r <= 0.6 THEN 'Medium Traffic' ELSE 'Free Traffic' END AS trafficStatus
+FROM trips_km t JOIN c ON c.scope = {_window(6).replace('ts', 't.ts')} AND c.geoHash = t.geoHash
+"""
+
+CONGESTION_TRANSITIONS_SQL = RIDE_EVENTS_CTE + f"""
+, h AS (SELECT scope AS hour_start, geoHash, {_CLASS} AS trafficStatus FROM ({_traffic_by(_HOUR)})),
+l AS (
+  SELECT *, lag(hour_start) OVER (PARTITION BY geoHash ORDER BY hour_start) AS previous_hour,
+            lag(trafficStatus) OVER (PARTITION BY geoHash ORDER BY hour_start) AS previous_status
+  FROM h
+)
+SELECT geoHash, hour_start, previous_hour, previous_status, trafficStatus
+FROM l WHERE previous_hour IS NOT NULL AND previous_status <> trafficStatus
+"""
+
+TRIP_DURATION_REGRESSION_SQL = RIDE_EVENTS_CTE + """
+SELECT geoHash, count(*) AS trips,
+       regr_intercept(tripDuration, distanceCovered) AS intercept,
+       regr_slope(tripDuration, distanceCovered) AS slope,
+       CASE WHEN min(tripDuration) < max(tripDuration)
+            THEN power(corr(tripDuration, distanceCovered), 2) END AS r2
+FROM trips_km WHERE tripDuration IS NOT NULL GROUP BY geoHash
+HAVING count(*) >= 2 AND min(distanceCovered) < max(distanceCovered)
+"""
+
+LOCATION_CELLS_SQL = RIDE_EVENTS_CTE + """
+SELECT DISTINCT location, lat, lon, geoHash FROM events
+"""
+
+TRIP_DISTANCES_SQL = RIDE_EVENTS_CTE + """
+SELECT partition_id, msg_offset, distanceKm FROM trips
+"""
+
+DEMAND_POSITIONS_SQL = RIDE_EVENTS_CTE + """
+SELECT partition_id, msg_offset, id AS customerId, geoHash FROM events WHERE type = 'demanddata'
+"""
+
+SUPPLY_POSITIONS_SQL = RIDE_EVENTS_CTE + """
+SELECT partition_id, msg_offset, id AS driverId, geoHash FROM events WHERE type = 'supplydata'
+"""
+
+BEHAVIOUR_MESSAGES_SQL = (
+    "SELECT customerId AS key, search_history AS value FROM (" + LATEST_BEHAVIOUR_SQL + ")"
+)
+
+LATEST_BEHAVIOUR_SNAPSHOT_SQL = """
+SELECT DISTINCT customerId, buy_history, search_history, item, recorded_date FROM (
+  SELECT *, rank() OVER (PARTITION BY customerId ORDER BY recorded_date DESC NULLS LAST) AS rk
+  FROM customer_behaviour WHERE customerId IS NOT NULL) WHERE rk = 1
+"""
+
+SEARCH_TERM_COUNTS_SQL = """
+SELECT phrase, count(*) AS count, count(DISTINCT customerId) AS customers FROM (
+  SELECT customerId, unnest(string_split(search_history, ' | ')) AS phrase
+  FROM customer_behaviour WHERE search_history IS NOT NULL AND search_history <> '')
+GROUP BY phrase
+"""
+
+BEHAVIOUR_QUALITY_SQL = """
+SELECT 'null_customer_id' AS check_name, count(*) FILTER (WHERE customerId IS NULL) AS rows FROM customer_behaviour
+UNION ALL SELECT 'padded_customer_id', count(*) FILTER (WHERE customerId LIKE ' %' OR customerId LIKE '% ') FROM customer_behaviour
+UNION ALL SELECT 'leading_zero_id', count(*) FILTER (WHERE length(customerId) >= 2 AND customerId LIKE '0%') FROM customer_behaviour
+UNION ALL SELECT 'null_date', count(*) FILTER (WHERE recorded_date IS NULL) FROM customer_behaviour
+UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM customer_behaviour)
+                                 - (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_behaviour))
+UNION ALL SELECT 'no_search_history', count(*) FILTER (WHERE search_history IS NULL OR search_history = '') FROM customer_behaviour
+"""
+
+WORD_COUNT_WINDOWED_SQL = WORD_TOKENS_CTE + """
+SELECT make_timestamp(epoch_us(ts) - (epoch_us(ts) % 2000000)) AS window_start, word, count(*) AS count
+FROM toks GROUP BY ALL
+"""
