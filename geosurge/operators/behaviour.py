@@ -118,3 +118,20 @@ def behaviour_quality(behaviour: DataFrame) -> DataFrame:
     )
     stack = ", ".join(f"'{c}', `{c}`" for c in BEHAVIOUR_CHECKS)
     return agg.selectExpr(f"stack({len(BEHAVIOUR_CHECKS)}, {stack}) AS (check_name, rows)")
+
+
+def merge_behaviour_batch(table, batch: DataFrame, version: int) -> None:
+    """Merge arriving behaviour rows into a newest-behaviour snapshot table.
+
+    Only customers present in the batch are rewritten: their current rows and
+    the batch's rows are combined and reduced to the newest distinct rows.  A
+    newer date replaces a customer's rows, an equal date adds ties, an older
+    date or a repeated row changes nothing.  ``table`` is a
+    ``snapshot.VersionedTable`` keyed by ``customerId``.
+    """
+    rows = batch.where(F.col("customerId").isNotNull()).select(*BEHAVIOUR_COLUMNS)
+    current = table.read(before=version)
+    if current is not None:
+        touched = rows.select("customerId").distinct()
+        rows = rows.unionByName(current.select(*BEHAVIOUR_COLUMNS).join(touched, "customerId", "left_semi"))
+    table.write_version(latest_behaviour_snapshot(rows), version)

@@ -67,12 +67,12 @@ def classify_records(records: DataFrame) -> DataFrame:
 
 def events_of(classified: DataFrame) -> DataFrame:
     """Location events with the record's ``ts`` and ``fields`` kept for the
-    steps that need them."""
+    steps that need them.  Record-position columns the input lacks (lines of
+    files have no partition or offset) are left out."""
+    extra = [c for c in ("partition_id", "msg_offset", "ts", "file_name", "line_no") if c in classified.columns]
     return classified.where(F.col("status") == EVENT).select(
         F.col("topic").alias("type"),
-        "partition_id",
-        "msg_offset",
-        "ts",
+        *extra,
         field(F.col("fields"), 0).alias("id"),
         field(F.col("fields"), 1).alias("location"),
         F.col("point_lat").alias("lat"),
@@ -133,10 +133,9 @@ def flag_trips(df: DataFrame, topic_col: str = "type") -> DataFrame:
 
 def trips_of(parsed: DataFrame) -> DataFrame:
     """Valid trips with whole-km distance; keeps ``ts`` for time scopes."""
+    extra = [c for c in ("partition_id", "msg_offset", "ts", "file_name", "line_no") if c in parsed.columns]
     return parsed.where(F.col("trip_ok")).select(
-        "partition_id",
-        "msg_offset",
-        "ts",
+        *extra,
         F.col("id").alias("driverId"),
         "geoHash",
         "sourceLocation",

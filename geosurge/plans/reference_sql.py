@@ -38,12 +38,28 @@ STAMP_DATE = f"CAST(timezone('UTC', {STAMP}) AS DATE)"
 
 # Distinct ride records, parsed into location events with a geohash-6 cell
 # found by bisecting the intervals bit by bit (strictly greater goes up).
-RIDE_EVENTS_CTE = f"""
-WITH RECURSIVE
-rec AS (
+_RIDE_RECORDS = """
   SELECT DISTINCT topic, partition_id, msg_offset, ts, value
   FROM ride_messages WHERE topic IN ('demanddata', 'supplydata')
-),
+"""
+
+# Producer file lines as records: the file name stands in for the partition
+# and the line number for the offset.
+_FEED_RECORDS = """
+  SELECT DISTINCT CASE WHEN file_name LIKE 'inbound/demand/%' THEN 'demanddata'
+                       ELSE 'supplydata' END AS topic,
+         file_name AS partition_id, line_no AS msg_offset, NULL::TIMESTAMPTZ AS ts, line AS value
+  FROM feed_files WHERE file_name LIKE 'inbound/demand/%' OR file_name LIKE 'inbound/supply/%'
+"""
+
+
+def _events_cte(records: str) -> str:
+    return _EVENTS_CTE_TEMPLATE.replace("__RECORDS__", records)
+
+
+_EVENTS_CTE_TEMPLATE = f"""
+WITH RECURSIVE
+rec AS (__RECORDS__),
 shaped AS (
   SELECT *, coalesce(len(f), 0) AS n_fields FROM (
     SELECT *, CASE WHEN value IS NOT NULL
@@ -110,6 +126,9 @@ trips_km AS (
 )
 """
 
+RIDE_EVENTS_CTE = _events_cte(_RIDE_RECORDS)
+FEED_EVENTS_CTE = _events_cte(_FEED_RECORDS)
+
 LOCATION_EVENTS_SQL = RIDE_EVENTS_CTE + """
 SELECT type, partition_id, msg_offset, id, location, lat, lon, geoHash FROM events
 """
@@ -500,3 +519,55 @@ WORD_COUNT_WINDOWED_SQL = WORD_TOKENS_CTE + """
 SELECT make_timestamp(epoch_us(ts) - (epoch_us(ts) % 2000000)) AS window_start, word, count(*) AS count
 FROM toks GROUP BY ALL
 """
+
+# Feed-file jobs; the stamp is given as a literal by the caller.
+
+
+def surge_from_files_sql(as_of_literal: str) -> str:
+    return FEED_EVENTS_CTE + f"""
+, counts AS (SELECT geoHash, type, count(*) AS cnt FROM events GROUP BY geoHash, type),
+led AS (SELECT *, lead(cnt, 1) OVER (PARTITION BY geoHash ORDER BY type) AS num_drivers FROM counts)
+SELECT l.geoHash, l.type AS supplyDemandType, l.cnt AS num_customers, l.num_drivers,
+       CASE WHEN l.num_drivers IS NOT NULL THEN l.cnt / l.num_drivers ELSE 0.0 END AS surgePriceMultiplier,
+       e.location AS customerLocation, e.id AS customerID,
+       TIMESTAMPTZ '{as_of_literal}' AS measuredTimestamp,
+       CAST(timezone('UTC', TIMESTAMPTZ '{as_of_literal}') AS DATE) AS asOfDate
+FROM led l JOIN events e ON l.geoHash = e.geoHash AND l.type = e.type
+WHERE l.type = 'demanddata'
+"""
+
+
+def traffic_from_files_sql(as_of_literal: str) -> str:
+    return FEED_EVENTS_CTE + f"""
+, c AS ({_traffic_by("1")})
+SELECT geoHash, trips, r * 100 AS speedPerKM, {_CLASS} AS trafficStatus,
+       TIMESTAMPTZ '{as_of_literal}' AS measuredTimestamp,
+       CAST(timezone('UTC', TIMESTAMPTZ '{as_of_literal}') AS DATE) AS asOfDate
+FROM c
+"""
+
+
+FEED_FILE_AUDIT_SQL = FEED_EVENTS_CTE + """
+, copies AS (
+  SELECT file_name, line_no, count(*) AS n FROM feed_files
+  WHERE file_name LIKE 'inbound/demand/%' OR file_name LIKE 'inbound/supply/%' GROUP BY ALL
+)
+SELECT r.partition_id AS file_name, any_value(r.topic) AS topic, count(*) AS lines,
+       max(cp.n) AS deliveries,
+       count(*) FILTER (WHERE coalesce(s.n_fields, 0) < 2) AS filtered,
+       count(*) FILTER (WHERE c.status = 'rejected') AS rejected,
+       count(*) FILTER (WHERE c.status = 'event') AS events,
+       count(t.msg_offset) AS trips
+FROM rec r
+JOIN copies cp ON cp.file_name = r.partition_id AND cp.line_no = r.msg_offset
+LEFT JOIN shaped s ON r.partition_id = s.partition_id AND r.msg_offset = s.msg_offset
+LEFT JOIN classified c ON r.partition_id = c.partition_id AND r.msg_offset = c.msg_offset
+LEFT JOIN trips t ON r.partition_id = t.partition_id AND r.msg_offset = t.msg_offset
+GROUP BY r.partition_id
+"""
+
+LOAD_FEED_FILES_KEYS_SQL = """
+SELECT DISTINCT CASE WHEN file_name LIKE 'inbound/demand/%' THEN 'demanddata' ELSE 'supplydata' END AS topic,
+       line AS value, file_name, line_no
+FROM feed_files WHERE file_name LIKE 'inbound/demand/%' OR file_name LIKE 'inbound/supply/%'
+"""
