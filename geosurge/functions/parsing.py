@@ -70,17 +70,21 @@ def parse_point(text: Column) -> Column:
     )
 
 
+# The same number with its edge characters, captured in one pass.
+_TRIMMED_NUMBER = r"^[\x00-\x20]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\x00-\x20]*$"
+
+
 def with_numbers(df: DataFrame, texts: dict[str, Column]) -> DataFrame:
-    """Add one ``parse_number`` column per entry of ``texts`` (name -> text),
-    in three wide projections so each text is trimmed and matched once."""
-    t = {k: _tmp("t") for k in texts}
+    """Add one ``parse_number`` column per entry of ``texts`` (name -> text).
+
+    Trimming and validation are one ``regexp_extract`` (no match gives an
+    empty string, which casts to NULL), so each text is scanned once; each
+    step uses its input once, which keeps pushed-down filters small.
+    """
     d = {k: _tmp("d") for k in texts}
-    df = df.withColumns({t[k]: strip_edges(v) for k, v in texts.items()})
-    df = df.withColumns(
-        {d[k]: F.when(F.col(t[k]).rlike(DECIMAL_NUMBER), F.col(t[k]).try_cast("double")) for k in texts}
-    )
+    df = df.withColumns({d[k]: F.regexp_extract(v, _TRIMMED_NUMBER, 1).try_cast("double") for k, v in texts.items()})
     df = df.withColumns({k: F.when(F.abs(F.col(d[k])) < F.lit(float("inf")), F.col(d[k])) for k in texts})
-    return df.drop(*t.values(), *d.values())
+    return df.drop(*d.values())
 
 
 def with_points(df: DataFrame, texts: dict[str, Column]) -> DataFrame:
@@ -91,16 +95,11 @@ def with_points(df: DataFrame, texts: dict[str, Column]) -> DataFrame:
     df = df.withColumns({parts[k]: F.split(F.regexp_replace(v, ":+$", ""), ":", -1) for k, v in texts.items()})
     nums = {}
     for k in texts:
-        nums[f"{k}_lat"] = F.get(F.col(parts[k]), 0)
-        nums[f"{k}_lon"] = F.get(F.col(parts[k]), 1)
+        nums[f"_{k}_lat"] = F.get(F.col(parts[k]), 0)
+        nums[f"_{k}_lon"] = F.get(F.col(parts[k]), 1)
     df = with_numbers(df, nums)
-    ok = {f"{k}_ok": F.col(f"{k}_lat").isNotNull() & F.col(f"{k}_lon").isNotNull() for k in texts}
-    df = df.withColumns(ok)
+    df = df.withColumns({f"{k}_ok": F.col(f"_{k}_lat").isNotNull() & F.col(f"_{k}_lon").isNotNull() for k in texts})
     df = df.withColumns(
-        {
-            c: F.when(F.col(f"{k}_ok"), F.col(c))
-            for k in texts
-            for c in (f"{k}_lat", f"{k}_lon")
-        }
+        {f"{k}_{a}": F.when(F.col(f"{k}_ok"), F.col(f"_{k}_{a}")) for k in texts for a in ("lat", "lon")}
     )
-    return df.drop(*parts.values())
+    return df.drop(*parts.values(), *nums.keys())

@@ -43,7 +43,7 @@ def load_feed_files(feed: DataFrame, load_time=None) -> DataFrame:
 
 def feed_file_audit(feed: DataFrame) -> DataFrame:
     """Per file: lines, deliveries, and how its lines were classified."""
-    c = I.flag_trips(I.classify_records(feed_lines(feed)), "topic")
+    c = I.parse_records(feed_lines(feed))
     st = F.col("status")
     return c.groupBy("file_name").agg(
         F.first("topic").alias("topic"),
@@ -57,28 +57,19 @@ def feed_file_audit(feed: DataFrame) -> DataFrame:
 
 
 def feed_events(feed: DataFrame) -> DataFrame:
-    return I.events_of(I.classify_records(feed_lines(feed)))
+    return I.events_of(I.parse_records(feed_lines(feed)))
 
 
 def feed_rejects(feed: DataFrame) -> DataFrame:
     """Quarantined lines: ``file_name, line_no, value, stage, reason``."""
-    classified = I.classify_records(feed_lines(feed))
-    loc = classified.where(F.col("status") == I.REJECTED).select(
-        "file_name", "line_no", "value", F.lit(I.STAGE_LOCATION).alias("stage"),
-        F.lit("field 1 is not a lat:lon point").alias("reason"),
-    )
-    parsed = I.parse_trips(I.events_of(classified))
-    trip = parsed.where(~F.col("trip_ok")).select(
-        "file_name", "line_no", "value", F.lit(I.STAGE_TRIP).alias("stage"),
-        F.lit("trip endpoint is not a lat:lon point").alias("reason"),
-    )
-    return loc.unionByName(trip)
+    parsed = I.parse_records(feed_lines(feed))
+    return I.location_rejects(parsed).unionByName(I.trip_rejects(I.events_of(parsed)))
 
 
 def traffic_from_feed(feed: DataFrame, as_of=None) -> DataFrame:
     """Cell congestion of the supply files' trips, all files as one batch."""
     supply = feed_lines(feed).where(F.col("topic") == SUPPLY_TOPIC)
-    trips = I.trips_of(I.parse_trips(I.events_of(I.classify_records(supply))))
+    trips = I.trips_of(I.events_of(I.parse_records(supply)))
     ts, day = stamp_columns(as_of)
     return T.cell_traffic(trips).select(
         "geoHash", "trips", "speedPerKM", "trafficStatus", ts.alias("measuredTimestamp"), day.alias("asOfDate")

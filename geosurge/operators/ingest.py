@@ -13,6 +13,14 @@ ride topics are classified once:
 Supply events with at least five fields are trip reports.  Their fields 2 and
 3 must be points too; otherwise the report is rejected with stage ``trip`` but
 still counts as supply.  Bad input never stops a job.
+
+Every record is parsed completely - location, cell, trip endpoints, duration
+and distance - and only then reduced to one row per record key.  The
+deduplicating aggregate is where the optimizer stops pushing filters, so the
+filters of later steps (``status = 'event'``, ``is_trip``, a topic) test plain
+columns instead of repeating the parse, and steps that read the parsed
+records twice (counts joined back onto events) share one scan and one shuffle.
+Columns a job does not use are pruned before they are computed.
 """
 
 from __future__ import annotations
@@ -42,45 +50,92 @@ def distinct_records(records: DataFrame, key=RECORD_KEY) -> DataFrame:
     return records.dropDuplicates(list(key))
 
 
-def ride_records(records: DataFrame) -> DataFrame:
-    """Distinct records of the two ride topics."""
-    return distinct_records(records.where(F.col("topic").isin(*RIDE_TOPICS)))
-
-
-def classify_records(records: DataFrame) -> DataFrame:
-    """Add ``fields``, ``n_fields``, ``point_lat``, ``point_lon``, ``status``
-    and ``geoHash``.
+def parse_records(records: DataFrame) -> DataFrame:
+    """Add every parsed column to each record (no rows are dropped).
 
-    ``records`` needs ``topic`` and ``value``; other columns are kept.
+    ``records`` needs ``topic`` and ``value``.  Adds ``kind`` (the topic),
+    ``fields``, ``n_fields``, ``id``, ``location``, ``lat``, ``lon``,
+    ``status``, ``geoHash``, and for trip reports ``trip_candidate``,
+    ``src_ok``, ``dst_ok``, ``is_trip``, ``sourceLocation``,
+    ``destinationLocation``, ``tripDuration``, ``distanceKm`` and
+    ``distanceCovered``.
     """
-    df = records.withColumn("fields", F.when(F.col("value").isNotNull(), message_fields(F.col("value"))))
+    df = records.withColumn("kind", F.col("topic"))
+    df = df.withColumn("fields", F.when(F.col("value").isNotNull(), message_fields(F.col("value"))))
     df = df.withColumn("n_fields", F.coalesce(F.size("fields"), F.lit(0)))
-    df = with_points(df, {"point": F.when(F.col("n_fields") >= 2, field(F.col("fields"), 1))})
+    f = F.col("fields")
+    df = df.withColumns(
+        {
+            "id": field(f, 0),
+            "location": F.when(F.col("n_fields") >= 2, field(f, 1)),
+            "trip_candidate": (F.col("kind") == SUPPLY_TOPIC) & (F.col("n_fields") >= 5),
+        }
+    )
+    cand = F.col("trip_candidate")
+    df = df.withColumns(
+        {
+            "sourceLocation": F.when(cand, field(f, 2)),
+            "destinationLocation": F.when(cand, field(f, 3)),
+            "_duration_text": F.when(cand, field(f, 4)),
+        }
+    )
+    df = with_points(
+        df, {"point": F.col("location"), "src": F.col("sourceLocation"), "dst": F.col("destinationLocation")}
+    )
+    df = with_numbers(df, {"tripDuration": F.col("_duration_text")})
     status = (
         F.when(F.col("n_fields") < 2, F.lit(FILTERED))
         .when(~F.col("point_ok"), F.lit(REJECTED))
         .otherwise(F.lit(EVENT))
     )
-    df = df.withColumn("status", status)
-    return with_geohash(df, F.col("point_lat"), F.col("point_lon"), "geoHash")
+    df = df.withColumns(
+        {
+            "status": status,
+            "lat": F.col("point_lat"),
+            "lon": F.col("point_lon"),
+        }
+    )
+    df = df.withColumn("is_trip", (F.col("status") == EVENT) & cand & F.col("src_ok") & F.col("dst_ok"))
+    km = great_circle_km(F.col("src_lat"), F.col("src_lon"), F.col("dst_lat"), F.col("dst_lon"))
+    df = df.withColumn("distanceKm", F.when(F.col("is_trip"), km))
+    df = df.withColumn("distanceCovered", whole_km(F.col("distanceKm")))
+    df = with_geohash(df, F.col("lat"), F.col("lon"), "geoHash")
+    return df.drop("point_lat", "point_lon", "point_ok", "src_lat", "src_lon", "dst_lat", "dst_lon", "_duration_text")
+
+
+def classify_records(records: DataFrame, key=RECORD_KEY) -> DataFrame:
+    """Parse records and keep one row per ``key`` (all copies of a key are
+    identical).  Columns other than the key are carried by ``first``."""
+    parsed = parse_records(records)
+    payload = [c for c in parsed.columns if c not in key]
+    return parsed.groupBy(*key).agg(*[F.first(c).alias(c) for c in payload])
+
+
+def ride_records(records: DataFrame) -> DataFrame:
+    """Records of the two ride topics (the filter reaches the scan)."""
+    return records.where(F.col("topic").isin(*RIDE_TOPICS))
+
+
+def classified_rides(records: DataFrame) -> DataFrame:
+    """Distinct ride records, parsed and classified."""
+    return classify_records(ride_records(records))
+
+
+_POSITION = ("partition_id", "msg_offset", "ts", "file_name", "line_no")
 
 
 def events_of(classified: DataFrame) -> DataFrame:
-    """Location events with the record's ``ts`` and ``fields`` kept for the
-    steps that need them.  Record-position columns the input lacks (lines of
-    files have no partition or offset) are left out."""
-    extra = [c for c in ("partition_id", "msg_offset", "ts", "file_name", "line_no") if c in classified.columns]
+    """Location events.  Keeps ``ts``, ``fields``, ``value`` and the trip
+    columns for later steps; record-position columns the input lacks (lines
+    of files have no partition or offset) are left out."""
+    extra = [c for c in _POSITION if c in classified.columns]
+    trip_cols = [
+        "trip_candidate", "src_ok", "dst_ok", "is_trip", "sourceLocation", "destinationLocation",
+        "tripDuration", "distanceKm", "distanceCovered",
+    ]
     return classified.where(F.col("status") == EVENT).select(
-        F.col("topic").alias("type"),
-        *extra,
-        field(F.col("fields"), 0).alias("id"),
-        field(F.col("fields"), 1).alias("location"),
-        F.col("point_lat").alias("lat"),
-        F.col("point_lon").alias("lon"),
-        "geoHash",
-        "fields",
-        "n_fields",
-        "value",
+        F.col("kind").alias("type"), *extra, "id", "location", "lat", "lon", "geoHash",
+        "fields", "n_fields", "value", *trip_cols,
     )
 
 
@@ -89,59 +144,30 @@ LOCATION_EVENT_COLUMNS = ["type", "partition_id", "msg_offset", "id", "location"
 
 def location_events(records: DataFrame) -> DataFrame:
     """Typed location events of landed ride records (deduplicated here)."""
-    return events_of(classify_records(ride_records(records)))
+    return events_of(classified_rides(records))
 
 
 def location_rejects(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == REJECTED).select(
-        "topic",
-        "partition_id",
-        "msg_offset",
+        F.col("kind").alias("topic"),
+        *[c for c in ("partition_id", "msg_offset", "file_name", "line_no") if c in classified.columns],
         "value",
         F.lit(STAGE_LOCATION).alias("stage"),
-        F.concat(F.lit("field 1 is not a lat:lon point: "), F.coalesce(field(F.col("fields"), 1), F.lit(""))).alias("reason"),
+        F.concat(F.lit("field 1 is not a lat:lon point: "), F.coalesce(F.col("location"), F.lit(""))).alias("reason"),
     )
 
 
-def parse_trips(events: DataFrame) -> DataFrame:
-    """Trip candidates among supply events: adds ``src``, ``dst``, ``trip_ok``,
-    ``tripDuration`` and ``distanceKm``."""
-    f = F.col("fields")
-    cand = events.where((F.col("type") == SUPPLY_TOPIC) & (F.col("n_fields") >= 5))
-    cand = with_points(cand, {"src": field(f, 2), "dst": field(f, 3)})
-    cand = with_numbers(cand, {"tripDuration": field(f, 4)})
-    cand = cand.withColumn("trip_ok", F.col("src_ok") & F.col("dst_ok"))
-    km = great_circle_km(F.col("src_lat"), F.col("src_lon"), F.col("dst_lat"), F.col("dst_lon"))
-    return (
-        cand.withColumn("sourceLocation", field(f, 2))
-        .withColumn("destinationLocation", field(f, 3))
-        .withColumn("distanceKm", F.when(F.col("trip_ok"), km))
-    )
-
-
-def flag_trips(df: DataFrame, topic_col: str = "type") -> DataFrame:
-    """Add ``is_trip`` without dropping rows: a supply event with at least
-    five fields whose fields 2 and 3 are valid points."""
-    f = F.col("fields")
-    cand = (F.col(topic_col) == SUPPLY_TOPIC) & (F.col("n_fields") >= 5)
-    if "status" in df.columns:
-        cand = cand & (F.col("status") == EVENT)
-    df = with_points(df, {"_src": F.when(cand, field(f, 2)), "_dst": F.when(cand, field(f, 3))})
-    df = df.withColumn("is_trip", cand & F.col("_src_ok") & F.col("_dst_ok"))
-    return df.drop("_src_lat", "_src_lon", "_src_ok", "_dst_lat", "_dst_lon", "_dst_ok")
-
-
-def trips_of(parsed: DataFrame) -> DataFrame:
+def trips_of(events: DataFrame) -> DataFrame:
     """Valid trips with whole-km distance; keeps ``ts`` for time scopes."""
-    extra = [c for c in ("partition_id", "msg_offset", "ts", "file_name", "line_no") if c in parsed.columns]
-    return parsed.where(F.col("trip_ok")).select(
+    extra = [c for c in _POSITION if c in events.columns]
+    return events.where(F.col("is_trip")).select(
         *extra,
         F.col("id").alias("driverId"),
         "geoHash",
         "sourceLocation",
         "destinationLocation",
         "tripDuration",
-        whole_km(F.col("distanceKm")).alias("distanceCovered"),
+        "distanceCovered",
         "distanceKm",
     )
 
@@ -158,13 +184,13 @@ TRIP_COLUMNS = [
 ]
 
 
-def trip_rejects(parsed: DataFrame) -> DataFrame:
+def trip_rejects(events: DataFrame) -> DataFrame:
+    """Trip reports whose endpoints do not parse; they still count as supply."""
     bad_src = F.when(~F.col("src_ok"), F.lit("field 2"))
     bad_dst = F.when(~F.col("dst_ok"), F.lit("field 3"))
-    return parsed.where(~F.col("trip_ok")).select(
+    return events.where(F.col("trip_candidate") & ~F.col("is_trip")).select(
         F.col("type").alias("topic"),
-        "partition_id",
-        "msg_offset",
+        *[c for c in ("partition_id", "msg_offset", "file_name", "line_no") if c in events.columns],
         "value",
         F.lit(STAGE_TRIP).alias("stage"),
         F.concat(F.concat_ws(" and ", bad_src, bad_dst), F.lit(" is not a lat:lon point")).alias("reason"),
@@ -173,16 +199,14 @@ def trip_rejects(parsed: DataFrame) -> DataFrame:
 
 def trips(records: DataFrame) -> DataFrame:
     """Valid trips of landed ride records (deduplicated here)."""
-    return trips_of(parse_trips(location_events(records)))
+    return trips_of(location_events(records))
 
 
 def message_rejects(records: DataFrame) -> DataFrame:
     """Records that have the right shape but cannot be parsed, with the stage
     that refused them.  ``value`` is the landed text, unchanged."""
-    classified = classify_records(ride_records(records))
-    loc = location_rejects(classified)
-    trip = trip_rejects(parse_trips(events_of(classified)))
-    return loc.unionByName(trip)
+    classified = classified_rides(records)
+    return location_rejects(classified).unionByName(trip_rejects(events_of(classified)))
 
 
 def demand_positions(events: DataFrame) -> DataFrame:

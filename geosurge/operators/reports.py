@@ -196,7 +196,7 @@ def trip_distance_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFra
 def driver_cell_coverage(events: DataFrame) -> DataFrame:
     """Per (day, driver): reports, trips among them, distinct cells.
 
-    ``events`` must carry ``is_trip`` (see ``ingest.flag_trips``)."""
+    ``events`` come from ``ingest.events_of`` and carry ``is_trip``."""
     s = with_day(events.where(F.col("type") == SUPPLY_TOPIC))
     return s.groupBy("day", F.col("id").alias("driverId")).agg(
         F.count(F.lit(1)).alias("reports"),

@@ -19,7 +19,7 @@ from geosurge.plans.rides import run_stamp
 from geosurge.sources.jdbc import JdbcTarget, append_jdbc_table
 from geosurge.sources.kafka import write_topic
 from geosurge.sources.tables import read_customer_behaviour, read_ride_messages
-from geosurge.sources.workspace import job_dir
+from geosurge.sources.workspace import job_dir, materialize
 
 PRICING_OUTPUTS = ("surge_pricing", "latest_behaviour", "trip_traffic", "cell_congestion", "message_rejects")
 
@@ -39,21 +39,20 @@ def _run_tag(run_id) -> str:
 
 def pricing_outputs(records: DataFrame, behaviour: DataFrame, as_of) -> dict[str, DataFrame]:
     """The five outputs of one pricing run over already-read inputs."""
-    classified = I.classify_records(I.ride_records(records))
+    classified = I.classified_rides(records)
     return pricing_outputs_from_classified(classified, behaviour, as_of)
 
 
 def pricing_outputs_from_classified(classified: DataFrame, behaviour: DataFrame, as_of) -> dict[str, DataFrame]:
     events = I.events_of(classified)
-    parsed = I.parse_trips(events)
-    trips = I.trips_of(parsed)
+    trips = I.trips_of(events)
     surge = P.surge_pricing(events, as_of)
     return {
         "surge_pricing": surge,
         "latest_behaviour": B.latest_behaviour(surge, behaviour),
         "trip_traffic": T.trip_traffic(trips, as_of),
         "cell_congestion": T.cell_congestion(trips, as_of),
-        "message_rejects": I.location_rejects(classified).unionByName(I.trip_rejects(parsed)),
+        "message_rejects": I.location_rejects(classified).unionByName(I.trip_rejects(events)),
     }
 
 
@@ -84,8 +83,8 @@ def pricing_job(
     run = _run_tag(run_id if run_id is not None else stamp.strftime("%Y%m%dT%H%M%S%fZ"))
     out_dir = out_dir or job_dir(spark, "pricing_job", os.path.abspath(folder))
 
-    classified = I.classify_records(I.ride_records(read_ride_messages(spark, folder))).checkpoint(eager=True)
-    behaviour = read_customer_behaviour(spark, folder).checkpoint(eager=True)
+    classified = materialize(I.classified_rides(read_ride_messages(spark, folder)))
+    behaviour = materialize(read_customer_behaviour(spark, folder))
     outputs = pricing_outputs_from_classified(classified, behaviour, stamp)
 
     counts = []

@@ -71,7 +71,7 @@ def trip_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def driver_cell_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return Rp.driver_cell_coverage(I.flag_trips(events(spark, folder)))
+    return Rp.driver_cell_coverage(events(spark, folder))
 
 
 def cell_counts_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,8 +79,7 @@ def cell_counts_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
-    classified = I.classify_records(I.ride_records(read_ride_messages(spark, folder)))
-    return Rp.message_quality_daily(I.flag_trips(classified, "topic"))
+    return Rp.message_quality_daily(I.classified_rides(read_ride_messages(spark, folder)))
 
 
 def late_messages(spark: SparkSession, folder: str, threshold_seconds: float = 6.0) -> DataFrame:

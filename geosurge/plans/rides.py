@@ -28,7 +28,7 @@ def events(spark: SparkSession, folder: str) -> DataFrame:
 
 def parsed_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Valid trips with record ``ts``."""
-    return I.trips_of(I.parse_trips(events(spark, folder)))
+    return I.trips_of(events(spark, folder))
 
 
 def location_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,3 +42,19 @@ def job_dir(spark: SparkSession, job: str, *parts: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable: it writes under the shared folder."""
     shared_dir(spark)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame
+    reading it back, with the lineage cut.
+
+    The rows are persisted while the checkpoint is written, so the input is
+    computed once (a reliable checkpoint otherwise recomputes it); a lost
+    executor later recovers from the checkpoint files, not from the sources.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

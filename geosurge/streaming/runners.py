@@ -54,7 +54,7 @@ def ride_window_events(stream: DataFrame, seconds: float) -> DataFrame:
     """Distinct ride records of a stream as location events with their
     event-time window."""
     records = stream.where(F.col("topic").isin(*I.RIDE_TOPICS)).dropDuplicates(list(I.RECORD_KEY))
-    events = I.events_of(I.classify_records(records))
+    events = I.events_of(I.parse_records(records))
     return events.withColumn("window_start", window_start(F.col("ts"), seconds))
 
 
@@ -70,7 +70,7 @@ def start_cell_surge_stream(
     queries = [_trigger(w.foreachBatch(_upsert_into(table)), trigger).start()]
     if rejects_path:
         records = stream.where(F.col("topic").isin(*I.RIDE_TOPICS)).dropDuplicates(list(I.RECORD_KEY))
-        rejects = I.location_rejects(I.classify_records(records))
+        rejects = I.location_rejects(I.parse_records(records))
         rw = rejects.writeStream.format("parquet").option("path", rejects_path)
         rw = rw.option("checkpointLocation", os.path.join(checkpoint, "rejects"))
         queries.append(_trigger(rw, trigger).start())
@@ -88,7 +88,7 @@ def start_congestion_stream(stream: DataFrame, table_path: str, checkpoint: str,
     """Keep per-window trip totals of every cell up to date in a keyed table."""
     use_rocksdb_state(stream.sparkSession)
     events = ride_window_events(stream, seconds)
-    trips = I.trips_of(I.parse_trips(events)).withColumn("window_start", window_start(F.col("ts"), seconds))
+    trips = I.trips_of(events)
     totals = trips.groupBy("window_start", "geoHash").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("distanceCovered").alias("distance_km"),
