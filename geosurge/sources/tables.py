@@ -65,9 +65,25 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the session has cores over all
+    of them.
+
+    Parsing is CPU-bound, and a small table stored as one row group would
+    otherwise be parsed by a single task.  Large inputs already have many
+    splits and are returned unchanged, so they never pay for the extra
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread_small_input(df) if spread else df
 
 
 def read_ride_messages(spark: SparkSession, folder: str) -> DataFrame:
