@@ -86,20 +86,20 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     return spread_small_input(df) if spread else df
 
 
-def read_ride_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "ride_messages")
+def read_ride_messages(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    return read_table(spark, folder, "ride_messages", spread)
 
 
-def read_word_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "word_feed")
+def read_word_feed(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    return read_table(spark, folder, "word_feed", spread)
 
 
-def read_customer_behaviour(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "customer_behaviour")
+def read_customer_behaviour(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    return read_table(spark, folder, "customer_behaviour", spread)
 
 
-def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "feed_files")
+def read_feed_files(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    return read_table(spark, folder, "feed_files", spread)
 
 
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

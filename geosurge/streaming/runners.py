@@ -88,7 +88,7 @@ def start_congestion_stream(stream: DataFrame, table_path: str, checkpoint: str,
     """Keep per-window trip totals of every cell up to date in a keyed table."""
     use_rocksdb_state(stream.sparkSession)
     events = ride_window_events(stream, seconds)
-    trips = I.trips_of(events)
+    trips = I.trips_of(events).withColumn("window_start", window_start(F.col("ts"), seconds))
     totals = trips.groupBy("window_start", "geoHash").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("distanceCovered").alias("distance_km"),
