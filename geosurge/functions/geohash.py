@@ -29,7 +29,7 @@ GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 PRECISION = 6
 
 
-def _axis_bits(precision: int) -> tuple[int, int]:
+def axis_bits(precision: int) -> tuple[int, int]:
     """Bits of longitude and latitude in a geohash of ``precision`` chars."""
     total = 5 * precision
     return (total + 1) // 2, total // 2
@@ -109,7 +109,7 @@ def _deinterleave(code: Column, lon_bits: int, lat_bits: int) -> tuple[Column, C
 
 def geohash_bits(lat: Column, lon: Column, precision: int = PRECISION) -> Column:
     """The geohash of a point as a ``5 * precision``-bit integer."""
-    lon_bits, lat_bits = _axis_bits(precision)
+    lon_bits, lat_bits = axis_bits(precision)
     return _interleave(axis_index(lon, 180.0, lon_bits), axis_index(lat, 90.0, lat_bits), lon_bits, lat_bits)
 
 
@@ -146,7 +146,7 @@ def _char_lookup(first_bits: int, second_bits: int) -> str:
     return "".join(chars)
 
 
-def _axis_index_once(v: Column, half_range: float, bits: int) -> Column:
+def axis_index_once(v: Column, half_range: float, bits: int) -> Column:
     """``axis_index`` for finite doubles, with ``v`` referenced once.
 
     ``ceil`` of the correctly rounded quotient equals the exact ceiling for
@@ -160,28 +160,18 @@ def _axis_index_once(v: Column, half_range: float, bits: int) -> Column:
     return F.least(F.greatest(idx, F.lit(0)), F.lit((1 << bits) - 1))
 
 
-def with_geohash(df: DataFrame, lat: Column, lon: Column, out: str = "geoHash", precision: int = PRECISION) -> DataFrame:
-    """Add the geohash column ``out`` for the point ``(lat, lon)``.
-
-    Each character is looked up from the three or two bits it takes from each
-    axis, so every step uses its inputs a bounded number of times.  That keeps
-    the generated code small even when the optimizer inlines the steps into a
-    pushed-down filter.
-    """
-    n = next(_tmp_ids)
-    ilo, ila = f"__gh_ilon_{n}", f"__gh_ilat_{n}"
-    lon_bits, lat_bits = _axis_bits(precision)
-    df = df.withColumns(
-        {ilo: _axis_index_once(lon, 180.0, lon_bits), ila: _axis_index_once(lat, 90.0, lat_bits)}
-    )
+def cell_text(lon_i: Column, lat_i: Column, precision: int = PRECISION) -> Column:
+    """Geohash text from the two axis indexes; each character takes its
+    three and two bits from the indexes and is looked up in one step."""
+    lon_bits, lat_bits = axis_bits(precision)
     chars = []
     lon_used = lat_used = 0
     for j in range(precision):
         lon_first = (5 * j) % 2 == 0
         n_lon = 3 if lon_first else 2
         n_lat = 5 - n_lon
-        lon_part = _and(F.shiftright(F.col(ilo), lon_bits - lon_used - n_lon), F.lit((1 << n_lon) - 1))
-        lat_part = _and(F.shiftright(F.col(ila), lat_bits - lat_used - n_lat), F.lit((1 << n_lat) - 1))
+        lon_part = _and(F.shiftright(lon_i, lon_bits - lon_used - n_lon), F.lit((1 << n_lon) - 1))
+        lat_part = _and(F.shiftright(lat_i, lat_bits - lat_used - n_lat), F.lit((1 << n_lat) - 1))
         lon_used += n_lon
         lat_used += n_lat
         if lon_first:
@@ -189,7 +179,23 @@ def with_geohash(df: DataFrame, lat: Column, lon: Column, out: str = "geoHash",
         else:
             key, table = _or(F.shiftleft(lat_part, n_lon), lon_part), _char_lookup(n_lat, n_lon)
         chars.append(F.substr(F.lit(table), (key + 1).cast("int"), F.lit(1)))
-    cell = F.when(F.col(ilo).isNotNull() & F.col(ila).isNotNull(), F.concat(*chars))
+    return F.concat(*chars)
+
+
+def with_geohash(df: DataFrame, lat: Column, lon: Column, out: str = "geoHash", precision: int = PRECISION) -> DataFrame:
+    """Add the geohash column ``out`` for the point ``(lat, lon)``.
+
+    The axis indexes are one projection and the text the next, so every step
+    uses its inputs a bounded number of times.  That keeps the generated code
+    small even when the optimizer inlines the steps into a pushed-down filter.
+    """
+    n = next(_tmp_ids)
+    ilo, ila = f"__gh_ilon_{n}", f"__gh_ilat_{n}"
+    lon_bits, lat_bits = axis_bits(precision)
+    df = df.withColumns(
+        {ilo: axis_index_once(lon, 180.0, lon_bits), ila: axis_index_once(lat, 90.0, lat_bits)}
+    )
+    cell = F.when(F.col(ilo).isNotNull() & F.col(ila).isNotNull(), cell_text(F.col(ilo), F.col(ila), precision))
     return df.withColumn(out, cell).drop(ilo, ila)
 
 
@@ -199,7 +205,7 @@ def cell_indexes(cell: Column, precision: int = PRECISION) -> Column:
     The indexes count cells from the south-west corner; two cells share an
     edge or a corner exactly when both indexes differ by at most one.
     """
-    lon_bits, lat_bits = _axis_bits(precision)
+    lon_bits, lat_bits = axis_bits(precision)
     code = F.lit(0).cast("long")
     for j in range(precision):
         ch = F.substr(cell, F.lit(j + 1), F.lit(1))

@@ -71,7 +71,7 @@ def parse_point(text: Column) -> Column:
 
 
 # The same number with its edge characters, captured in one pass.
-_TRIMMED_NUMBER = r"^[\x00-\x20]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\x00-\x20]*$"
+TRIMMED_NUMBER = r"^[\x00-\x20]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\x00-\x20]*$"
 
 
 def with_numbers(df: DataFrame, texts: dict[str, Column]) -> DataFrame:
@@ -82,7 +82,7 @@ def with_numbers(df: DataFrame, texts: dict[str, Column]) -> DataFrame:
     step uses its input once, which keeps pushed-down filters small.
     """
     d = {k: _tmp("d") for k in texts}
-    df = df.withColumns({d[k]: F.regexp_extract(v, _TRIMMED_NUMBER, 1).try_cast("double") for k, v in texts.items()})
+    df = df.withColumns({d[k]: F.regexp_extract(v, TRIMMED_NUMBER, 1).try_cast("double") for k, v in texts.items()})
     df = df.withColumns({k: F.when(F.abs(F.col(d[k])) < F.lit(float("inf")), F.col(d[k])) for k in texts})
     return df.drop(*d.values())
 

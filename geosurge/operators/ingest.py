@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geosurge.functions.distance import great_circle_km, whole_km
-from geosurge.functions.geohash import with_geohash
-from geosurge.functions.parsing import field, message_fields, with_numbers, with_points
+from geosurge.functions.geohash import PRECISION, axis_bits, axis_index_once, cell_text
+from geosurge.functions.parsing import TRIMMED_NUMBER, field, message_fields
 from geosurge.sources.files import DEMAND_TOPIC, SUPPLY_TOPIC
 
 RIDE_TOPICS = (DEMAND_TOPIC, SUPPLY_TOPIC)
@@ -50,6 +50,18 @@ def distinct_records(records: DataFrame, key=RECORD_KEY) -> DataFrame:
     return records.dropDuplicates(list(key))
 
 
+def _number(text):
+    """Stage expression: a finite decimal number or NULL (see ``parsing``)."""
+    return F.regexp_extract(text, TRIMMED_NUMBER, 1).try_cast("double")
+
+
+def _finite(c):
+    return F.when(F.abs(c) < F.lit(float("inf")), c)
+
+
+_POINTS = ("point", "src", "dst")
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Add every parsed column to each record (no rows are dropped).
 
@@ -59,48 +71,75 @@ def parse_records(records: DataFrame) -> DataFrame:
     ``src_ok``, ``dst_ok``, ``is_trip``, ``sourceLocation``,
     ``destinationLocation``, ``tripDuration``, ``distanceKm`` and
     ``distanceCovered``.
+
+    The parse is a short chain of projections in which every step refers to
+    the previous step's columns at most a couple of times, so generated code
+    stays small and no text is split or matched twice.
     """
-    df = records.withColumn("kind", F.col("topic"))
-    df = df.withColumn("fields", F.when(F.col("value").isNotNull(), message_fields(F.col("value"))))
-    df = df.withColumn("n_fields", F.coalesce(F.size("fields"), F.lit(0)))
-    f = F.col("fields")
-    df = df.withColumns(
-        {
-            "id": field(f, 0),
-            "location": F.when(F.col("n_fields") >= 2, field(f, 1)),
-            "trip_candidate": (F.col("kind") == SUPPLY_TOPIC) & (F.col("n_fields") >= 5),
-        }
+    base = list(records.columns)
+    col = F.col
+    # 1. fields
+    df = records.withColumns(
+        {"kind": col("topic"), "fields": F.when(col("value").isNotNull(), message_fields(col("value")))}
     )
-    cand = F.col("trip_candidate")
+    # 2. field texts
+    n = F.coalesce(F.size("fields"), F.lit(0))
+    cand = (col("kind") == SUPPLY_TOPIC) & (n >= 5)
     df = df.withColumns(
         {
-            "sourceLocation": F.when(cand, field(f, 2)),
-            "destinationLocation": F.when(cand, field(f, 3)),
-            "_duration_text": F.when(cand, field(f, 4)),
+            "n_fields": n,
+            "id": field(col("fields"), 0),
+            "location": F.when(n >= 2, field(col("fields"), 1)),
+            "trip_candidate": cand,
+            "sourceLocation": F.when(cand, field(col("fields"), 2)),
+            "destinationLocation": F.when(cand, field(col("fields"), 3)),
+            "_dur": F.when(cand, field(col("fields"), 4)),
         }
     )
-    df = with_points(
-        df, {"point": F.col("location"), "src": F.col("sourceLocation"), "dst": F.col("destinationLocation")}
-    )
-    df = with_numbers(df, {"tripDuration": F.col("_duration_text")})
+    # 3. point parts
+    text = {"point": "location", "src": "sourceLocation", "dst": "destinationLocation"}
+    df = df.withColumns({f"_{p}_parts": F.split(F.regexp_replace(col(t), ":+$", ""), ":", -1) for p, t in text.items()})
+    # 4. numbers
+    nums = {f"_{p}_{a}": _number(F.get(col(f"_{p}_parts"), i)) for p in _POINTS for i, a in enumerate(("lat", "lon"))}
+    nums["_dur_d"] = _number(col("_dur"))
+    df = df.withColumns(nums)
+    # 5. finite numbers
+    df = df.withColumns({k: _finite(col(k)) for k in nums})
+    # 6. point validity and status
+    ok = {f"{p}_ok": col(f"_{p}_lat").isNotNull() & col(f"_{p}_lon").isNotNull() for p in _POINTS}
     status = (
-        F.when(F.col("n_fields") < 2, F.lit(FILTERED))
-        .when(~F.col("point_ok"), F.lit(REJECTED))
+        F.when(col("n_fields") < 2, F.lit(FILTERED))
+        .when(~(col("_point_lat").isNotNull() & col("_point_lon").isNotNull()), F.lit(REJECTED))
         .otherwise(F.lit(EVENT))
     )
+    df = df.withColumns({**ok, "status": status, "tripDuration": col("_dur_d")})
+    # 7. coordinates, trip flag, cell indexes
+    is_trip = (col("status") == EVENT) & col("trip_candidate") & col("src_ok") & col("dst_ok")
+    lon_bits, lat_bits = axis_bits(PRECISION)
+    df = df.withColumns(
+        {
+            "lat": F.when(col("point_ok"), col("_point_lat")),
+            "lon": F.when(col("point_ok"), col("_point_lon")),
+            "is_trip": is_trip,
+            "_ilon": F.when(col("point_ok"), axis_index_once(col("_point_lon"), 180.0, lon_bits)),
+            "_ilat": F.when(col("point_ok"), axis_index_once(col("_point_lat"), 90.0, lat_bits)),
+        }
+    )
+    # 8. distance and cell text
+    km = great_circle_km(col("_src_lat"), col("_src_lon"), col("_dst_lat"), col("_dst_lon"))
     df = df.withColumns(
         {
-            "status": status,
-            "lat": F.col("point_lat"),
-            "lon": F.col("point_lon"),
+            "distanceKm": F.when(col("is_trip"), km),
+            "geoHash": F.when(col("point_ok"), cell_text(col("_ilon"), col("_ilat"), PRECISION)),
         }
     )
-    df = df.withColumn("is_trip", (F.col("status") == EVENT) & cand & F.col("src_ok") & F.col("dst_ok"))
-    km = great_circle_km(F.col("src_lat"), F.col("src_lon"), F.col("dst_lat"), F.col("dst_lon"))
-    df = df.withColumn("distanceKm", F.when(F.col("is_trip"), km))
-    df = df.withColumn("distanceCovered", whole_km(F.col("distanceKm")))
-    df = with_geohash(df, F.col("lat"), F.col("lon"), "geoHash")
-    return df.drop("point_lat", "point_lon", "point_ok", "src_lat", "src_lon", "dst_lat", "dst_lon", "_duration_text")
+    # 9. whole kilometres, and only the public columns
+    out = [
+        *base, "kind", "fields", "n_fields", "id", "location", "lat", "lon", "status", "geoHash",
+        "trip_candidate", "src_ok", "dst_ok", "is_trip", "sourceLocation", "destinationLocation",
+        "tripDuration", "distanceKm",
+    ]
+    return df.select(*[col(c) for c in out], whole_km(col("distanceKm")).alias("distanceCovered"))
 
 
 def classify_records(records: DataFrame, key=RECORD_KEY) -> DataFrame:
