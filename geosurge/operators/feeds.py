@@ -21,18 +21,17 @@ LINE_KEY = ("file_name", "line_no")
 
 
 def feed_lines(feed: DataFrame) -> DataFrame:
-    """One row per distinct (file_name, line_no) of a producer folder, with
-    ``topic``, ``value`` and ``copies`` (how many deliveries carried it).
+    """One parsed row per distinct (file_name, line_no) of a producer folder,
+    with ``topic``, ``value`` and ``copies`` (how many deliveries carried it).
 
-    Deliveries of one file are identical, so any copy's text will do; the
-    count comes from the same partial aggregate.
+    Deliveries of one file are identical, so any copy will do.  Lines are
+    parsed before they are reduced, as ride records are, so later filters
+    test plain columns.
     """
-    lines = feed.withColumn("topic", topic_of_file(F.col("file_name"))).where(F.col("topic").isNotNull())
-    return lines.groupBy(*LINE_KEY).agg(
-        F.first("topic").alias("topic"),
-        F.first("line").alias("value"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+    lines = feed.select(
+        "file_name", "line_no", topic_of_file(F.col("file_name")).alias("topic"), F.col("line").alias("value")
+    ).where(F.col("topic").isNotNull())
+    return I.classify_records(lines, LINE_KEY, copies="copies")
 
 
 def load_feed_files(feed: DataFrame, load_time=None) -> DataFrame:
@@ -43,7 +42,7 @@ def load_feed_files(feed: DataFrame, load_time=None) -> DataFrame:
 
 def feed_file_audit(feed: DataFrame) -> DataFrame:
     """Per file: lines, deliveries, and how its lines were classified."""
-    c = I.parse_records(feed_lines(feed))
+    c = feed_lines(feed)
     st = F.col("status")
     return c.groupBy("file_name").agg(
         F.first("topic").alias("topic"),
@@ -57,19 +56,19 @@ def feed_file_audit(feed: DataFrame) -> DataFrame:
 
 
 def feed_events(feed: DataFrame) -> DataFrame:
-    return I.events_of(I.parse_records(feed_lines(feed)))
+    return I.events_of(feed_lines(feed))
 
 
 def feed_rejects(feed: DataFrame) -> DataFrame:
     """Quarantined lines: ``file_name, line_no, value, stage, reason``."""
-    parsed = I.parse_records(feed_lines(feed))
+    parsed = feed_lines(feed)
     return I.location_rejects(parsed).unionByName(I.trip_rejects(I.events_of(parsed)))
 
 
 def traffic_from_feed(feed: DataFrame, as_of=None) -> DataFrame:
     """Cell congestion of the supply files' trips, all files as one batch."""
     supply = feed_lines(feed).where(F.col("topic") == SUPPLY_TOPIC)
-    trips = I.trips_of(I.events_of(I.parse_records(supply)))
+    trips = I.trips_of(I.events_of(supply))
     ts, day = stamp_columns(as_of)
     return T.cell_traffic(trips).select(
         "geoHash", "trips", "speedPerKM", "trafficStatus", ts.alias("measuredTimestamp"), day.alias("asOfDate")

@@ -18,9 +18,10 @@ Every record is parsed completely - location, cell, trip endpoints, duration
 and distance - and only then reduced to one row per record key.  The
 deduplicating aggregate is where the optimizer stops pushing filters, so the
 filters of later steps (``status = 'event'``, ``is_trip``, a topic) test plain
-columns instead of repeating the parse, and steps that read the parsed
-records twice (counts joined back onto events) share one scan and one shuffle.
-Columns a job does not use are pruned before they are computed.
+columns instead of repeating the parse.  Columns a job does not use are pruned
+before they are computed.  A job that reads the parsed records in two branches
+(counts joined back onto events) scans them once per branch; runs that produce
+several outputs materialize the parsed records once instead.
 """
 
 from __future__ import annotations
@@ -142,12 +143,14 @@ def parse_records(records: DataFrame) -> DataFrame:
     return df.select(*[col(c) for c in out], whole_km(col("distanceKm")).alias("distanceCovered"))
 
 
-def classify_records(records: DataFrame, key=RECORD_KEY) -> DataFrame:
+def classify_records(records: DataFrame, key=RECORD_KEY, copies: str | None = None) -> DataFrame:
     """Parse records and keep one row per ``key`` (all copies of a key are
-    identical).  Columns other than the key are carried by ``first``."""
+    identical).  Columns other than the key are carried by ``first``; with
+    ``copies``, that column counts the rows that shared the key."""
     parsed = parse_records(records)
     payload = [c for c in parsed.columns if c not in key]
-    return parsed.groupBy(*key).agg(*[F.first(c).alias(c) for c in payload])
+    extra = [F.count(F.lit(1)).alias(copies)] if copies else []
+    return parsed.groupBy(*key).agg(*[F.first(c).alias(c) for c in payload], *extra)
 
 
 def ride_records(records: DataFrame) -> DataFrame:

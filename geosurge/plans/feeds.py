@@ -29,3 +29,28 @@ def traffic_from_files(spark: SparkSession, folder: str, as_of=None) -> DataFram
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return Fd.feed_rejects(read_feed_files(spark, folder))
+
+
+def text_folder_messages(spark: SparkSession, demand_path: str | None, supply_path: str | None) -> DataFrame:
+    """Producer input folders read as text lines: one message per line of
+    every file, tagged with the topic its folder feeds."""
+    from geosurge.sources.files import DEMAND_TOPIC, SUPPLY_TOPIC, load_lines
+
+    parts = []
+    if demand_path:
+        parts.append(load_lines(spark, demand_path, DEMAND_TOPIC))
+    if supply_path:
+        parts.append(load_lines(spark, supply_path, SUPPLY_TOPIC))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def surge_from_text_folders(spark: SparkSession, demand_path: str, supply_path: str, as_of=None) -> DataFrame:
+    """Surge pricing over folders of producer text files, all lines as one
+    batch (line positions are not known here, so every line counts)."""
+    from geosurge.operators import ingest as I
+
+    msgs = text_folder_messages(spark, demand_path, supply_path)
+    return P.surge_pricing(I.events_of(I.classify_records(msgs, ("file_name", "line_id"))), as_of)

@@ -23,8 +23,9 @@ def topic_of_file(file_name):
 def load_lines(spark: SparkSession, path: str, topic: str, *, streaming: bool = False) -> DataFrame:
     """Text files as an envelope: one unchanged, keyless message per line.
 
-    ``ts`` is the load time.  The ``wholetext=False`` reader splits at ``\\n``
-    and keeps a trailing ``\\r``.  Line order across partitions is not kept.
+    ``ts`` is the load time.  The reader splits at ``\\n`` and keeps a
+    trailing ``\\r``.  ``line_id`` is unique per line (it encodes the input
+    split and the position in it); line order across partitions is not kept.
     """
     reader = spark.readStream if streaming else spark.read
     lines = reader.format("text").option("lineSep", "\n").load(path)
@@ -33,6 +34,7 @@ def load_lines(spark: SparkSession, path: str, topic: str, *, streaming: bool =
         F.col("value"),
         F.current_timestamp().alias("ts"),
         F.input_file_name().alias("file_name"),
+        F.monotonically_increasing_id().alias("line_id"),
     )
 
 

@@ -50,11 +50,18 @@ def _upsert_into(table: VersionedTable):
     return upsert
 
 
+def parsed_stream_records(stream: DataFrame) -> DataFrame:
+    """Ride records of a stream, parsed and then deduplicated with streaming
+    state.  Parsing below the deduplication keeps later filters on plain
+    columns, as in the batch jobs."""
+    records = stream.where(F.col("topic").isin(*I.RIDE_TOPICS))
+    return I.parse_records(records).dropDuplicates(list(I.RECORD_KEY))
+
+
 def ride_window_events(stream: DataFrame, seconds: float) -> DataFrame:
     """Distinct ride records of a stream as location events with their
     event-time window."""
-    records = stream.where(F.col("topic").isin(*I.RIDE_TOPICS)).dropDuplicates(list(I.RECORD_KEY))
-    events = I.events_of(I.parse_records(records))
+    events = I.events_of(parsed_stream_records(stream))
     return events.withColumn("window_start", window_start(F.col("ts"), seconds))
 
 
@@ -69,8 +76,7 @@ def start_cell_surge_stream(
     w = counts.writeStream.outputMode("update").option("checkpointLocation", os.path.join(checkpoint, "counts"))
     queries = [_trigger(w.foreachBatch(_upsert_into(table)), trigger).start()]
     if rejects_path:
-        records = stream.where(F.col("topic").isin(*I.RIDE_TOPICS)).dropDuplicates(list(I.RECORD_KEY))
-        rejects = I.location_rejects(I.parse_records(records))
+        rejects = I.location_rejects(parsed_stream_records(stream))
         rw = rejects.writeStream.format("parquet").option("path", rejects_path)
         rw = rw.option("checkpointLocation", os.path.join(checkpoint, "rejects"))
         queries.append(_trigger(rw, trigger).start())
