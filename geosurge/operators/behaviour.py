@@ -49,9 +49,11 @@ LATEST_BEHAVIOUR_COLUMNS = [
 def latest_behaviour(priced: DataFrame, behaviour: DataFrame) -> DataFrame:
     """Each priced request with every newest row of its customer.
 
-    ``priced`` needs ``customerID``, ``geoHash`` and ``asOfDate``.  Ids are
-    compared exactly as text.  ``r`` requests and ``t`` tied newest rows give
-    ``r * t`` rows.
+    ``priced`` needs ``customerID``, ``geoHash`` and ``asOfDate``: the rows of
+    surge pricing, or just the demand events with the run's date (the surge
+    counts are not needed, and one row per request is all that matters).
+    Ids are compared exactly as text.  ``r`` requests and ``t`` tied newest
+    rows give ``r * t`` rows.
     """
     newest = newest_behaviour_rows(behaviour)
     req = priced.select(F.col("customerID").alias("_cid"), "geoHash", "asOfDate")
@@ -68,6 +70,16 @@ def latest_behaviour(priced: DataFrame, behaviour: DataFrame) -> DataFrame:
     )
 
 
+def requests_of(events: DataFrame, as_of=None) -> DataFrame:
+    """One row per demand event: ``customerID``, ``geoHash``, ``asOfDate``."""
+    from geosurge.functions.stamps import stamp_columns
+
+    _, day = stamp_columns(as_of)
+    return events.where(F.col("type") == "demanddata").select(
+        F.col("id").alias("customerID"), "geoHash", day.alias("asOfDate")
+    )
+
+
 def behaviour_messages(latest: DataFrame) -> DataFrame:
     """Keyed messages: key = customer, value = search history (NULL kept)."""
     return latest.select(

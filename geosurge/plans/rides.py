@@ -78,8 +78,8 @@ def surge_pricing(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
 
 def latest_behaviour(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Every priced request with its customer's newest behaviour rows."""
-    priced = surge_pricing(spark, folder, as_of)
-    return B.latest_behaviour(priced, read_customer_behaviour(spark, folder))
+    requests = B.requests_of(events(spark, folder), run_stamp(spark, folder, as_of))
+    return B.latest_behaviour(requests, read_customer_behaviour(spark, folder))
 
 
 def behaviour_messages(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
