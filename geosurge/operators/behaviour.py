@@ -147,3 +147,29 @@ def merge_behaviour_batch(table, batch: DataFrame, version: int) -> None:
         touched = rows.select("customerId").distinct()
         rows = rows.unionByName(current.select(*BEHAVIOUR_COLUMNS).join(touched, "customerId", "left_semi"))
     table.write_version(latest_behaviour_snapshot(rows), version)
+
+
+class BehaviourQualityError(ValueError):
+    """A behaviour table check exceeded its configured limit."""
+
+
+def enforce_quality_limits(report: DataFrame, limits: dict[str, int], fail: bool = True) -> list[str]:
+    """Compare the six-row quality report with per-check limits.
+
+    Returns the messages of exceeded checks; raises ``BehaviourQualityError``
+    when ``fail`` is set, otherwise logs them as warnings.  The report has one
+    row per check, so reading it on the driver is bounded.
+    """
+    import logging
+
+    counts = {r["check_name"]: r["rows"] for r in report.collect()}
+    problems = [
+        f"{name}: {counts.get(name, 0)} rows over the limit of {limit}"
+        for name, limit in sorted(limits.items())
+        if counts.get(name, 0) > limit
+    ]
+    if problems and fail:
+        raise BehaviourQualityError("; ".join(problems))
+    for p in problems:
+        logging.getLogger(__name__).warning("behaviour quality: %s", p)
+    return problems

@@ -139,6 +139,28 @@ def latest_driver_positions(events: DataFrame) -> DataFrame:
     return latest.select("driverId", "r.ts", "r.location", "r.geoHash", "r.partition_id", "r.msg_offset")
 
 
+POSITION_COLUMNS = ["driverId", "ts", "location", "geoHash", "partition_id", "msg_offset"]
+
+
+def merge_driver_positions(table, events: DataFrame, version: int) -> None:
+    """Upsert the newest position of every driver in ``events`` into a
+    position table keyed by ``driverId`` (a ``snapshot.VersionedTable``).
+
+    Only drivers in the batch are rewritten, each with the newer of its
+    stored row and the batch's newest report; replaying a batch rewrites the
+    same version with the same rows.
+    """
+    batch = latest_driver_positions(events)
+    current = table.read(before=version)
+    if current is not None:
+        touched = batch.select("driverId")
+        batch = batch.unionByName(current.select(*POSITION_COLUMNS).join(touched, "driverId", "left_semi"))
+        order = F.struct("ts", "partition_id", "msg_offset")
+        row = F.struct(*POSITION_COLUMNS[1:])
+        batch = batch.groupBy("driverId").agg(F.max_by(row, order).alias("r")).select("driverId", "r.*")
+    table.write_version(batch.select(*POSITION_COLUMNS), version)
+
+
 def distinct_customers_per_cell(events: DataFrame) -> DataFrame:
     d = with_day(events.where(F.col("type") == DEMAND_TOPIC))
     return d.groupBy("day", "geoHash").agg(

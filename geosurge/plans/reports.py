@@ -161,3 +161,20 @@ def surge_alerts(spark: SparkSession, folder: str, threshold: float = 2.0) -> Da
 
 def surge_sliding(spark: SparkSession, folder: str, length_seconds: float = 60, slide_seconds: float = 6) -> DataFrame:
     return Rp.sliding_surge(events(spark, folder), length_seconds, slide_seconds)
+
+
+def publish_surge_alerts(
+    spark: SparkSession, folder: str, threshold: float = 2.0, brokers: str | None = None,
+    topic: str = "surgealerts", out_path: str | None = None,
+) -> DataFrame:
+    """Publish surge alerts as keyed messages (key = cell, value = the alert
+    as JSON) to a topic, or append them to a Parquet folder; returns them."""
+    from geosurge.sources.kafka import write_topic
+
+    alerts = surge_alerts(spark, folder, threshold)
+    if brokers:
+        msgs = alerts.select(F.col("geoHash").alias("key"), F.to_json(F.struct(*alerts.columns)).alias("value"))
+        write_topic(msgs, brokers, topic)
+    if out_path:
+        alerts.write.mode("append").parquet(out_path)
+    return alerts

@@ -236,3 +236,36 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, sf01, job):
     plan = job(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_driver_position_upsert_equals_latest_over_all(spark, odd):
+    from geosurge.operators import reports as Rp
+
+    ev = rides.events(spark, odd)
+    part = F.pmod(F.col("msg_offset"), F.lit(3))
+    table = VersionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="geosurge-pos-"), "t"), ["driverId"])
+    for version, p in enumerate([1, 2, 0]):
+        Rp.merge_driver_positions(table, ev.where(part == p), version)
+    Rp.merge_driver_positions(table, ev.where(part == 2), 1)  # replayed batch
+    expected = Rp.latest_driver_positions(ev)
+    assert_same_rows(
+        rows_of_spark(table.read().select(*Rp.POSITION_COLUMNS)), rows_of_spark(expected.select(*Rp.POSITION_COLUMNS))
+    )
+
+
+def test_behaviour_quality_limits(spark, odd):
+    report = rides.behaviour_quality(spark, odd)
+    counts = {r.check_name: r.rows for r in report.collect()}
+    assert set(counts) == set(B.BEHAVIOUR_CHECKS)
+    assert B.enforce_quality_limits(report, {k: v for k, v in counts.items()}) == []
+    worst = max(counts, key=counts.get)
+    if counts[worst] > 0:
+        with pytest.raises(B.BehaviourQualityError):
+            B.enforce_quality_limits(report, {worst: counts[worst] - 1})
+        assert len(B.enforce_quality_limits(report, {worst: counts[worst] - 1}, fail=False)) == 1
+
+
+def test_surge_alerts_published_to_a_folder(spark, odd):
+    out = os.path.join(tempfile.mkdtemp(prefix="geosurge-alerts-"), "alerts")
+    alerts = reports.publish_surge_alerts(spark, odd, threshold=1.0, out_path=out)
+    assert spark.read.parquet(out).count() == alerts.count()
