@@ -19,9 +19,10 @@ and distance - and only then reduced to one row per record key.  The
 deduplicating aggregate is where the optimizer stops pushing filters, so the
 filters of later steps (``status = 'event'``, ``is_trip``, a topic) test plain
 columns instead of repeating the parse.  Columns a job does not use are pruned
-before they are computed.  A job that reads the parsed records in two branches
-(counts joined back onto events) scans them once per branch; runs that produce
-several outputs materialize the parsed records once instead.
+before they are computed.  Where counts are joined back onto events, both
+branches read the same pruned records, so Spark reuses one deduplication
+shuffle (and the scan and parse beneath it); runs that produce several
+outputs materialize the parsed records once instead.
 """
 
 from __future__ import annotations

@@ -38,11 +38,28 @@ def cell_message_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("geoHash", "type").count()
 
 
-def cell_demand_supply(events: DataFrame, scope: Sequence[str] = (), cell: str = "geoHash") -> DataFrame:
+def present(columns: Sequence[str]):
+    """True when all ``columns`` are non-NULL.
+
+    Counts that join back onto detail rows test the detail columns (always
+    present on events) so that both branches read identically pruned
+    records; Spark then reuses the deduplication shuffle, and the scan and
+    parse beneath it, instead of running them once per branch.
+    """
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def cell_demand_supply(
+    events: DataFrame, scope: Sequence[str] = (), cell: str = "geoHash", shared: Sequence[str] = ()
+) -> DataFrame:
     """``demand`` and ``supply`` event counts per scope and cell."""
+    keep = present(shared)
     return events.groupBy(*scope, cell).agg(
-        F.count_if(_is_demand()).alias("demand"),
-        F.count_if(_is_supply()).alias("supply"),
+        F.count_if(_is_demand() & keep).alias("demand"),
+        F.count_if(_is_supply() & keep).alias("supply"),
     )
 
 
@@ -58,9 +75,9 @@ def surge_from_counts(counts: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     )
 
 
-def cell_surge(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def cell_surge(events: DataFrame, scope: Sequence[str] = (), shared: Sequence[str] = ()) -> DataFrame:
     """One row per scope and cell that has demand."""
-    return surge_from_counts(cell_demand_supply(events, scope), scope)
+    return surge_from_counts(cell_demand_supply(events, scope, shared=shared), scope)
 
 
 def priced_requests(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -69,7 +86,7 @@ def priced_requests(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     Keeps ``partition_id``, ``msg_offset``, ``ts``, ``id`` and ``location``
     of the event.
     """
-    stats = cell_surge(events, scope)
+    stats = cell_surge(events, scope, shared=("id", "location"))
     demand = events.where(_is_demand())
     return demand.join(stats, [*scope, "geoHash"], "inner")
 

@@ -17,11 +17,17 @@ from geosurge.functions.stamps import stamp_columns
 from geosurge.functions.traffic import rounded_ratio, speed_index, traffic_class
 
 
-def cell_traffic(trips: DataFrame, scope: Sequence[str] = (), heavy_max: float = 0.3, medium_max: float = 0.6) -> DataFrame:
+def cell_traffic(
+    trips: DataFrame, scope: Sequence[str] = (), heavy_max: float = 0.3, medium_max: float = 0.6,
+    shared: Sequence[str] = (),
+) -> DataFrame:
     """Per scope and cell: ``trips``, ``distance_km``, ``duration``,
-    ``speedPerKM`` and ``trafficStatus``."""
+    ``speedPerKM`` and ``trafficStatus``.  ``shared`` names detail columns
+    the trip count also tests (see ``pricing.present``)."""
+    from geosurge.operators.pricing import present
+
     agg = trips.groupBy(*scope, "geoHash").agg(
-        F.count(F.lit(1)).alias("trips"),
+        F.count_if(present(shared)).alias("trips"),
         F.sum("distanceCovered").alias("distance_km"),
         F.sum("tripDuration").alias("duration"),
     )
@@ -52,7 +58,8 @@ TRIP_TRAFFIC_COLUMNS = [
 
 
 def trips_with_cell_traffic(trips: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    cells = cell_traffic(trips, scope).select(*scope, "geoHash", "speedPerKM", "trafficStatus")
+    shared = ("driverId", "sourceLocation", "destinationLocation")
+    cells = cell_traffic(trips, scope, shared=shared).select(*scope, "geoHash", "speedPerKM", "trafficStatus")
     return trips.join(cells, [*scope, "geoHash"], "inner")
 
 
