@@ -9,9 +9,11 @@ in the outermost cell.
 
 Instead of bisecting bit by bit, each axis gets its cell index in one step:
 ``index = ceil(v / w) + 2^(b-1) - 1`` with cell width ``w = h / 2^(b-1)``,
-clamped to ``[0, 2^b - 1]``.  The quotient is corrected with two exact
-multiplications, so the index equals what exact bisection gives for every
-double, including values on cell edges.
+clamped to ``[0, 2^b - 1]``.  The cell width is a dyadic fraction of 90 or
+180, and ``ceil`` of the correctly rounded quotient equals the exact ceiling
+for every double in range; the tests compare it with exact rational bisection
+at cell edges and their neighbouring doubles.  Each character is then looked
+up from the bits it takes from the two indexes.
 """
 
 from __future__ import annotations
@@ -35,22 +37,6 @@ def axis_bits(precision: int) -> tuple[int, int]:
     return (total + 1) // 2, total // 2
 
 
-def axis_index(v: Column, half_range: float, bits: int) -> Column:
-    """Cell index of ``v`` along one axis, ``0 .. 2^bits - 1``."""
-    half_cells = 1 << (bits - 1)
-    width = half_range / half_cells  # a dyadic fraction of 90 or 180: exact
-    clamped = F.least(F.greatest(v, F.lit(-half_range)), F.lit(half_range))
-    q = F.ceil(clamped / F.lit(width))
-    # ceil of a rounded quotient may be one off; fix it with exact products.
-    q = (
-        F.when(q.cast("double") * F.lit(width) < clamped, q + 1)
-        .when((q - 1).cast("double") * F.lit(width) >= clamped, q - 1)
-        .otherwise(q)
-    )
-    idx = q + F.lit(half_cells - 1)
-    return F.least(F.greatest(idx, F.lit(0)), F.lit((1 << bits) - 1)).cast("long")
-
-
 def _and(a: Column, b) -> Column:
     return a.bitwiseAND(b)
 
@@ -59,36 +45,8 @@ def _or(a: Column, b) -> Column:
     return a.bitwiseOR(b)
 
 
-# Spark's ``conv`` writes base-32 digits as 0-9 then A-V; geohash uses its own
-# alphabet for the same 32 digit values.
-_CONV_DIGITS = "ABCDEFGHIJKLMNOPQRSTUV"
-_GEOHASH_LETTERS = GEOHASH_ALPHABET[10:]
-
-# Masks that spread a 16-bit value onto the even bits of a 32-bit value.
-_SPREAD_STEPS = ((8, 0x00FF00FF), (4, 0x0F0F0F0F), (2, 0x33333333), (1, 0x55555555))
-
-
-def _interleave(lon_i: Column, lat_i: Column, lon_bits: int, lat_bits: int) -> Column:
-    """Interleave axis indexes, longitude first, as one integer.
-
-    Written as a sum of single-bit terms so the expression grows linearly
-    with the number of bits.
-    """
-    total = lon_bits + lat_bits
-    terms = []
-    for b in range(total):
-        # bit b counted from the top: even positions are longitude bits.
-        axis, nbits, k = (lon_i, lon_bits, b // 2) if b % 2 == 0 else (lat_i, lat_bits, b // 2)
-        src_bit = nbits - 1 - k
-        dst_bit = total - 1 - b
-        terms.append(F.shiftleft(_and(F.shiftright(axis, src_bit), F.lit(1)), dst_bit))
-    code = terms[0]
-    for t in terms[1:]:
-        code = _or(code, t)
-    return code
-
-
 def _deinterleave(code: Column, lon_bits: int, lat_bits: int) -> tuple[Column, Column]:
+    """Split an interleaved code (longitude first) into the axis indexes."""
     total = lon_bits + lat_bits
     lon_terms, lat_terms = [], []
     for b in range(total):
@@ -107,26 +65,6 @@ def _deinterleave(code: Column, lon_bits: int, lat_bits: int) -> tuple[Column, C
     return _sum(lon_terms), _sum(lat_terms)
 
 
-def geohash_bits(lat: Column, lon: Column, precision: int = PRECISION) -> Column:
-    """The geohash of a point as a ``5 * precision``-bit integer."""
-    lon_bits, lat_bits = axis_bits(precision)
-    return _interleave(axis_index(lon, 180.0, lon_bits), axis_index(lat, 90.0, lat_bits), lon_bits, lat_bits)
-
-
-def geohash(lat: Column, lon: Column, precision: int = PRECISION) -> Column:
-    """Geohash text of ``precision`` characters as one Column expression;
-    NULL if either coordinate is NULL.  Prefer ``with_geohash`` inside
-    larger pipelines, which generates less code."""
-    cell = _cell_text(geohash_bits(lat, lon, precision), precision)
-    return F.when(lat.isNotNull() & lon.isNotNull(), cell)
-
-
-def _cell_text(code: Column, precision: int) -> Column:
-    """Base-32 text of a ``5 * precision``-bit code in the geohash alphabet."""
-    digits = F.conv(code.cast("string"), 10, 32)
-    return F.translate(F.lpad(digits, precision, "0"), _CONV_DIGITS, _GEOHASH_LETTERS)
-
-
 def _char_lookup(first_bits: int, second_bits: int) -> str:
     """The 32 geohash characters indexed by ``(a << second_bits) | b``, where
     ``a`` holds the character's bits of the axis it starts with and ``b`` those

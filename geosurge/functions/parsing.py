@@ -1,29 +1,18 @@
-"""Parsing of the comma-separated message text and of ``lat:lon`` points.
+"""Parsing of the comma-separated message text and of its numbers.
 
 Everything here is a Column expression, so parsing runs inside the JVM in
-whole-stage codegen rather than in a Python UDF.
+whole-stage code generation rather than in a Python UDF.
 """
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_tmp_ids = itertools.count()
-
-
-def _tmp(name: str) -> str:
-    return f"__{name}_{next(_tmp_ids)}"
-
-# A finite number in plain decimal notation: optional sign, digits with an
-# optional fraction (or a bare fraction), optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-# Characters from U+0000 to U+0020 at either end of a number are ignored,
-# the way Java's String.trim treats them.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# A finite number in plain decimal notation (optional sign, digits with an
+# optional fraction or a bare fraction, optional exponent), with any
+# characters from U+0000 to U+0020 around it, as Java's String.trim drops.
+TRIMMED_NUMBER = r"^[\x00-\x20]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\x00-\x20]*$"
 
 
 def message_fields(value: Column) -> Column:
@@ -39,67 +28,21 @@ def field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
-def strip_edges(text: Column) -> Column:
-    """Remove leading and trailing characters up to U+0020."""
-    return F.regexp_replace(text, _EDGE_CONTROL, "")
-
-
-def parse_number(text: Column) -> Column:
-    """A finite double from decimal text, else NULL.
-
-    NaN, infinities, hexadecimal forms and overflowing exponents are NULL.
-    """
-    t = strip_edges(text)
-    d = F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
-    return F.when(F.abs(d) < F.lit(float("inf")), d)
-
-
-def parse_point(text: Column) -> Column:
-    """Parse ``lat:lon`` into ``STRUCT<lat DOUBLE, lon DOUBLE>``, or NULL.
-
-    The text is split at colons after dropping trailing colons; parts after the
-    second are ignored.  Both parts must be finite decimal numbers.  Values out
-    of the valid coordinate range are kept (they fall in the outermost cell).
-    """
-    parts = F.split(F.regexp_replace(text, ":+$", ""), ":", -1)
-    lat = parse_number(F.get(parts, 0))
-    lon = parse_number(F.get(parts, 1))
-    return F.when(
-        lat.isNotNull() & lon.isNotNull(),
-        F.struct(lat.alias("lat"), lon.alias("lon")),
-    )
-
-
-# The same number with its edge characters, captured in one pass.
-TRIMMED_NUMBER = r"^[\x00-\x20]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\x00-\x20]*$"
+def point_parts(text: Column) -> Column:
+    """``lat:lon`` split at colons after dropping trailing colons; parts
+    after the second are ignored by the caller."""
+    return F.split(F.regexp_replace(text, ":+$", ""), ":", -1)
 
 
-def with_numbers(df: DataFrame, texts: dict[str, Column]) -> DataFrame:
-    """Add one ``parse_number`` column per entry of ``texts`` (name -> text).
+def decimal_number(text: Column) -> Column:
+    """The number in ``text`` as a double, NULL unless the trimmed text is in
+    decimal notation.  Trimming and validation are one ``regexp_extract`` (no
+    match gives an empty string, which casts to NULL), so the text is scanned
+    once and referenced once.  Overflowing exponents still give infinity;
+    ``finite`` removes them."""
+    return F.regexp_extract(text, TRIMMED_NUMBER, 1).try_cast("double")
 
-    Trimming and validation are one ``regexp_extract`` (no match gives an
-    empty string, which casts to NULL), so each text is scanned once; each
-    step uses its input once, which keeps pushed-down filters small.
-    """
-    d = {k: _tmp("d") for k in texts}
-    df = df.withColumns({d[k]: F.regexp_extract(v, TRIMMED_NUMBER, 1).try_cast("double") for k, v in texts.items()})
-    df = df.withColumns({k: F.when(F.abs(F.col(d[k])) < F.lit(float("inf")), F.col(d[k])) for k in texts})
-    return df.drop(*d.values())
 
-
-def with_points(df: DataFrame, texts: dict[str, Column]) -> DataFrame:
-    """Parse ``lat:lon`` texts into ``<name>_lat`` and ``<name>_lon`` columns
-    (both NULL unless the whole point is valid), plus a boolean ``<name>_ok``.
-    """
-    parts = {k: _tmp("parts") for k in texts}
-    df = df.withColumns({parts[k]: F.split(F.regexp_replace(v, ":+$", ""), ":", -1) for k, v in texts.items()})
-    nums = {}
-    for k in texts:
-        nums[f"_{k}_lat"] = F.get(F.col(parts[k]), 0)
-        nums[f"_{k}_lon"] = F.get(F.col(parts[k]), 1)
-    df = with_numbers(df, nums)
-    df = df.withColumns({f"{k}_ok": F.col(f"_{k}_lat").isNotNull() & F.col(f"_{k}_lon").isNotNull() for k in texts})
-    df = df.withColumns(
-        {f"{k}_{a}": F.when(F.col(f"{k}_ok"), F.col(f"_{k}_{a}")) for k in texts for a in ("lat", "lon")}
-    )
-    return df.drop(*parts.values(), *nums.keys())
+def finite(number: Column) -> Column:
+    """``number`` unless it is infinite or NaN."""
+    return F.when(F.abs(number) < F.lit(float("inf")), number)

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from geosurge.functions.distance import great_circle_km, whole_km
 from geosurge.functions.geohash import PRECISION, axis_bits, axis_index_once, cell_text
-from geosurge.functions.parsing import TRIMMED_NUMBER, field, message_fields
+from geosurge.functions.parsing import decimal_number, field, finite, message_fields, point_parts
 from geosurge.sources.files import DEMAND_TOPIC, SUPPLY_TOPIC
 
 RIDE_TOPICS = (DEMAND_TOPIC, SUPPLY_TOPIC)
@@ -52,15 +52,6 @@ def distinct_records(records: DataFrame, key=RECORD_KEY) -> DataFrame:
     return records.dropDuplicates(list(key))
 
 
-def _number(text):
-    """Stage expression: a finite decimal number or NULL (see ``parsing``)."""
-    return F.regexp_extract(text, TRIMMED_NUMBER, 1).try_cast("double")
-
-
-def _finite(c):
-    return F.when(F.abs(c) < F.lit(float("inf")), c)
-
-
 _POINTS = ("point", "src", "dst")
 
 
@@ -100,13 +91,15 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
     # 3. point parts
     text = {"point": "location", "src": "sourceLocation", "dst": "destinationLocation"}
-    df = df.withColumns({f"_{p}_parts": F.split(F.regexp_replace(col(t), ":+$", ""), ":", -1) for p, t in text.items()})
+    df = df.withColumns({f"_{p}_parts": point_parts(col(t)) for p, t in text.items()})
     # 4. numbers
-    nums = {f"_{p}_{a}": _number(F.get(col(f"_{p}_parts"), i)) for p in _POINTS for i, a in enumerate(("lat", "lon"))}
-    nums["_dur_d"] = _number(col("_dur"))
+    nums = {
+        f"_{p}_{a}": decimal_number(F.get(col(f"_{p}_parts"), i)) for p in _POINTS for i, a in enumerate(("lat", "lon"))
+    }
+    nums["_dur_d"] = decimal_number(col("_dur"))
     df = df.withColumns(nums)
     # 5. finite numbers
-    df = df.withColumns({k: _finite(col(k)) for k in nums})
+    df = df.withColumns({k: finite(col(k)) for k in nums})
     # 6. point validity and status
     ok = {f"{p}_ok": col(f"_{p}_lat").isNotNull() & col(f"_{p}_lon").isNotNull() for p in _POINTS}
     status = (
