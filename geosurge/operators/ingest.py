@@ -59,7 +59,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     """Add every parsed column to each record (no rows are dropped).
 
     ``records`` needs ``topic`` and ``value``.  Adds ``kind`` (the topic),
-    ``fields``, ``n_fields``, ``id``, ``location``, ``lat``, ``lon``,
+    ``n_fields``, ``id``, ``location``, ``lat``, ``lon``,
     ``status``, ``geoHash``, and for trip reports ``trip_candidate``,
     ``src_ok``, ``dst_ok``, ``is_trip``, ``sourceLocation``,
     ``destinationLocation``, ``tripDuration``, ``distanceKm`` and
@@ -130,7 +130,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
     # 9. whole kilometres, and only the public columns
     out = [
-        *base, "kind", "fields", "n_fields", "id", "location", "lat", "lon", "status", "geoHash",
+        *base, "kind", "n_fields", "id", "location", "lat", "lon", "status", "geoHash",
         "trip_candidate", "src_ok", "dst_ok", "is_trip", "sourceLocation", "destinationLocation",
         "tripDuration", "distanceKm",
     ]
@@ -161,8 +161,8 @@ _POSITION = ("partition_id", "msg_offset", "ts", "file_name", "line_no")
 
 
 def events_of(classified: DataFrame) -> DataFrame:
-    """Location events.  Keeps ``ts``, ``fields``, ``value`` and the trip
-    columns for later steps; record-position columns the input lacks (lines
+    """Location events.  Keeps ``ts``, ``value`` and the trip columns for
+    later steps; record-position columns the input lacks (lines
     of files have no partition or offset) are left out."""
     extra = [c for c in _POSITION if c in classified.columns]
     trip_cols = [
@@ -171,7 +171,7 @@ def events_of(classified: DataFrame) -> DataFrame:
     ]
     return classified.where(F.col("status") == EVENT).select(
         F.col("kind").alias("type"), *extra, "id", "location", "lat", "lon", "geoHash",
-        "fields", "n_fields", "value", *trip_cols,
+        "n_fields", "value", *trip_cols,
     )
 
 
