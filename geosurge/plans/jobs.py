@@ -117,15 +117,19 @@ ARCHIVE_KEY = list(I.RECORD_KEY)
 def archive_records(spark: SparkSession, records: DataFrame, archive_dir: str, batch_id: str) -> None:
     """Append records to an archive laid out by ``day`` and ``topic``.
 
-    Records already archived by another batch are left out (an anti-join
-    limited to the days the batch touches), and the batch's own partitions
-    are replaced dynamically, so a rerun or restart of a batch adds no
-    second copy.
+    Records already archived by another batch are left out, and the batch's
+    own partitions are replaced dynamically, so a rerun or restart of a batch
+    adds no second copy.  The archive is read only for the days the batch
+    touches: a semi-join with the batch's distinct days (one row per calendar
+    day, so its size is bounded by the batch's time span and it is broadcast)
+    lets Spark prune the other ``day`` partitions.
     """
     batch = _run_tag(batch_id)
     rows = I.distinct_records(records).withColumn("day", utc_day(F.col("ts")))
     try:
         archived = spark.read.parquet(archive_dir).where(F.col("batch_id") != batch)
+        days = F.broadcast(rows.select("day").distinct())
+        archived = archived.join(days, "day", "left_semi")
         rows = rows.join(archived.select(*ARCHIVE_KEY, "day"), [*ARCHIVE_KEY, "day"], "left_anti")
     except AnalysisException:
         pass
