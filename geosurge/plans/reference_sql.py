@@ -571,3 +571,17 @@ SELECT DISTINCT CASE WHEN file_name LIKE 'inbound/demand/%' THEN 'demanddata' EL
        line AS value, file_name, line_no
 FROM feed_files WHERE file_name LIKE 'inbound/demand/%' OR file_name LIKE 'inbound/supply/%'
 """
+
+HOURLY_CELL_TRAFFIC_SQL = RIDE_EVENTS_CTE + f"""
+SELECT scope AS hour_start, geoHash, trips, distance_km, duration, r * 100 AS speedPerKM,
+       {_CLASS} AS trafficStatus
+FROM ({_traffic_by(_HOUR)})
+"""
+
+FEED_REJECTS_SQL = FEED_EVENTS_CTE + """
+SELECT topic, partition_id AS file_name, msg_offset AS line_no, value, 'location' AS stage
+FROM classified WHERE status = 'rejected'
+UNION ALL
+SELECT type AS topic, partition_id, msg_offset, value, 'trip' AS stage
+FROM trip_parse WHERE NOT (src_ok AND dst_ok)
+"""

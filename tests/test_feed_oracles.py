@@ -37,3 +37,10 @@ def test_load_feed_files(spark, request, scale):
     folder = request.getfixturevalue(scale)
     df = feeds.load_feed_files(spark, folder).select("topic", "value", "file_name", "line_no")
     check(df, folder, R.LOAD_FEED_FILES_KEYS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf01", "odd"])
+def test_feed_rejects(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    df = feeds.feed_rejects(spark, folder).select("topic", "file_name", "line_no", "value", "stage")
+    check(df, folder, R.FEED_REJECTS_SQL)

@@ -30,6 +30,7 @@ CASES = [
     ("late_messages", reports.late_messages, R.LATE_MESSAGES_SQL, 1e-9),
     ("driver_sessions", reports.driver_sessions, R.DRIVER_SESSIONS_SQL, 1e-9),
     ("congestion_daily", reports.congestion_daily, R.CONGESTION_DAILY_SQL, 1e-9),
+    ("hourly_cell_traffic", reports.hourly_cell_traffic, R.HOURLY_CELL_TRAFFIC_SQL, 1e-9),
     ("congestion_windowed", reports.congestion_windowed, R.CONGESTION_WINDOWED_SQL, 1e-9),
     ("trip_traffic_windowed", reports.trip_traffic_windowed, R.TRIP_TRAFFIC_WINDOWED_SQL, 1e-9),
     ("congestion_transitions", reports.congestion_transitions, R.CONGESTION_TRANSITIONS_SQL, 1e-9),
