@@ -24,18 +24,20 @@ def load_lines(spark: SparkSession, path: str, topic: str, *, streaming: bool =
     """Text files as an envelope: one unchanged, keyless message per line.
 
     ``ts`` is the load time.  The reader splits at ``\\n`` and keeps a
-    trailing ``\\r``.  ``line_id`` is unique per line (it encodes the input
+    trailing ``\\r``.  In batch mode ``line_id`` is unique per line (it encodes the input
     split and the position in it); line order across partitions is not kept.
     """
     reader = spark.readStream if streaming else spark.read
     lines = reader.format("text").option("lineSep", "\n").load(path)
-    return lines.select(
+    cols = [
         F.lit(topic).alias("topic"),
         F.col("value"),
         F.current_timestamp().alias("ts"),
         F.input_file_name().alias("file_name"),
-        F.monotonically_increasing_id().alias("line_id"),
-    )
+    ]
+    if not streaming:
+        cols.append(F.monotonically_increasing_id().alias("line_id"))
+    return lines.select(*cols)
 
 
 def append_orc(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -24,6 +24,7 @@ from geosurge.operators import pricing as P
 from geosurge.operators import words as W
 from geosurge.operators.snapshot import VersionedTable
 from geosurge.plans.jobs import PRICING_OUTPUTS, pricing_outputs_from_classified
+from geosurge.sources.files import load_lines
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -172,3 +173,22 @@ def start_pricing_stream(
 
     w = records.writeStream.option("checkpointLocation", checkpoint)
     return _trigger(w.foreachBatch(per_batch), trigger).start()
+
+
+def start_feed_loader(
+    spark: SparkSession, folder: str, topic: str, out_path: str, checkpoint: str,
+    trigger="6 seconds", brokers: str | None = None,
+) -> StreamingQuery:
+    """Publish every line of new producer files in ``folder`` as a message of
+    ``topic``: to Kafka with ``brokers``, otherwise into an envelope folder.
+
+    The file source records which files it has read in the checkpoint, so a
+    restart does not send a file again.
+    """
+    lines = load_lines(spark, folder, topic, streaming=True)
+    if brokers:
+        w = lines.selectExpr("CAST(NULL AS STRING) AS key", "value").writeStream.format("kafka")
+        w = w.option("kafka.bootstrap.servers", brokers).option("topic", topic)
+    else:
+        w = lines.writeStream.format("parquet").option("path", out_path)
+    return _trigger(w.option("checkpointLocation", checkpoint), trigger).start()

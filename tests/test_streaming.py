@@ -145,3 +145,44 @@ def test_pricing_stream_batches_equal_batch_pipeline(spark, odd, work):
         got = spark.read.parquet(os.path.join(out, name, "batch_id=0"))
         cols = [c for c in got.columns if c not in ("measuredTimestamp", "asOfDate")]
         assert_same_rows(rows_of_spark(got.select(*cols)), rows_of_spark(expected[name].select(*cols)))
+
+
+def test_feed_loader_never_resends_a_file(spark, work):
+    # Lines are made up for the test.
+    src, out, ckpt = (os.path.join(work, n) for n in ("in", "out", "ckpt"))
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "w") as fh:
+        fh.write("1,1.30:103.80\n2,1.35:103.90\n")
+    _run(S.start_feed_loader, spark, src, "demanddata", out, ckpt, "availableNow")
+    assert spark.read.parquet(out).count() == 2
+    with open(os.path.join(src, "b.txt"), "w") as fh:
+        fh.write("3,1.30:103.80\n")
+    _run(S.start_feed_loader, spark, src, "demanddata", out, ckpt, "availableNow")
+    _run(S.start_feed_loader, spark, src, "demanddata", out, ckpt, "availableNow")
+    got = spark.read.parquet(out)
+    assert sorted(r.value for r in got.collect()) == ["1,1.30:103.80", "2,1.35:103.90", "3,1.30:103.80"]
+    assert {r.topic for r in got.collect()} == {"demanddata"}
+
+
+def test_pricing_stream_reads_the_lookup_afresh_each_batch(spark, work):
+    from geosurge.sources.tables import CUSTOMER_BEHAVIOUR, RIDE_MESSAGES
+    import datetime as dt
+
+    # Requests and behaviour rows are made up for the test.
+    ts = dt.datetime(2026, 3, 2, 8, 0)
+    src, out, ckpt = (os.path.join(work, n) for n in ("src", "out", "ckpt"))
+    lookup = {"rows": [("1", "b", "old", "i", dt.date(2026, 1, 1))]}
+    def source(s):
+        return s.createDataFrame(lookup["rows"], CUSTOMER_BEHAVIOUR)
+
+    spark.createDataFrame([("demanddata", 0, 1, ts, "1,1.3:103.8")], RIDE_MESSAGES).coalesce(1).write.parquet(os.path.join(src, "f1"))
+    stream = stream_table(spark, os.path.join(src, "*"), "ride_messages", max_files_per_trigger=1)
+    _run(S.start_pricing_stream, stream, source, out, ckpt, "availableNow")
+    lookup["rows"] = [("1", "b", "new", "i", dt.date(2026, 2, 1))]
+    spark.createDataFrame([("demanddata", 0, 2, ts, "1,1.3:103.8")], RIDE_MESSAGES).coalesce(1).write.parquet(os.path.join(src, "f2"))
+    stream = stream_table(spark, os.path.join(src, "*"), "ride_messages", max_files_per_trigger=1)
+    _run(S.start_pricing_stream, stream, source, out, ckpt, "availableNow")
+    first = spark.read.parquet(os.path.join(out, "latest_behaviour", "batch_id=0")).collect()
+    second = spark.read.parquet(os.path.join(out, "latest_behaviour", "batch_id=1")).collect()
+    assert [r.search_history for r in first] == ["old"]
+    assert [r.search_history for r in second] == ["new"]
