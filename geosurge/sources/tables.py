@@ -65,17 +65,30 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the session has cores over all
-    of them.
+SPREAD_LIMIT_BYTES = 1 << 30
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    v = str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).strip().lower()
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    v = v[:-1] if v.endswith("b") else v
+    return int(float(v[:-1]) * units[v[-1]]) if v and v[-1] in units else int(v)
+
+
+def spread_small_input(df: DataFrame, limit_bytes: int = SPREAD_LIMIT_BYTES) -> DataFrame:
+    """Spread a small scan with fewer splits than the session has cores over
+    all of them.
 
     Parsing is CPU-bound, and a small table stored as one row group would
-    otherwise be parsed by a single task.  Large inputs already have many
-    splits and are returned unchanged, so they never pay for the extra
-    shuffle.
+    otherwise be parsed by a single task.  Only inputs of at most
+    ``limit_bytes`` are spread (a scan of ``n`` splits holds at most ``n``
+    times ``spark.sql.files.maxPartitionBytes``); larger inputs keep their
+    splits, so they never pay for shuffling raw records.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    n = df.rdd.getNumPartitions()
+    if n < cores and n * _split_bytes(spark) <= limit_bytes:
         return df.repartition(cores)
     return df
 
