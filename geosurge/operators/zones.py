@@ -31,7 +31,7 @@ def cell_adjacency(cells: DataFrame) -> DataFrame:
     return probes.join(targets, ["x", "y"], "inner").select("geoHash", "neighbour")
 
 
-def connected_zones(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_zones(cells: DataFrame, max_rounds: int = 10_000, checkpoint_every: int = 4) -> DataFrame:
     """``geoHash, zone_id, zone_cells``: zone_id is the smallest geohash of
     the cell's component.
 
@@ -39,12 +39,15 @@ def connected_zones(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     neighbours, then the label of its label (pointer jumping), so labels cross
     a zone in a logarithmic number of rounds.  Labels are always cells of the
     same zone and only decrease; the fixpoint labels every zone with its
-    smallest cell.
+    smallest cell.  Rounds are persisted, and every ``checkpoint_every``-th
+    round is written as a reliable checkpoint, so a lost executor recomputes
+    at most that many rounds.
     """
     nodes = materialize(cells.select("geoHash").distinct())
     edges = materialize(cell_adjacency(nodes))
     labels = nodes.select("geoHash", F.col("geoHash").alias("label"))
-    for _ in range(max_rounds):
+    previous = None
+    for round_no in range(1, max_rounds + 1):
         via = edges.join(labels.select(F.col("geoHash").alias("neighbour"), F.col("label").alias("nl")), "neighbour")
         offers = via.groupBy("geoHash").agg(F.min("nl").alias("offer"))
         step = labels.join(offers, "geoHash", "left").select(
@@ -54,8 +57,11 @@ def connected_zones(cells: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         updated = step.join(jump, "label", "left").select(
             "geoHash", "old", F.least("label", F.coalesce("jumped", "label")).alias("label")
         )
-        updated = materialize(updated)
-        changed = updated.where(F.col("label") < F.col("old")).limit(1).count()
+        updated = materialize(updated) if round_no % checkpoint_every == 0 else updated.persist()
+        changed = updated.where(F.col("label") < F.col("old")).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.drop("old")
         if changed == 0:
             break
