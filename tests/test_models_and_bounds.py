@@ -269,3 +269,14 @@ def test_surge_alerts_published_to_a_folder(spark, odd):
     out = os.path.join(tempfile.mkdtemp(prefix="geosurge-alerts-"), "alerts")
     alerts = reports.publish_surge_alerts(spark, odd, threshold=1.0, out_path=out)
     assert spark.read.parquet(out).count() == alerts.count()
+
+
+def test_scans_read_only_needed_columns_and_push_the_topic_filter(spark, sf01):
+    plan = rides.cell_message_counts(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert scans
+    for line in scans:
+        assert "ReadSchema: struct<topic:string,partition_id:int,msg_offset:bigint,value:string>" in line
+        assert "In(topic, [demanddata,supplydata])" in line
+    plan = words.word_count(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert all("ts:" not in line for line in plan.splitlines() if "ReadSchema" in line)
