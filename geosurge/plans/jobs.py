@@ -64,6 +64,8 @@ def pricing_job(
     out_dir: str | None = None,
     brokers: str | None = None,
     jdbc: JdbcTarget | None = None,
+    behaviour_topic: str = BEHAVIOUR_TOPIC,
+    jdbc_tables: dict[str, str] | None = None,
 ) -> DataFrame:
     """One pricing run over the ride topics and the behaviour table.
 
@@ -72,10 +74,11 @@ def pricing_job(
     checkpoint, not from the sources.  Each output is written under
     ``<out_dir>/<output>/run_id=<run_id>``, replaced as a whole by a rerun
     with the same id.  Surge rows are ORC files; the other outputs Parquet.
-    With ``brokers`` the behaviour messages are published to their topic,
-    otherwise written as a folder; with ``jdbc`` the surge, trip and
-    congestion rows are also appended to their database tables (at least
-    once: the ``run_id`` column lets readers drop repeats).
+    With ``brokers`` the behaviour messages are published to
+    ``behaviour_topic``, otherwise written as a folder; with ``jdbc`` the
+    surge, trip and congestion rows are also appended to their database
+    tables (named by ``jdbc_tables``, default ``JDBC_TABLES``), at least once:
+    the ``run_id`` column lets readers drop repeats.
 
     Returns one row per output: ``output, rows``.
     """
@@ -98,14 +101,15 @@ def pricing_job(
         else:
             writer.parquet(path)
             n = spark.read.parquet(path).count()
-        if jdbc is not None and name in JDBC_TABLES:
-            append_jdbc_table(df, jdbc, JDBC_TABLES[name])
+        tables = jdbc_tables if jdbc_tables is not None else JDBC_TABLES
+        if jdbc is not None and name in tables:
+            append_jdbc_table(df, jdbc, tables[name])
         counts.append((name, n))
 
     latest_path = os.path.join(out_dir, "latest_behaviour", f"run_id={run}")
     messages = B.behaviour_messages(spark.read.parquet(latest_path))
     if brokers:
-        write_topic(messages, brokers, BEHAVIOUR_TOPIC)
+        write_topic(messages, brokers, behaviour_topic)
     else:
         messages.write.mode("overwrite").parquet(os.path.join(out_dir, "behaviour_messages", f"run_id={run}"))
     return spark.createDataFrame(counts, "output STRING, rows BIGINT")
