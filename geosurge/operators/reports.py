@@ -56,14 +56,20 @@ def surge_hotspots_topk(hourly: DataFrame, k: int = 10) -> DataFrame:
 def one_sided_cells(events: DataFrame, side: str, scope: Sequence[str] = ("hour_start",)) -> DataFrame:
     """Scope-cells with events of only one side: ``side='demand'`` gives
     unmet demand (requests, customers), ``'supply'`` idle supply (reports,
-    drivers).  Distinct ids are exact text."""
+    drivers).  Distinct ids are exact text.
+
+    Events are first counted per (scope, cell, type, id), so a frequent id
+    collapses on the map side, and the distinct ids of each side are then
+    plain conditional counts; no row expansion for two distinct counts.
+    """
+    per = events.groupBy(*scope, "geoHash", "type", "id").agg(F.count(F.lit(1)).alias("n"))
     is_d = F.col("type") == DEMAND_TOPIC
     is_s = F.col("type") == SUPPLY_TOPIC
-    agg = events.groupBy(*scope, "geoHash").agg(
-        F.count_if(is_d).alias("d"),
-        F.count_if(is_s).alias("s"),
-        F.count_distinct(F.when(is_d, F.col("id"))).alias("d_ids"),
-        F.count_distinct(F.when(is_s, F.col("id"))).alias("s_ids"),
+    agg = per.groupBy(*scope, "geoHash").agg(
+        F.sum(F.when(is_d, F.col("n")).otherwise(F.lit(0))).alias("d"),
+        F.sum(F.when(is_s, F.col("n")).otherwise(F.lit(0))).alias("s"),
+        F.count_if(is_d).alias("d_ids"),
+        F.count_if(is_s).alias("s_ids"),
     )
     if side == "demand":
         return agg.where((F.col("d") > 0) & (F.col("s") == 0)).select(
