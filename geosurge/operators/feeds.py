@@ -61,8 +61,7 @@ def feed_events(feed: DataFrame) -> DataFrame:
 
 def feed_rejects(feed: DataFrame) -> DataFrame:
     """Quarantined lines: ``file_name, line_no, value, stage, reason``."""
-    parsed = feed_lines(feed)
-    return I.location_rejects(parsed).unionByName(I.trip_rejects(I.events_of(parsed)))
+    return I.rejects_of(feed_lines(feed))
 
 
 def traffic_from_feed(feed: DataFrame, as_of=None) -> DataFrame:

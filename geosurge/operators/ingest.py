@@ -183,16 +183,6 @@ def location_events(records: DataFrame) -> DataFrame:
     return events_of(classified_rides(records))
 
 
-def location_rejects(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("status") == REJECTED).select(
-        F.col("kind").alias("topic"),
-        *[c for c in ("partition_id", "msg_offset", "file_name", "line_no") if c in classified.columns],
-        "value",
-        F.lit(STAGE_LOCATION).alias("stage"),
-        F.concat(F.lit("field 1 is not a lat:lon point: "), F.coalesce(F.col("location"), F.lit(""))).alias("reason"),
-    )
-
-
 def trips_of(events: DataFrame) -> DataFrame:
     """Valid trips with whole-km distance; keeps ``ts`` for time scopes."""
     extra = [c for c in _POSITION if c in events.columns]
@@ -220,29 +210,34 @@ TRIP_COLUMNS = [
 ]
 
 
-def trip_rejects(events: DataFrame) -> DataFrame:
-    """Trip reports whose endpoints do not parse; they still count as supply."""
-    bad_src = F.when(~F.col("src_ok"), F.lit("field 2"))
-    bad_dst = F.when(~F.col("dst_ok"), F.lit("field 3"))
-    return events.where(F.col("trip_candidate") & ~F.col("is_trip")).select(
-        F.col("type").alias("topic"),
-        *[c for c in ("partition_id", "msg_offset", "file_name", "line_no") if c in events.columns],
-        "value",
-        F.lit(STAGE_TRIP).alias("stage"),
-        F.concat(F.concat_ws(" and ", bad_src, bad_dst), F.lit(" is not a lat:lon point")).alias("reason"),
-    )
-
-
 def trips(records: DataFrame) -> DataFrame:
     """Valid trips of landed ride records (deduplicated here)."""
     return trips_of(location_events(records))
 
 
+def rejects_of(classified: DataFrame) -> DataFrame:
+    """Both kinds of rejects in one pass over parsed records: stage
+    ``location`` for a bad field 1, stage ``trip`` for a trip report whose
+    endpoints do not parse (it still counts as supply)."""
+    st = F.col("status")
+    stage = F.when(st == REJECTED, F.lit(STAGE_LOCATION)).when(
+        (st == EVENT) & F.col("trip_candidate") & ~F.col("is_trip"), F.lit(STAGE_TRIP)
+    )
+    bad_src = F.when(~F.col("src_ok"), F.lit("field 2"))
+    bad_dst = F.when(~F.col("dst_ok"), F.lit("field 3"))
+    reason = F.when(
+        st == REJECTED,
+        F.concat(F.lit("field 1 is not a lat:lon point: "), F.coalesce(F.col("location"), F.lit(""))),
+    ).otherwise(F.concat(F.concat_ws(" and ", bad_src, bad_dst), F.lit(" is not a lat:lon point")))
+    position = [c for c in ("partition_id", "msg_offset", "file_name", "line_no") if c in classified.columns]
+    out = classified.withColumn("stage", stage).where(F.col("stage").isNotNull())
+    return out.select(F.col("kind").alias("topic"), *position, "value", "stage", reason.alias("reason"))
+
+
 def message_rejects(records: DataFrame) -> DataFrame:
     """Records that have the right shape but cannot be parsed, with the stage
     that refused them.  ``value`` is the landed text, unchanged."""
-    classified = classified_rides(records)
-    return location_rejects(classified).unionByName(trip_rejects(events_of(classified)))
+    return rejects_of(classified_rides(records))
 
 
 def demand_positions(events: DataFrame) -> DataFrame:

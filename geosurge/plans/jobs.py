@@ -52,7 +52,7 @@ def pricing_outputs_from_classified(classified: DataFrame, behaviour: DataFrame,
         "latest_behaviour": B.latest_behaviour(B.requests_of(events, as_of), behaviour),
         "trip_traffic": T.trip_traffic(trips, as_of),
         "cell_congestion": T.cell_congestion(trips, as_of),
-        "message_rejects": I.location_rejects(classified).unionByName(I.trip_rejects(events)),
+        "message_rejects": I.rejects_of(classified),
     }
 
 

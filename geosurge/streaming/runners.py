@@ -78,7 +78,7 @@ def start_cell_surge_stream(
     w = counts.writeStream.outputMode("update").option("checkpointLocation", os.path.join(checkpoint, "counts"))
     queries = [_trigger(w.foreachBatch(_upsert_into(table)), trigger).start()]
     if rejects_path:
-        rejects = I.location_rejects(parsed_stream_records(stream))
+        rejects = I.rejects_of(parsed_stream_records(stream))
         rw = rejects.writeStream.format("parquet").option("path", rejects_path)
         rw = rw.option("checkpointLocation", os.path.join(checkpoint, "rejects"))
         queries.append(_trigger(rw, trigger).start())
