@@ -98,7 +98,9 @@ def customer_surge_exposure(events: DataFrame) -> DataFrame:
     one per request; the mean is then a weighted mean.
     """
     ev = with_hour(events)
-    hourly = P.cell_surge(ev, ["hour_start"])
+    # The counts also test ``id`` so both branches share one scan (see
+    # ``pricing.present``).
+    hourly = P.cell_surge(ev, ["hour_start"], shared=("id",))
     per = (
         ev.where(F.col("type") == DEMAND_TOPIC)
         .groupBy(F.col("id").alias("customerID"), "hour_start", "geoHash")
