@@ -308,8 +308,10 @@ def driver_sessions(events: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     s = events.where(F.col("type") == SUPPLY_TOPIC).select(
         F.col("id").alias("driverId"), "ts", "geoHash", floor_to(F.col("ts"), gap).alias("_bucket")
     )
+    # Reports are counted as rows with a cell (every event has one) so that
+    # this branch and the distinct-cells branch share one scan.
     buckets = s.groupBy("driverId", "_bucket").agg(
-        F.min("ts").alias("_min"), F.max("ts").alias("_max"), F.count(F.lit(1)).alias("_n")
+        F.min("ts").alias("_min"), F.max("ts").alias("_max"), F.count_if(P.present(("geoHash",))).alias("_n")
     )
     w = Window.partitionBy("driverId").orderBy("_bucket")
     prev_max = F.lag("_max").over(w)
