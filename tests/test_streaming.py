@@ -186,3 +186,25 @@ def test_pricing_stream_reads_the_lookup_afresh_each_batch(spark, work):
     second = spark.read.parquet(os.path.join(out, "latest_behaviour", "batch_id=1")).collect()
     assert [r.search_history for r in first] == ["old"]
     assert [r.search_history for r in second] == ["new"]
+
+
+def test_late_record_counts_in_its_own_window(spark, work):
+    from geosurge.sources.tables import RIDE_MESSAGES
+    import datetime as dt
+
+    # Records are made up for the test; the second file arrives later but
+    # holds a request stamped in an earlier 6-second window.
+    t0 = dt.datetime(2026, 3, 2, 8, 0, 7)
+    late = dt.datetime(2026, 3, 2, 7, 59, 55)
+    src, table, ckpt = (os.path.join(work, n) for n in ("src", "table", "ckpt"))
+    first = [("demanddata", 0, 1, t0, "1,1.3:103.8"), ("supplydata", 0, 2, t0, "d1,1.3:103.8")]
+    second = [("demanddata", 0, 3, late, "2,1.3:103.8"), ("demanddata", 0, 1, t0, "1,1.3:103.8")]
+    spark.createDataFrame(first, RIDE_MESSAGES).coalesce(1).write.parquet(os.path.join(src, "f1"))
+    spark.createDataFrame(second, RIDE_MESSAGES).coalesce(1).write.parquet(os.path.join(src, "f2"))
+    stream = stream_table(spark, os.path.join(src, "*"), "ride_messages", max_files_per_trigger=1)
+    _run(S.start_cell_surge_stream, stream, table, ckpt, 6, "availableNow")
+    rows = sorted((r.window_start, r.num_customers, r.num_drivers) for r in S.read_cell_surge(spark, table).collect())
+    assert rows == [
+        (dt.datetime(2026, 3, 2, 7, 59, 54), 1, None),
+        (dt.datetime(2026, 3, 2, 8, 0, 6), 1, 1),
+    ]
