@@ -25,15 +25,14 @@ def resolve_as_of(as_of: dt.datetime | str | None = None) -> dt.datetime:
 def high_water_mark(df: DataFrame, ts: str = "ts") -> dt.datetime | None:
     """Greatest ``ts`` of an input: the default stamp of a run, so that a
     rerun over the same input gives the same rows.  One scalar reaches the
-    driver; the scan reads only the ``ts`` column."""
-    row = df.agg(F.max(ts).alias("m")).first()
+    driver; the scan reads only the ``ts`` column.  The maximum is taken as
+    microseconds since the epoch, so the result does not depend on the
+    session or process time zone."""
+    row = df.agg(F.max(F.unix_micros(F.col(ts))).alias("m")).first()
     m = row["m"] if row else None
     if m is None:
         return None
-    if m.tzinfo is None:
-        # Spark returns session-local naive datetimes; convert through epoch.
-        m = dt.datetime.fromtimestamp(m.timestamp(), dt.timezone.utc)
-    return m.astimezone(dt.timezone.utc)
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=m)
 
 
 def stamp_columns(as_of: dt.datetime | str | None = None) -> tuple[Column, Column]:
