@@ -136,7 +136,7 @@ def mix_sources(
         .select("id", "size", "source_size", "target", "stream", (F.col("before") + F.col("within")).alias("start"))
     )
 
-    slots = _slots(sources, block_words, shard_slots, most, seed)
+    slots = keep(_slots(sources, block_words, shard_slots, most, seed))
     first = F.floor(F.col("start") / block_words)
     last = F.floor((F.col("start") + F.col("size") - 1) / block_words)
     spans = placed.where("size > 0").select("*", F.explode(F.sequence(first, last)).alias("block"))
@@ -169,7 +169,7 @@ def _slots(sources: DataFrame, block_words: int, shard_slots: int, most: int, se
         .withColumn("rest", rest)
         .where("rest > 0")
         .select("*", F.explode(F.sequence(F.lit(0), F.floor((needed - 1) / CHUNK))).alias("chunk"))
-        .repartition("stream", "pass", "chunk")
+        .repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "stream", "pass", "chunk")
     )
     last = F.least((F.col("chunk") + 1) * CHUNK, needed) - 1
     slot = chunks.select("*", F.explode(F.sequence(F.col("chunk") * CHUNK, last)).alias("slot"))
@@ -207,3 +207,24 @@ def words_taken(mix: Mix) -> DataFrame:
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
         .select("id", "size", "source_size", "target", "taken")
     )
+
+
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` as the mix takes them, all columns kept: one row per document and
+    pass that takes words from it, with those words and the space after them."""
+    mix = mix_sources(docs, id_col, text_col, **options)
+    part = F.struct("from_word", "n_words")
+    taken = mix.segments.groupBy(F.col("id").alias("_id"), "start", "stream", "size", "pass").agg(
+        F.array_sort(F.collect_list(part)).alias("parts"), F.sum("n_words").alias("taken")
+    )
+    # rows that repeat an id would meet each other's parts
+    taken = taken.groupBy("_id", "size", "pass").agg(F.max(F.struct("taken", "parts")).alias("best"))
+    word = F.lit(WORD + r"[\x20\x09-\x0D]*")
+
+    def chosen(words: Column) -> Column:
+        pieces = F.transform("best.parts", lambda p: F.slice(words, (p["from_word"] + 1).cast("int"), p["n_words"].cast("int")))
+        return F.array_join(F.flatten(pieces), "")
+
+    some = let(F.regexp_extract_all(F.col(text_col), word, F.lit(0)), chosen)
+    text = F.when(F.col("best.taken") == F.col("size"), F.col(text_col)).otherwise(some)
+    return docs.join(taken, F.col(id_col).eqNullSafe(F.col("_id"))).withColumn(text_col, text).select(*docs.columns)

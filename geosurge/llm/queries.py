@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geosurge.llm import embeddings, fingerprints, lines, mixing, packing, quality, toxicity
+from geosurge.llm import embeddings, fingerprints, lines, mixing, packing, passages, quality, shingles, suffixes, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +66,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the weighted mix takes from each document."""
     mix = mixing.mix_sources(table(spark, folder, "documents"))
     return mixing.words_taken(mix).withColumnRenamed("id", "doc_id")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles are at least 75 % the same."""
+    return shingles.similar_documents(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of earlier documents."""
+    return passages.without_repeated_passages(table(spark, folder, "documents"), with_text=False)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without 100-byte strings that start earlier."""
+    return suffixes.without_repeated_bytes(table(spark, folder, "documents"), with_rest=False)
