@@ -7,15 +7,17 @@ set's signature, so that a passage which many otherwise different documents
 share does not fill a list.  A pair at the threshold misses all ``LISTS`` lists
 with a chance below one in a thousand million.
 
-Within a list, sets are compared with its least one.  Those similar to it take
-over its group, as their own answers follow from its answers; only the others
-are compared further, with a new least one, until few enough are left to compare
-them all.  No group of copies is ever paired with itself.
+Within a list, sets are compared with one of them at a time.  What a set is
+linked to follows from the sets linked to it, so sets of one group need no
+further comparison, and lists that hold a single group are skipped.  When few
+pairs of different groups are left in common lists, all of them are compared.
+No group of copies is ever paired with itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,8 +29,8 @@ from geosurge.llm.rolling import portions, run_hashes, scrambled, word_hashes
 from geosurge.llm.storage import keep
 
 LISTS, ROWS = 56, 4
-#: Comparisons per document up to which all sets left in common lists are compared.
-PAIRS_A_SET = 2
+#: Pairs per set, of different groups in a common list, up to which all are compared.
+PAIRS_A_SET = 4
 _ORDERS = scrambled(np.arange(1, LISTS * ROWS + 1, dtype="u8")) | np.uint64(1)
 
 
@@ -45,15 +47,28 @@ def shingle_sets(texts: list[str | None], length: int) -> Iterator[np.ndarray]:
                 yield run_hashes(words[a:b], b - a) if b > a else np.zeros(0, "u8")
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
-    """One key for each list."""
+def _signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One key for each list, and three bits of each least hash: twelve numbers
+    that tell most dissimilar sets apart."""
     least = np.full(len(_ORDERS), np.iinfo("u8").max, "u8")
     with np.errstate(over="ignore"):
         for i in range(0, len(shingles), 1024):
             mixed = shingles[i : i + 1024, None] * _ORDERS
             np.minimum(least, (mixed ^ (mixed >> np.uint64(32))).min(axis=0), out=least)
         keys = run_hashes(least, ROWS)[::ROWS]
-        return scrambled(keys + np.arange(LISTS, dtype="u8")).view("i8")
+        bits = [np.packbits((least >> np.uint64(b)).astype("u1") & 1) for b in range(3)]
+        sketch = np.concatenate([np.pad(b, (0, -len(b) % 32)) for b in bits]).view("i8")
+        return scrambled(keys + np.arange(LISTS, dtype="u8")).view("i8"), sketch
+
+
+def _may_be_similar(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sketches differ in few enough of the least hashes: six standard
+    deviations more than sets at the threshold do."""
+    unequal = (1 - percent / 100) * 7 / 8
+    n = LISTS * ROWS
+    most = n * unequal + 6 * (n * unequal * (1 - unequal)) ** 0.5
+    differ = [F.bit_count(reduce(Column.bitwiseOR, [a[i + 4 * p].bitwiseXOR(b[i + 4 * p]) for p in range(3)])) for i in range(4)]
+    return sum(differ[1:], differ[0]) <= most
 
 
 def _similar(a: Column, b: Column, percent: int) -> Column:
@@ -80,19 +95,19 @@ def similar_documents(
             for s in shingle_sets(batch["text"].to_list(), length):
                 with np.errstate(over="ignore"):
                     names = s.sum(dtype="u8"), scrambled(s).sum(dtype="u8")
-                keys = _signature(s) if len(s) else np.zeros(0, "i8")
-                rows.append((len(s), *np.array(names, "u8").view("i8").tolist(), keys))
-            out = pd.DataFrame(rows, columns=["n_shingles", "s1", "s2", "keys"])
+                keys = _signature(s) if len(s) else (np.zeros(0, "i8"),) * 2
+                rows.append((len(s), *np.array(names, "u8").view("i8").tolist(), *keys))
+            out = pd.DataFrame(rows, columns=["n_shingles", "s1", "s2", "keys", "sketch"])
             yield out.assign(doc_id=batch["doc_id"].to_numpy())
 
-    schema = f"doc_id {kind}, n_shingles long, s1 long, s2 long, keys array<long>"
+    schema = f"doc_id {kind}, n_shingles long, s1 long, s2 long, keys array<long>, sketch array<long>"
     sketches = keep(texts.mapInPandas(sketched, schema))
     named = sketches.where("n_shingles > 0").groupBy("s1", "s2", "n_shingles").agg(F.min("doc_id").alias("id"))
     named = keep(named)
     firsts = sketches.join(named.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    keyed = firsts.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
+    keyed = firsts.select(F.col("doc_id").alias("id"), "n_shingles", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    rows = keep(keyed.join(shared, "key"))
+    rows = keep(keyed.join(shared, "key").join(firsts.select(F.col("doc_id").alias("id"), "sketch"), "id"))
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -109,18 +124,39 @@ def similar_documents(
 
 
 def _links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b): similar sets, enough of them to connect all that are linked."""
-    found, n = None, sets.count()
-    others = sets.select(F.col("id").alias("leader"), F.col("shingles").alias("lead"))
+    """(a, b): similar sets, enough of them to connect all that are linked.
+    ``rows`` holds the lists: key, id, n_shingles and sketch."""
+    n, turn, stalled = sets.count(), 0, False
+    others = sets.select(F.col("id").alias("other"), F.col("shingles").alias("other_shingles"))
+    found = sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    rows = rows.withColumn("group", F.col("id"))
+    as_other = [F.col(c).alias(f"other{d}") for c, d in (("id", ""), ("n_shingles", "_n"), ("group", "_group"), ("sketch", "_sketch"))]
     while True:
-        leaders = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("leader")).where("n > 1")
-        pairs = leaders.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
-        last = pairs <= PAIRS_A_SET * n
-        against = rows.select("key", F.col("id").alias("leader")) if last else leaders.drop("n")
-        met = rows.join(against, "key").where("leader < id")
-        compared = met.select("id", "leader").distinct().join(sets, "id").join(others, "leader")
-        near = keep(compared.where(_similar(F.col("shingles"), F.col("lead"), percent)).select("id", "leader"))
-        found = near if found is None else found.union(near)
+        one = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "n_shingles", "group", "sketch")).alias("one")
+        groups = rows.groupBy("key", "group").agg(F.count("*").alias("n"), one)
+        lists = groups.groupBy("key").agg(
+            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.min("one").alias("one")
+        ).where("n * n > within")
+        lists = keep(lists)
+        pairs = lists.agg(F.sum(F.col("n") * F.col("n") - F.col("within")) / 2).first()[0] or 0
+        if not pairs:
+            return found
+        rows = keep(rows.join(lists.select("key"), "key"))
+        last = stalled or pairs <= PAIRS_A_SET * n
+        against = rows.select("key", *as_other) if last else lists.select("key", "one.*").select("key", *as_other)
+        sizes = F.least("n_shingles", "other_n") * 100 >= F.greatest("n_shingles", "other_n") * percent
+        alike = _may_be_similar(F.col("sketch"), F.col("other_sketch"), percent)
+        met = rows.join(against, "key").where((F.col("group") != F.col("other_group")) & sizes & alike)
+        met = met.select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")).distinct()
+        compared = met.join(sets, "id").join(others, "other")
+        near = compared.where(_similar(F.col("shingles"), F.col("other_shingles"), percent))
+        near = keep(near.select(F.col("id").alias("a"), F.col("other").alias("b")))
+        found = found.union(near)
         if last:
-            return found.select(F.col("id").alias("a"), F.col("leader").alias("b"))
-        rows = keep(met.join(near, ["id", "leader"], "left_anti").select("key", "id"))
+            return found
+        stalled = near.count() * 50 < n
+        joined = components(found)
+        rows = rows.drop("group").join(joined, "id", "left").select(
+            "id", "key", "n_shingles", "sketch", F.coalesce("component", "id").alias("group")
+        )
+        turn += 1
