@@ -12,11 +12,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import SparkSession
+
+from geosurge.llm.rolling import scrambled
 
 SCHEMA = "ids binary, begin binary, range int, keys binary, places binary"
+SENT = "bucket int, docs binary, starts binary"
 FOUND = "doc_id long, starts binary"
 
 
+def hash_ranges(spark: SparkSession) -> int:
+    """Ranges of hashes: a few for each shuffle partition, to keep groups small."""
+    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def planes(x: np.ndarray) -> bytes:
     """The array's bytes, all lowest ones first, so that leading zeros compress."""
     return np.ascontiguousarray(x.view("u1").reshape(len(x), x.itemsize).T).tobytes()
@@ -52,9 +61,8 @@ def packed(
             yield names | {"range": r, "keys": planes(np.diff(k, prepend=np.uint64(0))), "places": planes(p.astype("u4"))}
 
 
-def found_earlier(rows: pd.DataFrame, within: bool) -> pd.DataFrame:
-    """(doc_id, starts): where strings of one range start that occur earlier too;
-    starts are 32-bit integers within the document."""
+def found_earlier(rows: pd.DataFrame, ranges: int, within: bool) -> pd.DataFrame:
+    """Where strings of one range start that occur earlier too, for ``gathered``."""
     docs, places, keys, settled = [], [], [], []
     for row in rows.itertuples():
         ids, begin = np.cumsum(unplanes(row.ids, "i8")), np.cumsum(unplanes(row.begin, "i8"))
@@ -71,12 +79,29 @@ def found_earlier(rows: pd.DataFrame, within: bool) -> pd.DataFrame:
         lead = np.concatenate([[True], keys[order][1:] != keys[order][:-1]])
         least = docs[order][np.flatnonzero(lead)][np.cumsum(lead) - 1]
         known[order] = ~lead if within else docs[order] > least
-    return by_document(docs[known], starts=places[known])
+    return by_bucket(docs[known], ranges, starts=places[known])
+
+
+def _split(keys: np.ndarray, **values: np.ndarray) -> tuple[np.ndarray, dict[str, list[bytes]]]:
+    """The distinct keys, and the bytes of each one's values."""
+    order = np.argsort(keys, kind="stable")
+    distinct, at = np.unique(keys[order], return_index=True)
+    return distinct, {k: [x.tobytes() for x in np.split(v[order], at[1:])] if len(at) else [] for k, v in values.items()}
+
+
+def by_bucket(docs: np.ndarray, ranges: int, **values: np.ndarray) -> pd.DataFrame:
+    """Values of many documents, packed in one row per bucket of documents: a row
+    per document from every range would grow with the square of the input."""
+    buckets = (scrambled(docs.astype("i8").view("u8")) % np.uint64(ranges)).astype("i4")
+    distinct, parts = _split(buckets, docs=docs, **values)
+    return pd.DataFrame({"bucket": distinct} | parts)
 
 
-def by_document(docs: np.ndarray, **values: np.ndarray) -> pd.DataFrame:
-    """One row per document with the bytes of its values."""
-    order = np.argsort(docs, kind="stable")
-    ids, at = np.unique(docs[order], return_index=True)
-    parts = {k: [x.tobytes() for x in np.split(v[order], at[1:])] if len(ids) else [] for k, v in values.items()}
-    return pd.DataFrame({"doc_id": ids} | parts)
+def gathered(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row per document of a bucket, with the bytes of its starts (32-bit
+    places in the document) and, if there are any, counts."""
+    kinds = {"starts": "i4", "counts": "u1"}
+    docs = np.frombuffer(b"".join(rows["docs"]), "i8")
+    values = {k: np.frombuffer(b"".join(rows[k]), kinds[k]) for k in kinds if k in rows}
+    distinct, parts = _split(docs, **values)
+    return pd.DataFrame({"doc_id": distinct} | parts)

@@ -20,7 +20,7 @@ from geosurge.llm.rolling import portions, run_hashes, word_hashes
 _SPACES = bytes([32, *range(9, 14)])
 
 
-def _windows(texts: list[str | None], ids: np.ndarray, length: int, ranges: int) -> Iterator[dict]:
+def _windows(texts: list[str | None], ids: np.ndarray, length: int, ranges: int) -> Iterator[pd.DataFrame]:
     """Packed windows of one batch of documents."""
     for first, part in portions(texts):
         words, begin = word_hashes(part)
@@ -28,16 +28,17 @@ def _windows(texts: list[str | None], ids: np.ndarray, length: int, ranges: int)
         ends = np.repeat(begin[1:], np.diff(begin))[: len(keys)]
         at = np.flatnonzero(np.arange(len(keys)) + length <= ends)
         own = ids[first : first + len(part)]
-        yield from lookup.packed(keys[at], at, own, begin[:-1], ranges, within=False)
+        if len(at):
+            yield pd.DataFrame(lookup.packed(keys[at], at, own, begin[:-1], ranges, within=False))
 
 
-def _kept(text: str | None, starts: list[bytes] | None, length: int) -> tuple[int, int, str, str]:
+def _kept(text: str | None, starts: bytes | None, length: int) -> tuple[int, int, str, str]:
     words = (text or "").encode("utf-8", "surrogatepass").translate(bytes.maketrans(_SPACES, b" " * 6)).split(b" ")
     words = [w for w in words if w]
     n = len(words)
-    if starts is not None and len(starts):
+    if starts:
         cover = np.zeros(n + 1, "i8")
-        at = np.frombuffer(b"".join(starts), "i4")
+        at = np.frombuffer(starts, "i4")
         np.add.at(cover, at, 1)
         np.add.at(cover, at + length, -1)
         words = [w for w, c in zip(words, np.cumsum(cover)[:n].tolist(), strict=True) if not c]
@@ -56,12 +57,11 @@ def without_repeated_passages(
     whole numbers, unique and not null.
     """
     chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = lookup.hash_ranges(docs.sparkSession)
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in _windows(batch["text"].to_list(), batch["doc_id"].to_numpy("i8"), length, ranges):
-                yield pd.DataFrame([row])
+            yield from _windows(batch["text"].to_list(), batch["doc_id"].to_numpy("i8"), length, ranges)
 
     def finished(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -71,7 +71,9 @@ def without_repeated_passages(
             yield out if with_text else out.drop(columns="kept_text")
 
     windows = chosen.mapInPandas(packed, lookup.SCHEMA)
-    found = windows.groupBy("range").applyInPandas(lambda rows: lookup.found_earlier(rows, within=False), lookup.FOUND)
-    starts = found.groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
+    found = windows.groupBy("range").applyInPandas(
+        lambda rows: lookup.found_earlier(rows, ranges, within=False), lookup.SENT
+    )
+    starts = found.groupBy("bucket").applyInPandas(lookup.gathered, lookup.FOUND)
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", kept_text string" * with_text
     return chosen.join(starts, "doc_id", "left").mapInPandas(finished, schema)

@@ -50,7 +50,7 @@ def _least_places(grams: np.ndarray, width: int) -> np.ndarray:
     return (np.minimum(behind[:n], ahead[width - 1 : width - 1 + n]) & np.uint64(0xFFFFFFFF)).astype("i8")
 
 
-def _runs(texts: list[str | None], ids: np.ndarray, length: int, ranges: int) -> Iterator[dict]:
+def _runs(texts: list[str | None], ids: np.ndarray, length: int, ranges: int) -> Iterator[pd.DataFrame]:
     """Packed runs of strings of one batch, by range of their gram's hash."""
     for first, part in portions(texts):
         data, begin = _joined(part)
@@ -77,15 +77,19 @@ def _runs(texts: list[str | None], ids: np.ndarray, length: int, ranges: int) ->
         cuts = np.searchsorted(key, np.arange(1, ranges, dtype="u8") * np.uint64((1 << 64) // ranges))
         own = ids[first : first + len(part)]
         shared = {"ids": lookup.planes(np.diff(own, prepend=0)), "begin": lookup.planes(np.diff(begin[:-1], prepend=0).astype("i8"))}
-        for r, i in enumerate(np.split(order, cuts)):
-            if len(i):
-                yield shared | {
+        yield pd.DataFrame(
+            [
+                shared | {
                     "range": r, "keys": lookup.planes(np.diff(grams[anchor[i]], prepend=np.uint64(0))), "names": name[i].tobytes(),
                     "places": lookup.planes(starts[i].astype("u4")), "counts": (stops - starts)[i].astype("u1").tobytes(),
                 }
+                for r, i in enumerate(np.split(order, cuts))
+                if len(i)
+            ]
+        )
 
 
-def _sorted_runs(rows: pd.DataFrame) -> pd.DataFrame:
+def _sorted_runs(rows: pd.DataFrame, ranges: int) -> pd.DataFrame:
     """Runs of one range that repeat as a whole (open: false) or may in part."""
     columns: list[list[np.ndarray]] = [[], [], [], [], []]
     for row in rows.itertuples():
@@ -104,13 +108,13 @@ def _sorted_runs(rows: pd.DataFrame) -> pd.DataFrame:
     names_of_key = np.bincount(np.cumsum(new_key) - 1, lead)[np.cumsum(new_key) - 1]
     out = []
     for rows_of, is_open in ((~lead, False), (lead & (names_of_key > 1), True)):
-        out.append(lookup.by_document(doc[rows_of], starts=place[rows_of], counts=count[rows_of]).assign(open=is_open))
+        out.append(lookup.by_bucket(doc[rows_of], ranges, starts=place[rows_of], counts=count[rows_of]).assign(open=is_open))
     return pd.concat(out)
 
 
-def _expanded(starts: list[bytes], counts: list[bytes]) -> np.ndarray:
+def _expanded(starts: bytes | None, counts: bytes | None) -> np.ndarray:
     """Every string of the runs, by its start."""
-    a, n = np.frombuffer(b"".join(starts), "i4").astype("i8"), np.frombuffer(b"".join(counts), "u1").astype("i8")
+    a, n = np.frombuffer(starts or b"", "i4").astype("i8"), np.frombuffer(counts or b"", "u1").astype("i8")
     return np.repeat(a - np.cumsum(n) + n, n) + np.arange(n.sum())
 
 
@@ -137,12 +141,11 @@ def without_repeated_bytes(
     whole numbers, unique and not null.
     """
     chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = lookup.hash_ranges(docs.sparkSession)
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in _runs(batch["text"].to_list(), batch["doc_id"].to_numpy("i8"), length, ranges):
-                yield pd.DataFrame([row])
+            yield from _runs(batch["text"].to_list(), batch["doc_id"].to_numpy("i8"), length, ranges)
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -152,16 +155,14 @@ def without_repeated_bytes(
                 at = np.concatenate([_expanded(batch["starts"][i], batch["counts"][i]) + b for i, b in zip(rows, begin[:-1], strict=True)])
                 keys = Substrings(data).hashes(at, at + length)
                 ids = batch["doc_id"].to_numpy("i8")[first : first + len(part)]
-                for row in lookup.packed(keys, at, ids, begin[:-1], ranges, within=True):
-                    yield pd.DataFrame([row])
+                if len(at):
+                    yield pd.DataFrame(lookup.packed(keys, at, ids, begin[:-1], ranges, within=True))
 
     def finished(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        nothing: list[bytes] = []
         for batch in batches:
             rows = []
             for doc, text, starts, counts, single in zip(*(batch[c] for c in ("doc_id", "text", "starts", "counts", "single")), strict=True):
-                listed = [nothing if x is None else list(x) for x in (starts, counts, single)]
-                at = np.concatenate([_expanded(*listed[:2]), np.frombuffer(b"".join(listed[2]), "i4").astype("i8")])
+                at = np.concatenate([_expanded(starts, counts), np.frombuffer(single or b"", "i4").astype("i8")])
                 rows.append((doc, *_kept(text, at, length)))
             out = pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
             yield out if with_rest else out.drop(columns="kept")
@@ -169,15 +170,15 @@ def without_repeated_bytes(
     schema = f"{lookup.SCHEMA}, names binary, counts binary"
     found = keep(
         chosen.mapInPandas(runs, schema).groupBy("range")
-        .applyInPandas(_sorted_runs, "doc_id long, starts binary, counts binary, open boolean")
+        .applyInPandas(lambda rows: _sorted_runs(rows, ranges), f"{lookup.SENT}, counts binary, open boolean")
     )
-    listed = [F.collect_list(c).alias(c) for c in ("starts", "counts")]
-    partly = found.where("open").groupBy("doc_id").agg(*listed)
+    listed = f"{lookup.FOUND}, counts binary"
+    partly = found.where("open").groupBy("bucket").applyInPandas(lookup.gathered, listed)
     single = (
         chosen.join(partly, "doc_id").mapInPandas(strings, lookup.SCHEMA).groupBy("range")
-        .applyInPandas(lambda rows: lookup.found_earlier(rows, within=True), lookup.FOUND)
+        .applyInPandas(lambda rows: lookup.found_earlier(rows, ranges, within=True), lookup.SENT)
     )
-    single = keep(single).groupBy("doc_id").agg(F.collect_list("starts").alias("single"))
-    whole = found.where("not open").groupBy("doc_id").agg(*listed)
+    single = keep(single).groupBy("bucket").applyInPandas(lookup.gathered, lookup.FOUND).withColumnRenamed("starts", "single")
+    whole = found.where("not open").groupBy("bucket").applyInPandas(lookup.gathered, listed)
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_rest
     return chosen.join(whole.join(single, "doc_id", "full"), "doc_id", "left").mapInPandas(finished, result)
