@@ -125,10 +125,10 @@ def train(labelled: DataFrame, rows: int = 20_000, most_traits: int = 20_000) ->
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
                 words = set(TOKEN.findall((text or "").lower()))
                 tallies[int(toxic)].update({t for w in words for t in traits(w)})
-            every = list(tallies[0].keys() | tallies[1].keys()) if tallies[1] else []
-            yield pd.DataFrame({"trait": every, "clean": [tallies[0][t] for t in every], "toxic": [tallies[1][t] for t in every]})
-            if not tallies[1] and tallies[0]:
-                yield pd.DataFrame({"trait": list(tallies[0]), "clean": list(tallies[0].values()), "toxic": 0})
+            every = list(tallies[0].keys() | tallies[1].keys())
+            if every:
+                counts = {"clean": [tallies[0][t] for t in every], "toxic": [tallies[1][t] for t in every]}
+                yield pd.DataFrame({"trait": every} | counts)
 
     counted = sample.mapInPandas(count, "trait string, clean long, toxic long")
     telling = (
