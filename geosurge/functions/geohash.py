@@ -133,7 +133,7 @@ def with_geohash(df: DataFrame, lat: Column, lon: Column, out: str = "geoHash",
     df = df.withColumns(
         {ilo: axis_index_once(lon, 180.0, lon_bits), ila: axis_index_once(lat, 90.0, lat_bits)}
     )
-    cell = F.when(F.col(ilo).isNotNull() & F.col(ila).isNotNull(), cell_text(F.col(ilo), F.col(ila), precision))
+    cell = F.when(lat.isNotNull() & lon.isNotNull(), cell_text(F.col(ilo), F.col(ila), precision))
     return df.withColumn(out, cell).drop(ilo, ila)
 
 

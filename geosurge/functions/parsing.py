@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # A finite number in plain decimal notation (optional sign, digits with an
 # optional fraction or a bare fraction, optional exponent), with any
 # characters from U+0000 to U+0020 around it, as Java's String.trim drops.
-TRIMMED_NUMBER = r"^[\x00-\x20]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\x00-\x20]*$"
+TRIMMED_NUMBER = r"^[\x00-\x20]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\x00-\x20]*\z"
 
 
 def message_fields(value: Column) -> Column:
@@ -20,7 +20,7 @@ def message_fields(value: Column) -> Column:
 
     ``4,`` has one field, ``a,,b`` three; nothing is trimmed.
     """
-    return F.split(F.regexp_replace(value, ",+$", ""), ",", -1)
+    return F.split(F.rtrim(value, F.lit(",")), ",", -1)
 
 
 def field(fields: Column, i: int) -> Column:
@@ -31,7 +31,7 @@ def field(fields: Column, i: int) -> Column:
 def point_parts(text: Column) -> Column:
     """``lat:lon`` split at colons after dropping trailing colons; parts
     after the second are ignored by the caller."""
-    return F.split(F.regexp_replace(text, ":+$", ""), ":", -1)
+    return F.split(F.rtrim(text, F.lit(":")), ":", -1)
 
 
 def decimal_number(text: Column) -> Column:

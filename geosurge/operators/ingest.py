@@ -147,14 +147,14 @@ def classify_records(records: DataFrame, key=RECORD_KEY, copies: str | None = No
     return parsed.groupBy(*key).agg(*[F.first(c).alias(c) for c in payload], *extra)
 
 
-def ride_records(records: DataFrame) -> DataFrame:
-    """Records of the two ride topics (the filter reaches the scan)."""
-    return records.where(F.col("topic").isin(*RIDE_TOPICS))
+def ride_records(records: DataFrame, topics: tuple[str, ...] = tuple(RIDE_TOPICS)) -> DataFrame:
+    """Records of the ride topics, or of one (the filter reaches the scan)."""
+    return records.where(F.col("topic").isin(*topics))
 
 
-def classified_rides(records: DataFrame) -> DataFrame:
+def classified_rides(records: DataFrame, topics: tuple[str, ...] = tuple(RIDE_TOPICS)) -> DataFrame:
     """Distinct ride records, parsed and classified."""
-    return classify_records(ride_records(records))
+    return classify_records(ride_records(records, topics))
 
 
 _POSITION = ("partition_id", "msg_offset", "ts", "file_name", "line_no")
@@ -178,9 +178,9 @@ def events_of(classified: DataFrame) -> DataFrame:
 LOCATION_EVENT_COLUMNS = ["type", "partition_id", "msg_offset", "id", "location", "lat", "lon", "geoHash"]
 
 
-def location_events(records: DataFrame) -> DataFrame:
+def location_events(records: DataFrame, topics: tuple[str, ...] = tuple(RIDE_TOPICS)) -> DataFrame:
     """Typed location events of landed ride records (deduplicated here)."""
-    return events_of(classified_rides(records))
+    return events_of(classified_rides(records, topics))
 
 
 def trips_of(events: DataFrame) -> DataFrame:
@@ -212,7 +212,7 @@ TRIP_COLUMNS = [
 
 def trips(records: DataFrame) -> DataFrame:
     """Valid trips of landed ride records (deduplicated here)."""
-    return trips_of(location_events(records))
+    return trips_of(location_events(records, (SUPPLY_TOPIC,)))
 
 
 def rejects_of(classified: DataFrame) -> DataFrame:
@@ -237,7 +237,8 @@ def rejects_of(classified: DataFrame) -> DataFrame:
 def message_rejects(records: DataFrame) -> DataFrame:
     """Records that have the right shape but cannot be parsed, with the stage
     that refused them.  ``value`` is the landed text, unchanged."""
-    return rejects_of(classified_rides(records))
+    # all copies of a record are identical, so only rejects need deduplication
+    return rejects_of(parse_records(ride_records(records))).dropDuplicates(list(RECORD_KEY))
 
 
 def demand_positions(events: DataFrame) -> DataFrame:

@@ -346,6 +346,8 @@ def sliding_surge(events: DataFrame, length_seconds: float = 60, slide_seconds:
     """
     L = int(round(length_seconds * MICROS_PER_SECOND))
     S = int(round(slide_seconds * MICROS_PER_SECOND))
+    if not 0 < S <= L:
+        raise ValueError("the slide must be positive and at most the window's length")
     g = math.gcd(L, S)
     b = events.withColumn("_b", floor_to(F.col("ts"), g))
     counts = P.cell_demand_supply(b, ["_b"])

@@ -27,7 +27,9 @@ class VersionedTable:
     def _versions(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def read(self, before: int | None = None) -> DataFrame | None:

@@ -10,6 +10,8 @@ checkpointed every round, which cuts the lineage that iteration would grow.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def cell_adjacency(cells: DataFrame) -> DataFrame:
     return probes.join(targets, ["x", "y"], "inner").select("geoHash", "neighbour")
 
 
-def connected_zones(cells: DataFrame, max_rounds: int = 10_000, checkpoint_every: int = 4) -> DataFrame:
+def connected_zones(cells: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """``geoHash, zone_id, zone_cells``: zone_id is the smallest geohash of
     the cell's component.
 
@@ -47,7 +49,7 @@ def connected_zones(cells: DataFrame, max_rounds: int = 10_000, checkpoint_every
     edges = materialize(cell_adjacency(nodes))
     labels = nodes.select("geoHash", F.col("geoHash").alias("label"))
     previous = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         via = edges.join(labels.select(F.col("geoHash").alias("neighbour"), F.col("label").alias("nl")), "neighbour")
         offers = via.groupBy("geoHash").agg(F.min("nl").alias("offer"))
         step = labels.join(offers, "geoHash", "left").select(

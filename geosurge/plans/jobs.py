@@ -19,7 +19,7 @@ from geosurge.plans.rides import run_stamp
 from geosurge.sources.jdbc import JdbcTarget, append_jdbc_table
 from geosurge.sources.kafka import write_topic
 from geosurge.sources.tables import read_customer_behaviour, read_ride_messages
-from geosurge.sources.workspace import job_dir, materialize
+from geosurge.sources.workspace import absolute, job_dir, materialize
 
 PRICING_OUTPUTS = ("surge_pricing", "latest_behaviour", "trip_traffic", "cell_congestion", "message_rejects")
 
@@ -84,7 +84,7 @@ def pricing_job(
     """
     stamp = resolve_as_of(run_stamp(spark, folder, as_of))
     run = _run_tag(run_id if run_id is not None else stamp.strftime("%Y%m%dT%H%M%S%fZ"))
-    out_dir = out_dir or job_dir(spark, "pricing_job", os.path.abspath(folder))
+    out_dir = out_dir or job_dir(spark, "pricing_job", absolute(folder))
 
     classified = materialize(I.classified_rides(read_ride_messages(spark, folder)))
     behaviour = materialize(read_customer_behaviour(spark, folder))
@@ -124,19 +124,19 @@ def archive_records(spark: SparkSession, records: DataFrame, archive_dir: str, b
     Records already archived by another batch are left out, and the batch's
     own partitions are replaced dynamically, so a rerun or restart of a batch
     adds no second copy.  The archive is read only for the days the batch
-    touches: a semi-join with the batch's distinct days (one row per calendar
-    day, so its size is bounded by the batch's time span and it is broadcast)
-    lets Spark prune the other ``day`` partitions.
+    touches: from its least to its greatest day, so Spark prunes the other ``day``
+    partitions.
     """
     batch = _run_tag(batch_id)
     rows = I.distinct_records(records).withColumn("day", utc_day(F.col("ts")))
     try:
         archived = spark.read.parquet(archive_dir).where(F.col("batch_id") != batch)
-        days = F.broadcast(rows.select("day").distinct())
-        archived = archived.join(days, "day", "left_semi")
+        first, last = rows.agg(F.min("day"), F.max("day")).first()
+        archived = archived.where(F.col("day").between(first, last))
         rows = rows.join(archived.select(*ARCHIVE_KEY, "day"), [*ARCHIVE_KEY, "day"], "left_anti")
-    except AnalysisException:
-        pass
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
     (
         rows.withColumn("batch_id", F.lit(batch))
         .write.mode("overwrite")
@@ -148,7 +148,7 @@ def archive_records(spark: SparkSession, records: DataFrame, archive_dir: str, b
 
 def archive_messages(spark: SparkSession, folder: str, archive_dir: str | None = None, batch_id=None) -> DataFrame:
     """Archive every landed ride record once and return the archive."""
-    archive_dir = archive_dir or job_dir(spark, "archive_messages", os.path.abspath(folder))
+    archive_dir = archive_dir or job_dir(spark, "archive_messages", absolute(folder))
     records = read_ride_messages(spark, folder)
     if batch_id is None:
         stamp = run_stamp(spark, folder)

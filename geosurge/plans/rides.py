@@ -10,6 +10,7 @@ from geosurge.operators import behaviour as B
 from geosurge.operators import ingest as I
 from geosurge.operators import pricing as P
 from geosurge.operators import traffic as T
+from geosurge.sources.files import DEMAND_TOPIC, SUPPLY_TOPIC
 from geosurge.sources.tables import read_customer_behaviour, read_ride_messages
 
 
@@ -28,7 +29,7 @@ def events(spark: SparkSession, folder: str) -> DataFrame:
 
 def parsed_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Valid trips with record ``ts``."""
-    return I.trips_of(events(spark, folder))
+    return I.trips(read_ride_messages(spark, folder))
 
 
 def location_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,11 +49,11 @@ def message_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def demand_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return I.demand_positions(events(spark, folder))
+    return I.demand_positions(I.location_events(read_ride_messages(spark, folder), (DEMAND_TOPIC,)))
 
 
 def supply_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return I.supply_positions(events(spark, folder))
+    return I.supply_positions(I.location_events(read_ride_messages(spark, folder), (SUPPLY_TOPIC,)))
 
 
 def cell_message_counts(spark: SparkSession, folder: str) -> DataFrame:

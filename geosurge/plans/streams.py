@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geosurge.sources.tables import read_customer_behaviour, stream_table, table_path
-from geosurge.sources.workspace import job_dir
+from geosurge.sources.workspace import absolute, job_dir
 from geosurge.streaming import runners as S
 
 
@@ -24,7 +24,7 @@ def _drain(queries) -> None:
 
 
 def _dirs(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
-    base = job_dir(spark, job, os.path.abspath(folder))
+    base = job_dir(spark, job, absolute(folder))
     return os.path.join(base, "table"), os.path.join(base, "checkpoint")
 
 

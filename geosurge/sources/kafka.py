@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def kafka_source_options(brokers: str, topics: list[str], *, max_offsets_per_trigger: int | None = None, starting: str = "earliest") -> dict:
+def kafka_source_options(
+    brokers: str, topics: list[str], *, max_offsets_per_trigger: int | None = None, starting: str = "earliest", fail_on_data_loss: bool = True
+) -> dict:
+    """Options of the source.  Records that expired before they were read fail the
+    query unless ``fail_on_data_loss`` is off."""
     opts = {
         "kafka.bootstrap.servers": brokers,
         "subscribe": ",".join(topics),
         "startingOffsets": starting,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)

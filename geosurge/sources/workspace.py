@@ -32,6 +32,12 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
+def absolute(folder: str) -> str:
+    """A local path made absolute; a URI as it is, since it does not depend on
+    the working directory."""
+    return folder if "://" in folder else os.path.abspath(folder)
+
+
 def job_dir(spark: SparkSession, job: str, *parts: str) -> str:
     """A folder for one job under the shared folder, named by ``parts``
     (hashed so that any source path gives a short, stable name)."""

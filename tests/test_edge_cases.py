@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from geosurge.functions.geohash import GEOHASH_ALPHABET, with_geohash
 from geosurge.functions.text import space_tokens
+from geosurge.functions.parsing import decimal_number, message_fields
 from geosurge.operators import behaviour as B
 from geosurge.operators import ingest as I
 from geosurge.operators import pricing as P
@@ -36,10 +37,10 @@ BATCH = [
     ("supplydata", "d1,1.30:103.80,0:0,0:0.063,10"),
     ("supplydata", "d2,1.30:103.80,0:0,0:0.117,60"),
     ("supplydata", "d3,1.40:103.70,0:0,0:0.063,20"),
-    ("supplydata", "d4,1.01069:102.180,0:0,0:0.063,0"),
+    ("supplydata", "d4,2.25:101.5,0:0,0:0.063,0"),
     ("supplydata", "d5,1.30:103.80"),
     ("supplydata", "d6,1.30:103.80,0:0,0:1,"),
-    ("supplydata", "driver1,1.01069:104.180,1.01069:102.180,1.01069:104.180,60"),
+    ("supplydata", "driver1,2.25:103.5,2.25:101.5,2.25:103.5,60"),
 ]
 
 BEHAVIOUR = [
@@ -90,8 +91,8 @@ def test_trip_traffic_small_batch(spark, batch):
         ("d1", "w21z6h", 7, 30.0, "Heavy Traffic"),
         ("d2", "w21z6h", 13, 30.0, "Heavy Traffic"),
         ("d3", "w21xzy", 7, 40.0, "Medium Traffic"),
-        ("d4", "w20ttp", 7, None, "Free Traffic"),
-        ("driver1", "w24jdx", 222, 370.0, "Free Traffic"),
+        ("d4", "w22hv9", 7, None, "Free Traffic"),
+        ("driver1", "w23sg1", 222, 370.0, "Free Traffic"),
     ]
     cong = T.cell_congestion(I.trips(batch), AS_OF).select("geoHash", "trafficStatus").collect()
     assert len(cong) == 4
@@ -104,10 +105,25 @@ def test_rejects_and_filtered(spark, batch):
     assert sum(r["count"] for r in counts) == 4 + 7  # four requests, seven driver reports
 
 
+@pytest.mark.parametrize(
+    "value,fields",
+    [("4,\r", ["4", "\r"]), ("4,1:2,,", ["4", "1:2"]), ("4,1:2,1:2,3:4,\r", ["4", "1:2", "1:2", "3:4", "\r"])],
+)
+def test_only_commas_at_the_very_end_are_dropped(spark, value, fields):
+    df = spark.createDataFrame([(value,)], "value string")
+    assert df.select(message_fields("value")).first()[0] == fields
+
+
+@pytest.mark.parametrize("text,number", [(" 2.5\r", 2.5), ("2.5\u0085", None), ("2.5\u2028", None), ("2.5\n", 2.5)])
+def test_only_characters_up_to_space_are_trimmed(spark, text, number):
+    df = spark.createDataFrame([(text,)], "text string")
+    assert df.select(decimal_number("text")).first()[0] == number
+
+
 @pytest.mark.parametrize(
     "location,cell",
     [
-        ("1.01069:104.180", "w24jdx"),
+        ("2.25:103.5", "w23sg1"),
         ("57.64911:10.40744", "u4pruy"),
         ("42.6:-5.6", "ezs42e"),
         ("0:0", "7zzzzz"),
@@ -159,7 +175,7 @@ def test_relanded_copies_count_once_and_retries_twice(spark):
 @pytest.mark.parametrize(
     "src,dst,km,whole",
     [
-        ("1.01069:102.180", "1.01069:104.180", 222.345, 222),
+        ("2.25:101.5", "2.25:103.5", 222.208, 222),
         ("1.30:103.80", "1.3:103.8", 0.0, 0),
         ("0:0", "0:0.004", 0.445, 0),
         ("0:0", "0:0.005", 0.556, 1),

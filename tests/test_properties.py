@@ -49,7 +49,7 @@ def test_distance_is_symmetric_and_non_negative(spark, rows):
 
 
 def test_partitioning_changes_no_result(spark, odd):
-    base = read_ride_messages(spark, odd, spread=False)
+    base = read_ride_messages(spark, odd)
     shuffled = base.repartition(7, F.col("value")).sortWithinPartitions(F.rand(3))
     for op in (
         lambda r: P.surge_pricing(I.location_events(r), "2026-03-09T00:00:00"),

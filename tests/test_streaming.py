@@ -55,7 +55,7 @@ def _src(work, name):
 def test_cell_surge_stream_equals_batch_and_survives_restart(spark, odd, work):
     src = _src(work, "src")
     staged = os.path.join(work, "staged")
-    files = _split_into_files(read_ride_messages(spark, odd, spread=False), staged, 3)
+    files = _split_into_files(read_ride_messages(spark, odd), staged, 3)
     os.makedirs(src)
     table, ckpt = os.path.join(work, "table"), os.path.join(work, "ckpt")
 
@@ -84,7 +84,7 @@ def test_cell_surge_stream_equals_batch_and_survives_restart(spark, odd, work):
 
 def test_replayed_micro_batch_changes_nothing(spark, odd, work):
     src = _src(work, "src")
-    _split_into_files(read_ride_messages(spark, odd, spread=False), src, 2)
+    _split_into_files(read_ride_messages(spark, odd), src, 2)
     table, ckpt = os.path.join(work, "table"), os.path.join(work, "ckpt")
     stream = stream_table(spark, src, "ride_messages", max_files_per_trigger=1)
     _run(S.start_congestion_stream, stream, table, ckpt, 6, "availableNow")
@@ -107,7 +107,7 @@ def test_replayed_micro_batch_changes_nothing(spark, odd, work):
 
 def test_word_count_running_equals_batch(spark, odd, work):
     src = _src(work, "src")
-    _split_into_files(read_word_feed(spark, odd, spread=False), src, 3)
+    _split_into_files(read_word_feed(spark, odd), src, 3)
     table, ckpt = os.path.join(work, "table"), os.path.join(work, "ckpt")
     stream = stream_table(spark, src, "word_feed", max_files_per_trigger=1)
     _run(S.start_word_count_running, stream, table, ckpt, "availableNow")
@@ -117,7 +117,7 @@ def test_word_count_running_equals_batch(spark, odd, work):
 
 def test_word_count_per_batch_is_not_cumulative(spark, odd, work):
     src = _src(work, "src")
-    files = _split_into_files(read_word_feed(spark, odd, spread=False), src, 3)
+    files = _split_into_files(read_word_feed(spark, odd), src, 3)
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
     stream = stream_table(spark, src, "word_feed", max_files_per_trigger=1)
     _run(S.start_word_count_per_batch, stream, out, ckpt, "availableNow")
@@ -134,7 +134,7 @@ def test_pricing_stream_batches_equal_batch_pipeline(spark, odd, work):
     from geosurge.sources.tables import read_customer_behaviour
 
     src = _src(work, "src")
-    files = _split_into_files(read_ride_messages(spark, odd, spread=False), src, 2)
+    files = _split_into_files(read_ride_messages(spark, odd), src, 2)
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
     stream = stream_table(spark, src, "ride_messages", max_files_per_trigger=1)
     _run(S.start_pricing_stream, stream, lambda s: read_customer_behaviour(s, odd), out, ckpt, "availableNow")
