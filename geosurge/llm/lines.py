@@ -44,13 +44,13 @@ def text_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def _simhashed(lines: DataFrame) -> DataFrame:
     """(doc_id, line_no, h1, h2, chars, simhash) of the lines that have words."""
-    named = lines.withColumn("plain", normalised(F.col("line"))).where("plain != ''").select(
+    named = lines.withColumn("plain", normalised(F.col("line"))).select(
         "doc_id", "line_no", F.xxhash64("plain").alias("h1"), F.xxhash64(F.lit(1), "plain").alias("h2"),
         F.length("plain").alias("chars"), F.split("plain", " ").alias("words"),
     )
-    votes = named.select("doc_id", "line_no", "h1", "h2", "chars", F.explode("words").alias("word")).withColumn(
-        "hash", F.xxhash64("word")
-    )
+    # only a line without words has an empty one; a filter on the line itself would normalise it twice
+    votes = named.select("doc_id", "line_no", "h1", "h2", "chars", F.explode("words").alias("word")).where("word != ''")
+    votes = votes.withColumn("hash", F.xxhash64("word"))
     mask = sum(1 << (LANE_BITS * i) for i in range(LANES))
     sums = [F.sum(F.shiftright("hash", i).bitwiseAND(mask)).alias(f"s{i}") for i in range(SUMS)]
     summed = votes.groupBy("doc_id", "line_no", "h1", "h2", "chars").agg(F.count("*").alias("n"), *sums)
@@ -78,6 +78,23 @@ def _close(a: str, b: str, similarity: float) -> Column:
     return apart & (shorter >= longer * similarity)
 
 
+def _distance(a: Column, b: Column, most: Column) -> Column:
+    """Edit distance, or -1 if above ``most``.  What both lines begin or end with is
+    cut off first: it changes no distance, and near lines are mostly that."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(24))])
+
+    def without_start(x: Column) -> Column:
+        a, b = x["a"], x["b"]
+        same = lambda n, step: F.substring(a, n + 1, step) == F.substring(b, n + 1, step)
+        room = F.least(F.length(a), F.length(b))
+        start = F.aggregate(steps, F.lit(0), lambda n, step: F.when((n + step <= room) & same(n, step), n + step).otherwise(n))
+        rest = lambda text, n: F.reverse(F.substring(text, n + 1, F.length(text)))
+        return let(start, lambda n: F.struct(rest(a, n).alias("a"), rest(b, n).alias("b"), x["most"].alias("most")))
+
+    lines = let(F.struct(a.alias("a"), b.alias("b"), most.alias("most")), without_start)
+    return let(let(lines, without_start), lambda x: F.call_function("levenshtein", x["a"], x["b"], x["most"]))
+
+
 def near_links(distinct: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """(a, b): lines (h1) and the leaders they join."""
     facts = F.struct("simhash", "chars").alias("facts")
@@ -113,7 +130,7 @@ def near_links(distinct: DataFrame, texts: DataFrame, similarity: float) -> Data
     both = found.join(plain, "h1").join(plain.select(F.col("h1").alias("leader"), F.col("plain").alias("lead")), "leader")
     longer = F.greatest(F.length("plain"), F.length("lead"))
     most = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
-    return both.where(F.call_function("levenshtein", "plain", "lead", most) >= 0).select(F.col("h1").alias("a"), F.col("leader").alias("b"))
+    return both.where(_distance(F.col("plain"), F.col("lead"), most) >= 0).select(F.col("h1").alias("a"), F.col("leader").alias("b"))
 
 
 def repeated_lines(
