@@ -70,17 +70,16 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _compare(rows: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links found in one bucket between two of its blocks: per vector the number
-    of vectors linked for the first time here, and a component label."""
-    x, keys = _unit(rows["vector"]), np.stack(rows["buckets"].to_list())
-    keys = keys.reshape(len(rows), -1, 2)
-    here, a, b = rows[["bucket", "block_a", "block_b"]].iloc[0]
+def _links(x: np.ndarray, keys: np.ndarray, here: int, side: np.ndarray | None, copies: np.ndarray, least: float):
+    """Links found in one bucket, between two of its blocks if ``side`` tells them
+    apart: per vector the number of vectors linked for the first time here, and
+    a component label.  None if there are no links."""
     near = x @ x.T >= least
     np.fill_diagonal(near, False)
-    if a != b:
-        side = rows["block"].to_numpy() == a
+    if side is not None:
         near &= side[:, None] != side[None, :]
+    if not near.any():
+        return None
     new = near.copy()
     # pairs that share a bucket of an earlier table, or a smaller one here, are counted there
     for table in range(keys.shape[1]):
@@ -88,17 +87,42 @@ def _compare(rows: pd.DataFrame, least: float) -> pd.DataFrame:
             for j in range(2):
                 k = keys[:, table, i]
                 new &= ~((k[:, None] == keys[None, :, table, j]) & (k < here)[:, None])
-    labels = np.arange(len(rows))
+    labels = np.arange(len(x))
     while True:
-        least_near = np.where(near, labels[None, :], len(rows)).min(axis=1)
+        least_near = np.where(near, labels[None, :], len(x)).min(axis=1)
         lower = np.minimum(labels, least_near)
         lower = lower[lower]
         if (lower == labels).all():
-            break
+            return new @ copies, labels
         labels = lower
-    ids = rows["id"].to_numpy()
-    order = np.argsort(ids)  # labels follow row order, so name each component by its first row
-    return pd.DataFrame({"id": ids, "links": new @ rows["copies"].to_numpy(), "label": ids[labels]}).iloc[order]
+
+
+def _compare(rows: pd.DataFrame, cuts: np.ndarray, least: float) -> pd.DataFrame:
+    """The links of successive comparisons, which begin at ``cuts``."""
+    x, keys = _unit(rows["vector"]), np.stack(rows["buckets"].to_list()).reshape(len(rows), -1, 2)
+    ids, copies, bucket, block, a, b = (rows[c].to_numpy() for c in ("id", "copies", "bucket", "block", "block_a", "block_b"))
+    found = []
+    for i, j in zip(cuts, [*cuts[1:], len(rows)], strict=True):
+        side = None if a[i] == b[i] else block[i:j] == a[i]
+        if links := _links(x[i:j], keys[i:j], bucket[i], side, copies[i:j], least):
+            found.append((ids[i:j], links[0], ids[i:j][links[1]]))
+    columns = [np.concatenate(c) for c in zip(*found, strict=True)] or [ids[:0], copies[:0], ids[:0]]
+    return pd.DataFrame(dict(zip(("id", "links", "label"), columns, strict=True)))
+
+
+def _compare_sorted(batches: Iterator[pd.DataFrame], least: float) -> Iterator[pd.DataFrame]:
+    """All comparisons of a partition sorted by them.  Most buckets are small, so
+    many are handled at a time; the last one of a batch waits for the next batch."""
+    rest = None
+    for rows in batches:
+        rows = rows if rest is None else pd.concat([rest, rows], ignore_index=True)
+        which = rows[["bucket", "block_a", "block_b"]].to_numpy()
+        cuts = np.flatnonzero(np.append(True, (which[1:] != which[:-1]).any(axis=1)))[: len(rows)]
+        if len(cuts) > 1:
+            yield _compare(rows.iloc[: cuts[-1]], cuts[:-1], least)
+        rest = rows.iloc[cuts[-1] :] if len(cuts) else None
+    if rest is not None:
+        yield _compare(rest, np.array([0]), least)
 
 
 def near_duplicates(
@@ -151,8 +175,8 @@ def near_duplicates(
         .drop("other", "n_blocks")
     )
     found = keep(
-        dealt.groupBy("bucket", "block_a", "block_b")
-        .applyInPandas(lambda rows: _compare(rows, least), f"id {ids}, links long, label {ids}")
+        dealt.repartition("bucket", "block_a", "block_b").sortWithinPartitions("bucket", "block_a", "block_b")
+        .mapInPandas(lambda batches: _compare_sorted(batches, least), f"id {ids}, links long, label {ids}")
         .where("links > 0 or id != label")
     )
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
