@@ -6,8 +6,8 @@ the pair of axes of two rotations.  In every table a vector also enters its
 next most likely bucket.  Vectors that meet in a bucket are compared exactly.
 
 Equal vectors are compared once for all of them.  Buckets are cut into blocks
-and every two blocks meet in a task of their own, so a large bucket is spread
-over many tasks, and tasks return sums and components instead of pairs.
+and every two blocks meet by themselves, so a large bucket is spread over many
+tasks, and tasks return sums and components instead of pairs.
 """
 
 from __future__ import annotations
