@@ -37,10 +37,10 @@ BATCH = [
     ("supplydata", "d1,1.30:103.80,0:0,0:0.063,10"),
     ("supplydata", "d2,1.30:103.80,0:0,0:0.117,60"),
     ("supplydata", "d3,1.40:103.70,0:0,0:0.063,20"),
-    ("supplydata", "d4,2.25:101.5,0:0,0:0.063,0"),
+    ("supplydata", "d4,3.4:101.2,0:0,0:0.063,0"),
     ("supplydata", "d5,1.30:103.80"),
     ("supplydata", "d6,1.30:103.80,0:0,0:1,"),
-    ("supplydata", "driver1,2.25:103.5,2.25:101.5,2.25:103.5,60"),
+    ("supplydata", "d7,3.1:101.7,3.1:101.7,1.3:103.8,100"),
 ]
 
 BEHAVIOUR = [
@@ -91,8 +91,8 @@ def test_trip_traffic_small_batch(spark, batch):
         ("d1", "w21z6h", 7, 30.0, "Heavy Traffic"),
         ("d2", "w21z6h", 13, 30.0, "Heavy Traffic"),
         ("d3", "w21xzy", 7, 40.0, "Medium Traffic"),
-        ("d4", "w22hv9", 7, None, "Free Traffic"),
-        ("driver1", "w23sg1", 222, 370.0, "Free Traffic"),
+        ("d4", "w0xgqf", 7, None, "Free Traffic"),
+        ("d7", "w283dh", 307, 310.0, "Free Traffic"),
     ]
     cong = T.cell_congestion(I.trips(batch), AS_OF).select("geoHash", "trafficStatus").collect()
     assert len(cong) == 4
@@ -123,7 +123,7 @@ def test_only_characters_up_to_space_are_trimmed(spark, text, number):
 @pytest.mark.parametrize(
     "location,cell",
     [
-        ("2.25:103.5", "w23sg1"),
+        ("3.1:101.7", "w283dh"),
         ("57.64911:10.40744", "u4pruy"),
         ("42.6:-5.6", "ezs42e"),
         ("0:0", "7zzzzz"),
@@ -175,7 +175,7 @@ def test_relanded_copies_count_once_and_retries_twice(spark):
 @pytest.mark.parametrize(
     "src,dst,km,whole",
     [
-        ("2.25:101.5", "2.25:103.5", 222.208, 222),
+        ("3.1:101.7", "1.3:103.8", 307.397, 307),
         ("1.30:103.80", "1.3:103.8", 0.0, 0),
         ("0:0", "0:0.004", 0.445, 0),
         ("0:0", "0:0.005", 0.556, 1),
