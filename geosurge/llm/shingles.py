@@ -1,11 +1,15 @@
 """Documents whose sets of word shingles are nearly equal.
 
 Sets are compared by Jaccard similarity, exactly.  Equal sets are one from the
-start.  Index lists bring together sets that may be similar: a list is keyed by
-four least hashes (under four orders of the shingles) at one position of a
-set's signature, so that a passage which many otherwise different documents
-share does not fill a list.  A pair at the threshold misses all ``LISTS`` lists
-with a chance below one in a thousand million.
+start, and sets that share none of ``ORDERS`` least hashes with another set are
+left out: a pair at the threshold shares none with a chance below one in a
+thousand million.
+
+The others enter index lists, one for each shingle.  A set's shingles are put in
+order, rarest first, and only those at its first positions have lists: similar
+sets must share one there.  So a passage that many otherwise different documents
+hold fills no list, and where two sets stand in a list bounds what they can share,
+which skips most of the list.
 
 Within a list, sets are compared with one of them at a time.  What a set is
 linked to follows from the sets linked to it, so sets of one group need no
@@ -17,7 +21,6 @@ No group of copies is ever paired with itself.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,10 +31,10 @@ from geosurge.llm.components import components
 from geosurge.llm.rolling import portions, run_hashes, scrambled, word_hashes
 from geosurge.llm.storage import keep
 
-LISTS, ROWS = 56, 4
+ORDERS = 16
 #: Pairs per set, of different groups in a common list, up to which all are compared.
 PAIRS_A_SET = 4
-_ORDERS = scrambled(np.arange(1, LISTS * ROWS + 1, dtype="u8")) | np.uint64(1)
+_FACTORS = scrambled(np.arange(1, ORDERS + 1, dtype="u8")) | np.uint64(1)
 
 
 def shingle_sets(texts: list[str | None], length: int) -> Iterator[np.ndarray]:
@@ -47,33 +50,23 @@ def shingle_sets(texts: list[str | None], length: int) -> Iterator[np.ndarray]:
                 yield run_hashes(words[a:b], b - a) if b > a else np.zeros(0, "u8")
 
 
-def _signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One key for each list, and three bits of each least hash: twelve numbers
-    that tell most dissimilar sets apart."""
-    least = np.full(len(_ORDERS), np.iinfo("u8").max, "u8")
+def _least_hashes(shingles: np.ndarray) -> np.ndarray:
+    """The least hash under each order, told apart by the order's number."""
+    least = np.full(ORDERS, np.iinfo("u8").max, "u8")
     with np.errstate(over="ignore"):
-        for i in range(0, len(shingles), 1024):
-            mixed = shingles[i : i + 1024, None] * _ORDERS
-            np.minimum(least, (mixed ^ (mixed >> np.uint64(32))).min(axis=0), out=least)
-        keys = run_hashes(least, ROWS)[::ROWS]
-        bits = [np.packbits((least >> np.uint64(b)).astype("u1") & 1) for b in range(3)]
-        sketch = np.concatenate([np.pad(b, (0, -len(b) % 32)) for b in bits]).view("i8")
-        return scrambled(keys + np.arange(LISTS, dtype="u8")).view("i8"), sketch
+        for i in range(0, len(shingles), 4096):
+            mixed = shingles[i : i + 4096] * _FACTORS[:, None]
+            np.minimum(least, (mixed ^ (mixed >> np.uint64(32))).min(axis=1), out=least)
+        return scrambled(least + np.arange(ORDERS, dtype="u8")).view("i8")
 
 
-def _may_be_similar(a: Column, b: Column, percent: int) -> Column:
-    """Whether two sketches differ in few enough of the least hashes: six standard
-    deviations more than sets at the threshold do."""
-    unequal = (1 - percent / 100) * 7 / 8
-    n = LISTS * ROWS
-    most = n * unequal + 6 * (n * unequal * (1 - unequal)) ** 0.5
-    differ = [F.bit_count(reduce(Column.bitwiseOR, [a[i + 4 * p].bitwiseXOR(b[i + 4 * p]) for p in range(3)])) for i in range(4)]
-    return sum(differ[1:], differ[0]) <= most
+def _similar(a: Column, b: Column, percent: int) -> Column:
+    return _enough(F.size(F.array_intersect(a, b)), F.size(a), F.size(b), percent)
 
 
-def _similar(a: Column, b: Column, percent: int) -> Column:
-    shared = F.size(F.array_intersect(a, b))
-    return shared * 100 >= (F.size(a) + F.size(b) - shared) * percent
+def _enough(shared: Column, a: Column, b: Column, percent: int) -> Column:
+    """Whether sets of sizes a and b with so many common shingles are similar."""
+    return shared * 100 >= (a + b - shared) * percent
 
 
 def similar_documents(
@@ -95,44 +88,61 @@ def similar_documents(
             for s in shingle_sets(batch["text"].to_list(), length):
                 with np.errstate(over="ignore"):
                     names = s.sum(dtype="u8"), scrambled(s).sum(dtype="u8")
-                keys = _signature(s) if len(s) else (np.zeros(0, "i8"),) * 2
-                rows.append((len(s), *np.array(names, "u8").view("i8").tolist(), *keys))
-            out = pd.DataFrame(rows, columns=["n_shingles", "s1", "s2", "keys", "sketch"])
+                rows.append((len(s), *np.array(names, "u8").view("i8").tolist(), _least_hashes(s) if len(s) else None))
+            out = pd.DataFrame(rows, columns=["n_shingles", "s1", "s2", "keys"])
             yield out.assign(doc_id=batch["doc_id"].to_numpy())
 
-    schema = f"doc_id {kind}, n_shingles long, s1 long, s2 long, keys array<long>, sketch array<long>"
+    schema = f"doc_id {kind}, n_shingles long, s1 long, s2 long, keys array<long>"
     sketches = keep(texts.mapInPandas(sketched, schema))
     named = sketches.where("n_shingles > 0").groupBy("s1", "s2", "n_shingles").agg(F.min("doc_id").alias("id"))
     named = keep(named)
     firsts = sketches.join(named.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    keyed = firsts.select(F.col("doc_id").alias("id"), "n_shingles", F.explode("keys").alias("key"))
+    keyed = firsts.select("doc_id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    rows = keep(keyed.join(shared, "key").join(firsts.select(F.col("doc_id").alias("id"), "sketch"), "id"))
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [s.view("i8") for s in shingle_sets(batch["text"].to_list(), length)]
-            yield pd.DataFrame({"id": batch["doc_id"], "shingles": sets})
+            yield pd.DataFrame({"id": batch["doc_id"], "n_shingles": [len(s) for s in sets], "shingles": sets})
 
-    wanted = rows.select(F.col("id").alias("doc_id")).distinct()
-    sets = keep(texts.join(wanted, "doc_id", "left_semi").mapInPandas(hashed, f"id {kind}, shingles array<long>"))
-    links = components(_links(rows, sets, percent))
+    wanted = keyed.join(shared, "key", "left_semi").select("doc_id").distinct()
+    sets = texts.join(wanted, "doc_id", "left_semi").mapInPandas(hashed, f"id {kind}, n_shingles long, shingles array<long>")
+    sets = keep(sets)
+    links = components(_links(_index(sets, percent), sets, percent))
     grouped = named.join(links, "id", "left").select("s1", "s2", "n_shingles", F.coalesce("component", "id").alias("component"))
     return sketches.join(grouped, ["s1", "s2", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 
 
+def _index(sets: DataFrame, percent: int) -> DataFrame:
+    """The lists: key (a shingle), id, n_shingles and position, from 0, of the
+    shingle among the set's shingles with the rarest first."""
+    shingles = sets.select("id", F.explode("shingles").alias("key"))
+    uses = shingles.groupBy("key").agg(F.count("*").alias("uses")).where("uses > 1")
+    ranked = shingles.join(uses, "key").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("uses", "key"))).alias("ranked"))
+    # shingles of no other set come first; their lists would have one entry
+    alone = F.col("n_shingles") - F.size("ranked")
+    first = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
+    listed = F.slice("ranked", F.lit(1), F.greatest(first - alone, F.lit(0)).cast("int"))
+    rows = sets.select("id", "n_shingles").join(ranked, "id").select("id", "n_shingles", alone.alias("alone"), F.posexplode(listed))
+    return keep(rows.select("col.key", "id", "n_shingles", (F.col("alone") + F.col("pos")).alias("position")))
+
+
 def _links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(a, b): similar sets, enough of them to connect all that are linked.
-    ``rows`` holds the lists: key, id, n_shingles and sketch."""
+    ``rows`` holds the lists."""
     n, turn, stalled = sets.count(), 0, False
+    sets = sets.select("id", "shingles")
     others = sets.select(F.col("id").alias("other"), F.col("shingles").alias("other_shingles"))
     found = sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     rows = rows.withColumn("group", F.col("id"))
-    as_other = [F.col(c).alias(f"other{d}") for c, d in (("id", ""), ("n_shingles", "_n"), ("group", "_group"), ("sketch", "_sketch"))]
+    as_other = [F.col(c).alias(f"other{d}") for c, d in (("id", ""), ("n_shingles", "_n"), ("group", "_group"), ("position", "_position"))]
+    before = F.least("position", "other_position")
+    after = F.least(F.col("n_shingles") - F.col("position"), F.col("other_n") - F.col("other_position"))
+    possible = _enough(before + after, F.col("n_shingles"), F.col("other_n"), percent)
     while True:
-        one = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "n_shingles", "group", "sketch")).alias("one")
+        one = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "n_shingles", "group", "position")).alias("one")
         groups = rows.groupBy("key", "group").agg(F.count("*").alias("n"), one)
         lists = groups.groupBy("key").agg(
             F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.min("one").alias("one")
@@ -144,9 +154,7 @@ def _links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         rows = keep(rows.join(lists.select("key"), "key"))
         last = stalled or pairs <= PAIRS_A_SET * n
         against = rows.select("key", *as_other) if last else lists.select("key", "one.*").select("key", *as_other)
-        sizes = F.least("n_shingles", "other_n") * 100 >= F.greatest("n_shingles", "other_n") * percent
-        alike = _may_be_similar(F.col("sketch"), F.col("other_sketch"), percent)
-        met = rows.join(against, "key").where((F.col("group") != F.col("other_group")) & sizes & alike)
+        met = rows.join(against, "key").where((F.col("group") != F.col("other_group")) & possible)
         met = met.select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")).distinct()
         compared = met.join(sets, "id").join(others, "other")
         near = compared.where(_similar(F.col("shingles"), F.col("other_shingles"), percent))
@@ -157,6 +165,6 @@ def _links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         stalled = near.count() * 50 < n
         joined = components(found)
         rows = rows.drop("group").join(joined, "id", "left").select(
-            "id", "key", "n_shingles", "sketch", F.coalesce("component", "id").alias("group")
+            "id", "key", "n_shingles", "position", F.coalesce("component", "id").alias("group")
         )
         turn += 1
