@@ -21,14 +21,19 @@ BEHAVIOUR_COLUMNS = ["customerId", "buy_history", "search_history", "item", "rec
 def newest_behaviour_rows(behaviour: DataFrame) -> DataFrame:
     """Every newest row of every customer; repeated rows stay repeated.
     Rows with a NULL ``customerId`` never match and are left out."""
-    rows = behaviour.where(F.col("customerId").isNotNull()).select(*BEHAVIOUR_COLUMNS)
-    newest = rows.groupBy(F.col("customerId").alias("_cid")).agg(F.max("recorded_date").alias("_newest"))
+    rows = behaviour.where(F.col("customerId").isNotNull()).groupBy(*BEHAVIOUR_COLUMNS).agg(F.count("*").alias("_copies"))
+    # the greatest date tests the count, which is always positive, so that both
+    # sides of the join need the same columns and share one scan and shuffle
+    newest = rows.groupBy(F.col("customerId").alias("_cid")).agg(
+        F.max(F.when(F.col("_copies") > 0, F.col("recorded_date"))).alias("_newest")
+    )
     joined = rows.join(
         newest,
         (F.col("customerId") == F.col("_cid")) & F.col("recorded_date").eqNullSafe(F.col("_newest")),
         "inner",
     )
-    return joined.select(*BEHAVIOUR_COLUMNS)
+    copies = F.explode(F.sequence(F.lit(1), F.col("_copies")))
+    return joined.select(*BEHAVIOUR_COLUMNS, copies.alias("_copy")).drop("_copy")
 
 
 def latest_behaviour_snapshot(behaviour: DataFrame) -> DataFrame:

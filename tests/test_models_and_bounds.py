@@ -280,3 +280,10 @@ def test_scans_read_only_needed_columns_and_push_the_topic_filter(spark, sf01):
         assert "In(topic, [demanddata,supplydata])" in line
     plan = words.word_count(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert all("ts:" not in line for line in plan.splitlines() if "ReadSchema" in line)
+
+
+def test_behaviour_lookup_is_scanned_once(spark, sf001):
+    result = rides.latest_behaviour_snapshot(spark, sf001)
+    result.collect()
+    final = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
