@@ -1,22 +1,27 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines are compared without case, punctuation and the values of digits.  Each
-distinct line gets a 60-bit SimHash of its words.  Of four blocks of the hash,
-near lines with at most two differing bits agree in at least two, so every pair
-of blocks is a key.  Among the lines with one key, the least one leads: those
-close to it join it, the others choose a new leader among themselves, until so
-few lines share keys that all the rest can be compared with each other.  Connected lines
-form a group, and the first occurrence of each group stays.
-
-Only DataFrame functions are used.  Hot keys are safe: leaders come from an
-aggregate with partial sums and meet their lines in a join that adaptive
-execution can split; no group is collected or paired with itself.
+Lines are compared without case, punctuation and the values of digits.  Near
+lines have pieces of text in common: five characters in short lines, two or three
+successive words in longer ones.  Each distinct line enters the lists of its
+rarest pieces, so many that similar lines must meet in some; pieces of no other
+line need no list.
+
+Lines that meet often enough are compared by edit distance.  While many lines
+share lists, each list is compared with one of its lines first, and what is linked
+forms a group.  In the end all pairs of different groups are compared.  Of each
+group, the first occurrence stays.
+
+Short lines within the edit distance always meet.  Longer ones do if a tenth of
+their pieces is left whole, as after any change of a few words; only letters
+changed all over a line can break more.
+
+Only DataFrame functions are used.  No group is collected or paired with itself.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +29,14 @@ from pyspark.sql import functions as F
 from geosurge.llm.components import components
 from geosurge.llm.storage import keep, let
 
-#: Votes of three hash bits share one sum, 21 bits each: enough for lines of two million words.
-LANES, LANE_BITS, SUMS = 3, 21, 20
-BLOCKS, BLOCK_BITS = 4, 15
-#: Comparisons per distinct line up to which lines with a common key are all compared.
-PAIRS_A_LINE = 4
+#: Characters in a piece of a short line.
+GRAM = 5
+#: Up to so many characters lines are cut into characters, then into two and three words.
+SHORT, MEDIUM = 40, 120
+#: Of the pieces that two lines must share, so many must be found in lists.
+MEETINGS = 3
+#: Pairs per distinct line, of different groups in a common list, up to which all are compared.
+PAIRS_A_LINE = 32
 
 
 def normalised(line: Column) -> Column:
@@ -42,40 +50,55 @@ def text_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line_no", "line"))
 
 
-def _simhashed(lines: DataFrame) -> DataFrame:
-    """(doc_id, line_no, h1, h2, chars, simhash) of the lines that have words."""
-    named = lines.withColumn("plain", normalised(F.col("line"))).select(
+def _named(lines: DataFrame) -> DataFrame:
+    """(doc_id, line_no, h1, h2, chars, plain) of all lines; chars is 0 without words."""
+    return lines.withColumn("plain", normalised(F.col("line"))).select(
         "doc_id", "line_no", F.xxhash64("plain").alias("h1"), F.xxhash64(F.lit(1), "plain").alias("h2"),
-        F.length("plain").alias("chars"), F.split("plain", " ").alias("words"),
+        F.length("plain").alias("chars"), "plain",
     )
-    # only a line without words has an empty one; a filter on the line itself would normalise it twice
-    votes = named.select("doc_id", "line_no", "h1", "h2", "chars", F.explode("words").alias("word")).where("word != ''")
-    votes = votes.withColumn("hash", F.xxhash64("word"))
-    mask = sum(1 << (LANE_BITS * i) for i in range(LANES))
-    sums = [F.sum(F.shiftright("hash", i).bitwiseAND(mask)).alias(f"s{i}") for i in range(SUMS)]
-    summed = votes.groupBy("doc_id", "line_no", "h1", "h2", "chars").agg(F.count("*").alias("n"), *sums)
-    bits = []
-    for i in range(SUMS):
-        for lane in range(LANES):
-            count = F.shiftright(f"s{i}", LANE_BITS * lane).bitwiseAND((1 << LANE_BITS) - 1)
-            bits.append(F.when(count * 2 > F.col("n"), F.lit(1 << (i * LANES + lane))).otherwise(F.lit(0)).cast("long"))
-    return summed.select("doc_id", "line_no", "h1", "h2", "chars", reduce(Column.bitwiseOR, bits).alias("simhash"))
-
-
-def _keys() -> Column:
-    """The six pairs of blocks of ``simhash``, told apart by their number."""
-    block = lambda i: F.shiftright("simhash", i * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1)
-    return F.explode(F.array(*[
-        F.shiftleft(F.shiftleft(F.lit(n).cast("long"), BLOCK_BITS).bitwiseOR(block(a)), BLOCK_BITS).bitwiseOR(block(b))
-        for n, (a, b) in enumerate(combinations(range(BLOCKS), 2))
-    ])).alias("key")
-
-
-def _close(a: str, b: str, similarity: float) -> Column:
-    """Whether the lines' hashes and lengths allow this edit similarity."""
-    apart = F.bit_count(F.col(f"{a}.simhash").bitwiseXOR(F.col(f"{b}.simhash"))) <= 2
-    shorter, longer = F.least(f"{a}.chars", f"{b}.chars"), F.greatest(f"{a}.chars", f"{b}.chars")
-    return apart & (shorter >= longer * similarity)
+
+
+def _pieces(distinct: DataFrame, similarity: float) -> DataFrame:
+    """(h1, chars, shared, n, pieces): hashes of each line's n distinct pieces, of which
+    a similar line has at least ``shared``.  Lines near a limit of length are cut both
+    ways, and so are those with few spaces, as in Chinese."""
+    split = F.split("plain", " ")
+    few, many = F.size(split) * 12 <= F.col("chars"), F.size(split) * 24 >= F.col("chars")
+    grams = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.col("chars") - GRAM + 1, F.lit(1))),
+        lambda i: F.xxhash64(F.substring("plain", i, F.lit(GRAM))),
+    )
+    runs = lambda n: let(split, lambda words: F.transform(words, lambda _, i: F.xxhash64(F.lit(n), *[F.get(words, i + k) for k in range(n)])))
+    edits = F.floor(F.col("chars") / similarity * (1 - similarity) + 1e-9)
+    within = lambda low, high: (F.col("chars") > low) & (F.col("chars") * similarity <= high)
+    cuts = [
+        (within(0, SHORT) | few, grams, F.col("n") - edits * GRAM),
+        (within(SHORT, MEDIUM) & many, runs(2), F.floor(F.col("n") / 10)),
+        ((F.col("chars") > MEDIUM) & many, runs(3), F.floor(F.col("n") / 10)),
+    ]
+    parts = [
+        distinct.where(which).select("h1", "chars", F.array_distinct(pieces).alias("pieces")).withColumn("n", F.size("pieces"))
+        .select("h1", "chars", F.greatest(shared, F.lit(1)).cast("int").alias("shared"), "n", "pieces")
+        for which, pieces, shared in cuts
+    ]
+    return reduce(DataFrame.union, parts)
+
+
+def _lists(distinct: DataFrame, similarity: float) -> DataFrame:
+    """(key, slot, h1, chars, size, meetings): the lists that each line enters.  A list
+    holds lines of similar length only: each enters under its size and the next."""
+    pieces = _pieces(distinct, similarity).select("h1", "chars", "shared", "n", F.explode_outer("pieces").alias("piece"))
+    uses = pieces.groupBy("piece").agg(F.count("*").alias("uses")).where("uses > 1")
+    ranked = pieces.join(uses, "piece").groupBy("h1", "chars", "shared", "n").agg(
+        F.sort_array(F.collect_list(F.struct("uses", "piece"))).alias("ranked")
+    )
+    # pieces of no other line are the rarest; their lists would have one entry
+    meetings = F.least("shared", F.lit(MEETINGS))
+    listed = F.greatest(F.size("ranked") - F.col("shared") + meetings, F.lit(0))
+    size = F.floor(F.log("chars") / (1e-6 - math.log(similarity))).cast("int")
+    entries = ranked.select("h1", "chars", size.alias("size"), meetings.alias("meetings"), F.explode(F.slice("ranked", F.lit(1), listed)).alias("x"))
+    slots = entries.withColumn("slot", F.explode(F.array(F.col("size"), F.col("size") + 1)))
+    return slots.select(F.xxhash64("x.piece", "slot").alias("key"), "slot", "h1", "chars", "size", "meetings")
 
 
 def _distance(a: Column, b: Column, most: Column) -> Column:
@@ -95,42 +118,45 @@ def _distance(a: Column, b: Column, most: Column) -> Column:
     return let(let(lines, without_start), lambda x: F.call_function("levenshtein", x["a"], x["b"], x["most"]))
 
 
-def near_links(distinct: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """(a, b): lines (h1) and the leaders they join."""
-    facts = F.struct("simhash", "chars").alias("facts")
-    keyed = distinct.select("h1", _keys())
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("h1").alias("leader")).where("n > 1").drop("n")
-    rows = keep(keyed.join(shared.select("key"), "key").join(distinct.select("h1", facts), "h1"))
-    found, lines = [], distinct.count()
+def near_links(distinct: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): similar lines (h1), enough of them to connect all that are linked."""
+    n, turn, stalled = distinct.count(), 0, False
+    texts = distinct.select("h1", "plain")
+    others = distinct.select(F.col("h1").alias("other"), F.col("plain").alias("lead"))
+    found = distinct.select(F.col("h1").alias("a"), F.col("h1").alias("b")).limit(0)
+    rows = keep(_lists(distinct, similarity)).withColumn("group", F.col("h1"))
+    facts = ["h1", "chars", "size", "meetings", "group"]
+    as_other = [F.col(c).alias("other" if c == "h1" else f"other_{c}") for c in facts]
+    shorter, longer = F.least("chars", "other_chars"), F.greatest("chars", "other_chars")
+    # lines of one size share two lists for each piece; one of them counts
+    possible = (F.col("group") != F.col("other_group")) & (shorter >= longer * similarity - 1e-9) & (F.col("slot") == F.greatest("size", "other_size"))
+    most = F.floor(F.greatest(F.length("plain"), F.length("lead")) * (1 - similarity) + 1e-9).cast("int")
     while True:
-        leaders = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("h1").alias("leader")).where("n > 1")
-        pairs = leaders.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
-        if pairs <= PAIRS_A_LINE * lines:
-            others = rows.select("key", F.col("h1").alias("leader"), F.col("facts").alias("lead"))
-            rest = rows.join(others, "key").where("leader < h1")
-            found.append(rest.where(_close("facts", "lead", similarity)).select("h1", "leader"))
-            break
-        led = rows.join(leaders.drop("n"), "key").where("h1 != leader")
-        others = distinct.select(F.col("h1").alias("leader"), facts.alias("lead"))
-        led = keep(led.join(others, "leader").withColumn("close", _close("facts", "lead", similarity)))
-        found.append(led.where("close").select("h1", "leader"))
-        rows = led.where(~F.col("close")).select("h1", "key", "facts")
-    found = keep(reduce(DataFrame.union, found).distinct())
-    wanted = found.select(F.explode(F.array("h1", "leader")).alias("h1")).distinct()
-    places = distinct.join(wanted, "h1").select("h1", F.col("first.doc_id").alias("doc_id"), F.col("first.line_no").alias("line_no"))
-    needed = places.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "h1")).alias("needed"))
-    line = F.explode(let(
-        F.split("text", "\n"),
-        lambda lines: F.transform("needed", lambda x: F.struct(x["h1"].alias("h1"), F.get(lines, x["line_no"]).alias("line"))),
-    ))
-    plain = keep(
-        texts.join(needed, "doc_id").select(line.alias("x"))
-        .select("x.h1", normalised(F.col("x.line")).alias("plain")).where(F.xxhash64("plain") == F.col("h1")).dropDuplicates(["h1"])
-    )
-    both = found.join(plain, "h1").join(plain.select(F.col("h1").alias("leader"), F.col("plain").alias("lead")), "leader")
-    longer = F.greatest(F.length("plain"), F.length("lead"))
-    most = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
-    return both.where(_distance(F.col("plain"), F.col("lead"), most) >= 0).select(F.col("h1").alias("a"), F.col("leader").alias("b"))
+        one = F.min(F.struct(F.xxhash64("h1", F.lit(turn)).alias("h"), *facts)).alias("one")
+        groups = rows.groupBy("key", "group").agg(F.count("*").alias("n"), one)
+        lists = keep(groups.groupBy("key").agg(
+            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"), F.min("one").alias("one")
+        ).where("n * n > within"))
+        pairs = lists.agg(F.sum(F.col("n") * F.col("n") - F.col("within")) / 2).first()[0] or 0
+        if not pairs:
+            return found
+        rows = keep(rows.join(lists.select("key"), "key"))
+        last = stalled or pairs <= PAIRS_A_LINE * n
+        against = rows.select("key", *as_other) if last else lists.select("key", "one.*").select("key", *as_other)
+        ordered = F.col("h1") < F.col("other") if last else F.lit(True)
+        met = rows.join(against, "key").where(possible & ordered).groupBy("h1", "other").agg(
+            F.count("*").alias("met"), F.min(F.least("meetings", "other_meetings")).alias("enough")
+        ).where("met >= enough").select("h1", "other")
+        compared = met.join(texts, "h1").join(others, "other")
+        near = compared.where(_distance(F.col("plain"), F.col("lead"), most) >= 0)
+        near = keep(near.select(F.col("h1").alias("a"), F.col("other").alias("b")))
+        found = found.union(near)
+        if last:
+            return found
+        stalled = near.count() * 50 < n
+        joined = components(found).withColumnRenamed("id", "h1")
+        rows = rows.drop("group").join(joined, "h1", "left").withColumn("group", F.coalesce("component", "h1")).drop("component")
+        turn += 1
 
 
 def repeated_lines(
@@ -144,10 +170,10 @@ def repeated_lines(
     no row.  Rows that repeat an id and text count as one document.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    hashed = keep(_simhashed(text_lines(texts)))
+    named = keep(_named(text_lines(texts))).where("chars > 0")
     place = F.struct("doc_id", "line_no")
-    distinct = keep(hashed.groupBy("h1", "h2", "chars", "simhash").agg(F.min(place).alias("first")))
-    groups = components(near_links(distinct, texts, similarity))
+    distinct = keep(named.groupBy("h1", "h2", "chars").agg(F.min(place).alias("first"), F.first("plain").alias("plain")))
+    groups = components(near_links(distinct, similarity))
     grouped = distinct.join(groups, distinct["h1"] == groups["id"], "left")
     merged = grouped.where("component is not null").select("component", "first").union(
         distinct.join(groups.select("component").distinct(), F.col("h1") == F.col("component")).select("component", "first")
@@ -157,7 +183,7 @@ def repeated_lines(
     firsts = whose.join(leads, "component", "left").select("h1", "h2", F.coalesce("lead", "first").alias("kept"))
     gone = F.struct("doc_id", "line_no") != F.col("kept")
     return (
-        hashed.join(firsts, ["h1", "h2"])
+        named.select("doc_id", "line_no", "h1", "h2").distinct().join(firsts, ["h1", "h2"])
         .groupBy("doc_id")
         .agg(
             F.count("*").alias("n_lines"), F.count(F.when(gone, 1)).alias("n_removed"),

@@ -121,6 +121,42 @@ def test_repeated_lines(docs):
     assert got[12].removed == [1] and 5 not in got
 
 
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_near_lines_equal_brute_force(spark):
+    """Made-up lines of 5 to 50 words with words changed, added and left out, and short ones with wrong letters."""
+    rng, texts = np.random.default_rng(5), []
+    for i in range(24):
+        line = invented(1000 + i, 5 + i * 45 // 23)
+        texts.append(line)
+        for _ in range(3):
+            words = line.split(" ")
+            for _ in range(1 + len(words) // 15):
+                at = int(rng.integers(len(words)))
+                words[at : at + 1] = [[], ["hij"], [words[at], "kl"]][rng.integers(3)]
+            texts.append(" ".join(words))
+        if len(line) <= 40:
+            texts.append("".join("z" if j % 10 == 5 and c != " " else c for j, c in enumerate(line)))
+    group = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        x, y = texts[a], texts[b]
+        longer = max(len(x), len(y))
+        if abs(len(x) - len(y)) * 10 <= longer and group[a] != group[b] and _edits(x, y) * 10 <= longer:
+            group = [group[a] if g == group[b] else g for g in group]
+    first = {g: group.index(g) for g in group}
+    repeats = {i for i, g in enumerate(group) if first[g] != i}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert len(repeats) > 30
+    assert {r.doc_id for r in lines.repeated_lines(table).collect() if r.n_removed} == repeats
+
+
 def test_embeddings_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(60, 16))
