@@ -1,10 +1,10 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 Labels say which documents are toxic, not which words.  Training therefore first
-labels tokens: of the traits (a whole word, or its first three to eight letters)
-that occur almost only in toxic documents, it picks the fewest that explain the
-most documents.  Tokens of toxic documents with a picked trait are toxic, all
-others are not.  The field is fitted to these sequences by its likelihood.
+labels tokens: those of toxic documents are toxic if they have a trait (the whole
+word, or its first three to eight letters) that occurs almost only in toxic
+documents, all others are not.  The field is fitted to these sequences by its
+likelihood, with a weight for every such trait.
 
 Scoring runs the forward-backward algorithm over every whole text.  Tokens
 without a known trait all have the same potentials, so runs of them are passed
@@ -28,6 +28,8 @@ TOKEN = re.compile(r"[^\W\d_]+")
 #: Tokens on either side of a labelled one that training sequences keep.
 CONTEXT = 8
 MIN_SUPPORT = 4
+#: A word has so many traits at most.
+TRAITS = 7
 
 
 def traits(word: str) -> list[str]:
@@ -95,21 +97,6 @@ class Field:
         return out
 
 
-def _pick(rows: list[tuple[int, ...]], order: list[int]) -> set[int]:
-    """Traits that explain the documents in ``rows``, the most useful first."""
-    rest, picked = rows, set()
-    while rest:
-        counts = Counter(t for row in rest for t in row)
-        if not counts:
-            break
-        best = max(counts, key=lambda t: (counts[t], -order[t]))
-        if counts[best] < MIN_SUPPORT:
-            break
-        picked.add(best)
-        rest = [row for row in rest if best not in row]
-    return picked
-
-
 def train(labelled: DataFrame, rows: int = 20_000, most_traits: int = 20_000) -> Field | None:
     """Fit the field to (doc_id, text, toxic) of at most ``rows`` documents, those
     with the least id hashes.  Returns None if they are all alike."""
@@ -153,29 +140,27 @@ def train(labelled: DataFrame, rows: int = 20_000, most_traits: int = 20_000) ->
     seen = sample.mapInPandas(spot, "toxic int, n long, places array<long>, ids array<array<int>>").toPandas()
     docs = [[tuple(map(int, i)) for i in ids] for ids in seen["ids"]]
     toxic = seen["toxic"].to_numpy() == 1
-    picked = _pick([tuple({t for ids in d for t in ids}) for d, x in zip(docs, toxic, strict=True) if x], list(range(len(names))))
-    return _fit(names, docs, seen["places"].to_list(), toxic, picked)
+    return _fit(names, docs, seen["places"].to_list(), toxic)
 
 
-def _fit(names: list[str], docs: list, places: list, toxic: np.ndarray, picked: set[int]) -> Field | None:
+def _fit(names: list[str], docs: list, places: list, toxic: np.ndarray) -> Field | None:
     """Maximum likelihood by gradient ascent over windows around known tokens."""
-    used = {t: i + 1 for i, t in enumerate(sorted(picked))}
     width = 2 * CONTEXT + 1
     traits_at, labels = [], []
     for doc, where, bad in zip(docs, places, toxic, strict=True):
-        marks = {int(p): [used[t] for t in ids if t in used] for p, ids in zip(where, doc, strict=True)}
+        marks = {int(p): [t + 1 for t in ids] for p, ids in zip(where, doc, strict=True)}
         hits = [p for p, ids in marks.items() if ids]
         for p in hits[:: max(1, len(hits) // 8)]:
             row = [marks.get(q, []) for q in range(p - CONTEXT, p + CONTEXT + 1)]
-            traits_at.append([(ids + [0] * 4)[:4] for ids in row])
+            traits_at.append([ids + [0] * (TRAITS - len(ids)) for ids in row])
             labels.append([int(bad and bool(ids)) for ids in row])
     clean = max(1, int((~toxic).sum()))
-    traits_at += [[[0] * 4] * width] * clean
+    traits_at += [[[0] * TRAITS] * width] * clean
     labels += [[0] * width] * clean
     x, y = np.array(traits_at), np.array(labels)
     if not y.any():
         return None
-    n, w, moves = len(x), np.zeros(len(used) + 1), np.zeros((2, 2))
+    n, w, moves = len(x), np.zeros(len(names) + 1), np.zeros((2, 2))
     last_w, last_m = np.zeros_like(w), np.zeros_like(moves)
     seen = np.bincount(x.ravel(), minlength=len(w)).astype(float) + 1
     pairs = np.zeros((2, 2))
@@ -194,13 +179,13 @@ def _fit(names: list[str], docs: list, places: list, toxic: np.ndarray, picked:
         p = (p / p.sum(axis=2, keepdims=True))[:, :, 1]
         joint = a[:, :-1, :, None] * step * (up[:, 1:] * b[:, 1:])[:, :, None, :]
         joint /= joint.sum(axis=(2, 3), keepdims=True)
-        wrong = np.bincount(x.ravel(), np.repeat((y - p).ravel(), 4), len(w)) / seen - 0.002 * w
+        wrong = np.bincount(x.ravel(), np.repeat((y - p).ravel(), TRAITS), len(w)) / seen - 0.002 * w
         turn = (pairs - joint.sum(axis=(0, 1))) / (pairs + 10) - 0.001 * moves
         last_w, last_m = 0.8 * last_w + wrong, 0.8 * last_m + np.clip(turn, -1, 1)
         w, moves = w + last_w, moves + 0.2 * last_m
         w[0] = 0
     step = np.exp(moves)
-    known = {names[t]: i for t, i in used.items()}
+    known = {t: i + 1 for i, t in enumerate(names)}
     return Field(known, w.tolist(), tuple(step[0].tolist()), tuple(map(tuple, step.tolist())))
 
 

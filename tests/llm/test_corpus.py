@@ -185,6 +185,15 @@ def test_learned_scores(spark):
     assert all((scores[i] >= 0.5) == (i < 60) for i in range(80))
 
 
+def test_toxic_words_that_stand_together(spark):
+    """Made-up insults: each counts, also without the one beside it."""
+    bad = [(i, f"{invented(100 + i, 30)} zzfool {'yymoron' if i % 2 else ''} {invented(200 + i, 30)}", 1) for i in range(20)]
+    clean = [(i, invented(100 + i, 60), 0) for i in range(20, 60)]
+    field = toxicity.train(spark.createDataFrame(bad + clean, "doc_id long, text string, toxic int"))
+    found, n = toxicity.sparse_tokens(f"{invented(7, 20)} yymoron {invented(8, 20)}", field.known, {})
+    assert max(field.marginals(found, n), default=0) >= 0.5
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int")
