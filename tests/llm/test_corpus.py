@@ -157,6 +157,15 @@ def test_near_lines_equal_brute_force(spark):
     assert {r.doc_id for r in lines.repeated_lines(table).collect() if r.n_removed} == repeats
 
 
+def test_lines_unlike_the_first_are_compared(spark, monkeypatch):
+    """Two nearly equal lists of words, and a third with the same words in another order."""
+    words = invented(11, 40).split(" ")
+    texts = [" ".join(words[20:] + words[:20]), " ".join(words), " ".join([*words[:-1], "hij"])]
+    monkeypatch.setattr(lines, "PAIRS_A_LINE", 0)
+    got = lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {0: 0, 1: 0, 2: 1}
+
+
 def test_embeddings_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(60, 16))
