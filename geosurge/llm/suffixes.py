@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geosurge.llm import lookup
-from geosurge.llm.rolling import Substrings, portions
+from geosurge.llm.rolling import Substrings, portions, scrambled
 from geosurge.llm.storage import keep
 
 GRAM = 24
@@ -72,15 +72,17 @@ def _runs(texts: list[str | None], ids: np.ndarray, length: int, ranges: int) ->
                            begin[doc[starts] + 1] - length + 1)
         anchor = place[starts]
         name = strings.hashes(starts, stops + length - 1) ^ (anchor - starts).astype("u8")
-        order = np.argsort(grams[anchor])
-        key = grams[anchor][order]
+        # the least of many hashes is nearly always low; scrambled, they fill all ranges evenly
+        spread = scrambled(grams[anchor])
+        order = np.argsort(spread)
+        key = spread[order]
         cuts = np.searchsorted(key, np.arange(1, ranges, dtype="u8") * np.uint64((1 << 64) // ranges))
         own = ids[first : first + len(part)]
         shared = {"ids": lookup.planes(np.diff(own, prepend=0)), "begin": lookup.planes(np.diff(begin[:-1], prepend=0).astype("i8"))}
         yield pd.DataFrame(
             [
                 shared | {
-                    "range": r, "keys": lookup.planes(np.diff(grams[anchor[i]], prepend=np.uint64(0))), "names": name[i].tobytes(),
+                    "range": r, "keys": lookup.planes(np.diff(spread[i], prepend=np.uint64(0))), "names": name[i].tobytes(),
                     "places": lookup.planes(starts[i].astype("u4")), "counts": (stops - starts)[i].astype("u1").tobytes(),
                 }
                 for r, i in enumerate(np.split(order, cuts))

@@ -69,6 +69,12 @@ def test_repeated_bytes_equal_brute_force(docs, rows):
         assert r.n_spans == sum(i - 1 not in gone for i in gone)
 
 
+def test_runs_fill_ranges_evenly():
+    text = invented(9, 20_000)
+    sizes = [len(x) for part in suffixes._runs([text], np.array([1]), 100, 48) for x in part["names"]]
+    assert len(sizes) == 48 and max(sizes) < 0.05 * sum(sizes)
+
+
 def test_similar_documents_equal_brute_force(docs, rows):
     sets = {}
     for doc, text, *_ in rows:
