@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geosurge.llm import embeddings, fingerprints, lines, mixing, packing, passages, quality, shingles, suffixes, toxicity
+from geosurge.llm import (
+    embeddings, fingerprints, lines, mixing, neighbours, packing, passages, quality, shingles, suffixes, toxicity,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +83,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without 100-byte strings that start earlier."""
     return suffixes.without_repeated_bytes(table(spark, folder, "documents"), with_rest=False)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors by cosine of every fiftieth vector."""
+    return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
