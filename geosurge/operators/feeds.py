@@ -64,11 +64,15 @@ def feed_rejects(feed: DataFrame) -> DataFrame:
     return I.rejects_of(feed_lines(feed))
 
 
-def traffic_from_feed(feed: DataFrame, as_of=None) -> DataFrame:
-    """Cell congestion of the supply files' trips, all files as one batch."""
-    supply = feed_lines(feed).where(F.col("topic") == SUPPLY_TOPIC)
-    trips = I.trips_of(I.events_of(supply))
+def traffic_of_lines(lines: DataFrame, as_of=None) -> DataFrame:
+    """Cell congestion of the trips in parsed lines, all taken as one batch."""
+    trips = I.trips_of(I.events_of(lines.where(F.col("topic") == SUPPLY_TOPIC)))
     ts, day = stamp_columns(as_of)
     return T.cell_traffic(trips).select(
         "geoHash", "trips", "speedPerKM", "trafficStatus", ts.alias("measuredTimestamp"), day.alias("asOfDate")
     )
+
+
+def traffic_from_feed(feed: DataFrame, as_of=None) -> DataFrame:
+    """Cell congestion of the supply files' trips, all files as one batch."""
+    return traffic_of_lines(feed_lines(feed), as_of)

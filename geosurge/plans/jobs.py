@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
+import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from geosurge.functions.stamps import resolve_as_of
-from geosurge.functions.timebuckets import utc_day
+from geosurge.functions.stamps import high_water_mark, resolve_as_of
+from geosurge.functions.timebuckets import MICROS_PER_DAY, utc_day, window_start
 from geosurge.operators import behaviour as B
+from geosurge.operators import feeds as Fd
 from geosurge.operators import ingest as I
 from geosurge.operators import pricing as P
 from geosurge.operators import traffic as T
+from geosurge.operators import windows as W
 from geosurge.plans.rides import run_stamp
-from geosurge.sources.jdbc import JdbcTarget, append_jdbc_table
+from geosurge.sources.jdbc import JdbcTarget, read_jdbc_table, replace_jdbc_rows
 from geosurge.sources.kafka import write_topic
-from geosurge.sources.tables import read_customer_behaviour, read_ride_messages
-from geosurge.sources.workspace import absolute, job_dir, materialize
+from geosurge.sources.results import ResultTables
+from geosurge.sources.tables import read_customer_behaviour, read_feed_files, read_ride_messages
+from geosurge.sources.workspace import absolute, job_dir, written
 
 PRICING_OUTPUTS = ("surge_pricing", "latest_behaviour", "trip_traffic", "cell_congestion", "message_rejects")
 
@@ -66,48 +73,48 @@ def pricing_job(
     jdbc: JdbcTarget | None = None,
     behaviour_topic: str = BEHAVIOUR_TOPIC,
     jdbc_tables: dict[str, str] | None = None,
+    behaviour_table: str | None = None,
 ) -> DataFrame:
     """One pricing run over the ride topics and the behaviour table.
 
-    The parsed records and the lookup table are checkpointed once, so every
-    output reads each input once and a lost executor recomputes from the
-    checkpoint, not from the sources.  Each output is written under
-    ``<out_dir>/<output>/run_id=<run_id>``, replaced as a whole by a rerun
+    The parsed records and the lookup table are written once, so every output
+    reads each input once and a lost executor repeats no parsing.  Without
+    ``as_of``, the newest record's time stamps the run.  Each output is written
+    under ``<out_dir>/<output>/run_id=<run_id>``, replaced as a whole by a rerun
     with the same id.  Surge rows are ORC files; the other outputs Parquet.
     With ``brokers`` the behaviour messages are published to
-    ``behaviour_topic``, otherwise written as a folder; with ``jdbc`` the
-    surge, trip and congestion rows are also appended to their database
-    tables (named by ``jdbc_tables``, default ``JDBC_TABLES``), at least once:
-    the ``run_id`` column lets readers drop repeats.
+    ``behaviour_topic``, otherwise written as a folder.  With ``jdbc`` the
+    surge, trip and congestion rows also go to their database tables (named by
+    ``jdbc_tables``, default ``JDBC_TABLES``), where a rerun replaces the rows of
+    its ``run_id``.  ``behaviour_table`` names a table of the same database to
+    take the behaviour lookup from, instead of the folder.
 
     Returns one row per output: ``output, rows``.
     """
-    stamp = resolve_as_of(run_stamp(spark, folder, as_of))
-    run = _run_tag(run_id if run_id is not None else stamp.strftime("%Y%m%dT%H%M%S%fZ"))
     out_dir = out_dir or job_dir(spark, "pricing_job", absolute(folder))
-
-    classified = materialize(I.classified_rides(read_ride_messages(spark, folder)))
-    behaviour = materialize(read_customer_behaviour(spark, folder))
-    outputs = pricing_outputs_from_classified(classified, behaviour, stamp)
-
-    counts = []
-    for name in PRICING_OUTPUTS:
-        df = outputs[name].withColumn("run_id", F.lit(run))
-        path = os.path.join(out_dir, name, f"run_id={run}")
-        writer = df.drop("run_id").write.mode("overwrite")
-        if name == "surge_pricing":
-            writer.orc(path)
-            n = spark.read.orc(path).count()
-        else:
-            writer.parquet(path)
-            n = spark.read.parquet(path).count()
+    lookup = (
+        read_jdbc_table(spark, jdbc, behaviour_table, partition_column="recorded_date")
+        if jdbc is not None and behaviour_table
+        else read_customer_behaviour(spark, folder)
+    )
+    with written(I.classified_rides(read_ride_messages(spark, folder)), lookup) as (classified, behaviour):
+        stamp = resolve_as_of(as_of if as_of is not None else high_water_mark(classified))
+        run = _run_tag(run_id if run_id is not None else stamp.strftime("%Y%m%dT%H%M%S%fZ"))
+        outputs = pricing_outputs_from_classified(classified, behaviour, stamp)
         tables = jdbc_tables if jdbc_tables is not None else JDBC_TABLES
-        if jdbc is not None and name in tables:
-            append_jdbc_table(df, jdbc, tables[name])
-        counts.append((name, n))
-
-    latest_path = os.path.join(out_dir, "latest_behaviour", f"run_id={run}")
-    messages = B.behaviour_messages(spark.read.parquet(latest_path))
+        counts = []
+        for name in PRICING_OUTPUTS:
+            path = os.path.join(out_dir, name, f"run_id={run}")
+            kind = "orc" if name == "surge_pricing" else "parquet"
+            seen = Observation()
+            outputs[name].observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(kind).save(path)
+            counts.append((name, seen.get.get("rows", 0)))
+            if jdbc is not None and name in tables:
+                stored = spark.read.schema(outputs[name].schema).format(kind).load(path)
+                replace_jdbc_rows(stored.withColumn("run_id", F.lit(run)), jdbc, tables[name], "run_id", run)
+
+    latest = spark.read.schema(outputs["latest_behaviour"].schema).parquet(os.path.join(out_dir, "latest_behaviour", f"run_id={run}"))
+    messages = B.behaviour_messages(latest)
     if brokers:
         write_topic(messages, brokers, behaviour_topic)
     else:
@@ -115,6 +122,88 @@ def pricing_job(
     return spark.createDataFrame(counts, "output STRING, rows BIGINT")
 
 
+FEED_OUTPUTS = ("surge_from_files", "traffic_from_files", "trip_traffic", "message_rejects")
+LOADED_FILES = "loaded_files"
+
+
+def load_feed(spark: SparkSession, lines: DataFrame, place: str, as_of=None) -> DataFrame:
+    """Load the producers' files that no earlier run has loaded, as one batch.
+
+    ``lines`` (file_name, line_no, line) are parsed once.  Surge, congestion and
+    trip rows and the rejected lines are appended to their tables under
+    ``place`` together with the names of the files, in one commit: a file is loaded
+    into all tables or none, so a run that was cut off can be repeated.
+    Returns rows appended per output: ``output, rows``.
+    """
+    tables, run = ResultTables(spark, place, "run"), str(uuid.uuid4())
+    loaded = tables.read(LOADED_FILES)
+    fresh = lines if loaded is None else lines.join(loaded.select("file_name"), "file_name", "left_anti")
+    stamp = resolve_as_of(as_of)
+    with written(Fd.feed_lines(fresh)) as (parsed,):
+        outputs = {
+            "surge_from_files": P.surge_pricing(I.events_of(parsed), stamp),
+            "traffic_from_files": Fd.traffic_of_lines(parsed, stamp),
+            "trip_traffic": T.trip_traffic(I.trips_of(I.events_of(parsed)), stamp),
+            "message_rejects": I.rejects_of(parsed).withColumnRenamed("value", "line"),
+            LOADED_FILES: parsed.select("file_name").distinct(),
+        }
+        tables.replace({name: rows.withColumn("run", F.lit(run)) for name, rows in outputs.items()}, [run])
+    counts = tables.log().where((F.col("part") == run) & (F.col("table_name") != LOADED_FILES))
+    return counts.select(F.col("table_name").alias("output"), "rows")
+
+
+def feed_job(spark: SparkSession, folder: str, as_of=None, place: str | None = None) -> DataFrame:
+    """Append what the producers' new files hold to the result tables under
+    ``place``.  A new folder is made for them if none is given."""
+    place = place or os.path.join(job_dir(spark, "feed_job", absolute(folder)), str(uuid.uuid4()))
+    return load_feed(spark, read_feed_files(spark, folder), place, as_of)
+
+
+HISTORY = ("surge_pricing_windowed", "trip_traffic_windowed", "congestion_windowed")
+
+
+def rebuild_days(
+    spark: SparkSession, folder: str, days: Sequence[dt.date | str] | None = None, place: str | None = None, seconds: float = 6
+) -> DataFrame:
+    """Compute the stored history of surge, trips and congestion anew for some UTC
+    days, from all of their records, however late they came.
+
+    What the tables under ``place`` hold of these days is replaced in one commit;
+    other days stay as they are.  Only records of these days are read.  By default
+    all days that have records are rebuilt, in a new place.  ``seconds``, the length
+    of a window, must divide a day, so that no window has records of two.
+    Returns ``day, output, rows`` as now stored.
+    """
+    if MICROS_PER_DAY % round(seconds * 1_000_000):
+        raise ValueError("the length of a window must divide a day")
+    records = read_ride_messages(spark, folder)
+    if days is None:
+        days = [r.day for r in I.ride_records(records).select(utc_day(F.col("ts")).alias("day")).distinct().collect()]
+    parts = sorted({str(d) for d in days})
+    place = place or os.path.join(job_dir(spark, "rebuild_days", absolute(folder)), str(uuid.uuid4()))
+    tables = ResultTables(spark, place, "day")
+    # one range of times for each day, which the scan can skip files by
+    chosen = reduce(
+        lambda a, b: a | b,
+        [(F.col("ts") >= _midnight(d)) & (F.col("ts") < _midnight(d, 1)) for d in parts],
+        F.lit(False),
+    )
+    with written(I.classified_rides(records.where(chosen))) as (classified,):
+        events = I.events_of(classified).withColumn("window_start", window_start(F.col("ts"), seconds))
+        trips = I.trips_of(events).withColumn("window_start", window_start(F.col("ts"), seconds))
+        outputs = (W.surge_pricing_windowed(events), W.trip_traffic_windowed(trips), W.congestion_windowed(trips))
+        tables.replace(
+            {name: rows.withColumn("day", utc_day(F.col("window_start"))) for name, rows in zip(HISTORY, outputs, strict=True)}, parts
+        )
+    stored = tables.current().where(F.col("part").isin(parts))
+    return stored.select(F.col("part").cast("date").alias("day"), F.col("table_name").alias("output"), "rows")
+
+
+def _midnight(day: str, later: int = 0) -> Column:
+    start = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc) + dt.timedelta(days=later)
+    return F.lit(start).cast("timestamp")
+
+
 ARCHIVE_KEY = list(I.RECORD_KEY)
 
 

@@ -10,6 +10,7 @@ from geosurge.operators import ingest as I
 from geosurge.operators import pricing as P
 from geosurge.operators import reports as Rp
 from geosurge.operators import traffic as T
+from geosurge.operators import windows as W
 from geosurge.plans.rides import events, parsed_trips
 from geosurge.sources.files import DEMAND_TOPIC, SUPPLY_TOPIC
 from geosurge.sources.kafka import write_topic
@@ -124,12 +125,7 @@ def surge_windowed(spark: SparkSession, folder: str, seconds: float = 6) -> Data
 
 
 def surge_pricing_windowed(spark: SparkSession, folder: str, seconds: float = 6) -> DataFrame:
-    priced = P.priced_requests(windowed_events(spark, folder, seconds), ["window_start"])
-    return priced.select(
-        "partition_id", "msg_offset", "window_start", "geoHash",
-        F.col("id").alias("customerID"), F.col("location").alias("customerLocation"),
-        "num_customers", "num_drivers", "surgePriceMultiplier",
-    )
+    return W.surge_pricing_windowed(windowed_events(spark, folder, seconds))
 
 
 def windowed_trips(spark: SparkSession, folder: str, seconds: float = 6) -> DataFrame:
@@ -137,16 +133,11 @@ def windowed_trips(spark: SparkSession, folder: str, seconds: float = 6) -> Data
 
 
 def trip_traffic_windowed(spark: SparkSession, folder: str, seconds: float = 6) -> DataFrame:
-    t = T.trips_with_cell_traffic(windowed_trips(spark, folder, seconds), ["window_start"])
-    return t.select(
-        "partition_id", "msg_offset", "window_start", "geoHash", "driverId",
-        "distanceCovered", "tripDuration", "speedPerKM", "trafficStatus",
-    )
+    return W.trip_traffic_windowed(windowed_trips(spark, folder, seconds))
 
 
 def congestion_windowed(spark: SparkSession, folder: str, seconds: float = 6) -> DataFrame:
-    c = T.cell_traffic(windowed_trips(spark, folder, seconds), ["window_start"])
-    return c.select("window_start", "geoHash", "trips", "speedPerKM", "trafficStatus")
+    return W.congestion_windowed(windowed_trips(spark, folder, seconds))
 
 
 def peak_surge_per_cell(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,11 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -64,3 +67,23 @@ def materialize(df):
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+@contextmanager
+def written(*frames: DataFrame) -> Iterator[list[DataFrame]]:
+    """The frames, each written once as Parquet under the shared folder and read
+    from there, for a job that uses them several times: columns that a step does
+    not need are not read again, and a lost executor repeats no parsing.  The
+    copies are deleted in the end."""
+    spark = frames[0].sparkSession
+    base = os.path.join(shared_dir(spark), "geosurge", "steps", uuid.uuid4().hex)
+    try:
+        copies = []
+        for i, df in enumerate(frames):
+            path = os.path.join(base, str(i))
+            df.write.parquet(path)
+            copies.append(spark.read.schema(df.schema).parquet(path))
+        yield copies
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(base)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
