@@ -10,10 +10,11 @@ before joining with requests avoids building every request x history pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geosurge.functions.stamps import stamp_columns
+from geosurge.sources.files import DEMAND_TOPIC
 
 BEHAVIOUR_COLUMNS = ["customerId", "buy_history", "search_history", "item", "recorded_date"]
 
@@ -106,6 +107,23 @@ def search_term_counts(behaviour: DataFrame) -> DataFrame:
     )
 
 
+def cell_search_interest(events: DataFrame, behaviour: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` phrases that most customers of each cell have in their newest search
+    histories; a customer belongs to every cell it requested a ride from.
+
+    Both sides of the join are distinct pairs, so each joined row is another
+    customer of a cell and phrase, and plain counts do.  They are summed up before
+    they are shuffled, which spreads a hub cell over all tasks; each of these also
+    ranks its share of a cell before the cell's best are compared.
+    """
+    customers = events.where(F.col("type") == DEMAND_TOPIC).select("geoHash", F.col("id").alias("customerId")).distinct()
+    histories = newest_behaviour_rows(behaviour).where("search_history != ''")
+    phrases = histories.select("customerId", F.explode(F.split("search_history", r" \| ", -1)).alias("phrase")).distinct()
+    counts = customers.join(phrases, "customerId").groupBy("geoHash", "phrase").agg(F.count(F.lit(1)).alias("customers"))
+    rank = F.row_number().over(Window.partitionBy("geoHash").orderBy(F.desc("customers"), "phrase"))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= k).select("geoHash", "rank", "phrase", "customers")
+
+
 BEHAVIOUR_CHECKS = [
     "null_customer_id",
     "padded_customer_id",

@@ -298,42 +298,32 @@ def late_messages(records: DataFrame, threshold_seconds: float = 6.0, bucket_off
 def driver_sessions(events: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     """Runs of a driver's supply reports with no gap over ``gap_minutes``.
 
-    Reports are first reduced per (driver, gap-wide time bucket).  Two reports
-    in one bucket are less than a gap apart, so sessions can only break
-    between buckets; a window over each driver's non-empty buckets (bounded by
-    the time span, not by report volume) chains them into sessions.  Distinct
-    cells per session come from distinct (driver, bucket, cell) rows.
+    Reports are first reduced per driver, gap-wide time bucket and cell.  Two
+    reports in one bucket are less than a gap apart, so sessions can only break
+    between buckets.  What is left of a driver is bounded by time, not by its
+    number of reports, and is shuffled once: windows over a driver's buckets name
+    each session by its first bucket, and sums by session stay where they are.
     """
     gap = int(round(gap_minutes * 60 * MICROS_PER_SECOND))
     s = events.where(F.col("type") == SUPPLY_TOPIC).select(
-        F.col("id").alias("driverId"), "ts", "geoHash", floor_to(F.col("ts"), gap).alias("_bucket")
+        F.col("id").alias("driverId"), F.unix_micros("ts").alias("_t"), "geoHash",
+        F.unix_micros(floor_to(F.col("ts"), gap)).alias("_bucket"),
     )
-    # Reports are counted as rows with a cell (every event has one) so that
-    # this branch and the distinct-cells branch share one scan.
-    buckets = s.groupBy("driverId", "_bucket").agg(
-        F.min("ts").alias("_min"), F.max("ts").alias("_max"), F.count_if(P.present(("geoHash",))).alias("_n")
+    parts = s.groupBy("driverId", "_bucket", "geoHash").agg(
+        F.min("_t").alias("_min"), F.max("_t").alias("_max"), F.count(F.lit(1)).alias("_n")
     )
     w = Window.partitionBy("driverId").orderBy("_bucket")
-    prev_max = F.lag("_max").over(w)
-    starts = buckets.withColumn(
-        "_new",
-        F.when(prev_max.isNull(), F.lit(1))
-        .when(F.unix_micros("_min") - F.unix_micros(prev_max) > F.lit(gap), F.lit(1))
-        .otherwise(F.lit(0)),
-    )
-    sess = starts.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    bucket_session = sess.select("driverId", "_bucket", "_sid")
-    totals = sess.groupBy("driverId", "_sid").agg(
-        F.min("_min").alias("session_start"), F.max("_max").alias("session_end"), F.sum("_n").alias("reports")
-    )
-    cells = (
-        s.select("driverId", "_bucket", "geoHash").distinct()
-        .join(bucket_session, ["driverId", "_bucket"], "inner")
-        .groupBy("driverId", "_sid").agg(F.count_distinct("geoHash").alias("cells"))
-    )
-    return totals.join(cells, ["driverId", "_sid"], "inner").select(
-        "driverId", "session_start", "session_end", F.col("reports").cast("long"), "cells"
+    before = F.max("_max").over(w.rangeBetween(Window.unboundedPreceding, -1))
+    since = F.min("_min").over(w.rangeBetween(0, 0)) - before
+    breaks = parts.repartition("driverId").withColumn("_break", F.when(since.isNull() | (since > gap), F.col("_bucket")))
+    named = breaks.withColumn("_session", F.max("_break").over(w.rangeBetween(Window.unboundedPreceding, 0)))
+    cells = named.groupBy("driverId", "_session", "geoHash").agg(
+        F.min("_min").alias("_min"), F.max("_max").alias("_max"), F.sum("_n").alias("_n")
     )
+    return cells.groupBy("driverId", "_session").agg(
+        F.timestamp_micros(F.min("_min")).alias("session_start"), F.timestamp_micros(F.max("_max")).alias("session_end"),
+        F.sum("_n").alias("reports"), F.count(F.lit(1)).alias("cells"),
+    ).drop("_session")
 
 
 def sliding_surge(events: DataFrame, length_seconds: float = 60, slide_seconds: float = 6) -> DataFrame:

@@ -11,10 +11,12 @@ from geosurge.operators import pricing as P
 from geosurge.operators import reports as Rp
 from geosurge.operators import traffic as T
 from geosurge.operators import windows as W
+from geosurge.operators.dispatch import driver_idle_time as driver_idle
 from geosurge.plans.rides import events, parsed_trips
 from geosurge.sources.files import DEMAND_TOPIC, SUPPLY_TOPIC
 from geosurge.sources.kafka import write_topic
 from geosurge.sources.tables import read_customer_behaviour, read_ride_messages
+from geosurge.sources.workspace import materialize
 
 
 def cell_surge_hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,7 +36,7 @@ def supply_only_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_request_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return Rp.customer_request_counts(events(spark, folder))
+    return Rp.customer_request_counts(events(spark, folder, DEMAND_TOPIC))
 
 
 def customer_surge_exposure(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +44,7 @@ def customer_surge_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return Rp.unmatched_requests(events(spark, folder), read_customer_behaviour(spark, folder))
+    return Rp.unmatched_requests(events(spark, folder, DEMAND_TOPIC), read_customer_behaviour(spark, folder))
 
 
 def driver_trip_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,19 +52,19 @@ def driver_trip_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_driver_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return Rp.latest_driver_positions(events(spark, folder))
+    return Rp.latest_driver_positions(events(spark, folder, SUPPLY_TOPIC))
 
 
 def distinct_customers_per_cell(spark: SparkSession, folder: str) -> DataFrame:
-    return Rp.distinct_customers_per_cell(events(spark, folder))
+    return Rp.distinct_customers_per_cell(events(spark, folder, DEMAND_TOPIC))
 
 
 def approx_distinct_customers_per_cell(spark: SparkSession, folder: str) -> DataFrame:
-    return Rp.approx_distinct_per_cell(events(spark, folder), DEMAND_TOPIC, "requests", "customers_estimate")
+    return Rp.approx_distinct_per_cell(events(spark, folder, DEMAND_TOPIC), DEMAND_TOPIC, "requests", "customers_estimate")
 
 
 def approx_distinct_drivers_per_cell(spark: SparkSession, folder: str) -> DataFrame:
-    return Rp.approx_distinct_per_cell(events(spark, folder), SUPPLY_TOPIC, "reports", "drivers_estimate")
+    return Rp.approx_distinct_per_cell(events(spark, folder, SUPPLY_TOPIC), SUPPLY_TOPIC, "reports", "drivers_estimate")
 
 
 def surge_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +76,7 @@ def trip_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def driver_cell_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return Rp.driver_cell_coverage(events(spark, folder))
+    return Rp.driver_cell_coverage(events(spark, folder, SUPPLY_TOPIC))
 
 
 def cell_counts_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +93,12 @@ def late_messages(spark: SparkSession, folder: str, threshold_seconds: float = 6
 
 
 def driver_sessions(spark: SparkSession, folder: str, gap_minutes: float = 30.0) -> DataFrame:
-    return Rp.driver_sessions(events(spark, folder), gap_minutes)
+    return Rp.driver_sessions(events(spark, folder, SUPPLY_TOPIC), gap_minutes)
+
+
+def driver_idle_time(spark: SparkSession, folder: str, gap_minutes: float = 30.0) -> DataFrame:
+    """Minutes between the sessions of each driver, by day."""
+    return driver_idle(driver_sessions(spark, folder, gap_minutes))
 
 
 def congestion_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +140,7 @@ def windowed_trips(spark: SparkSession, folder: str, seconds: float = 6) -> Data
 
 
 def trip_traffic_windowed(spark: SparkSession, folder: str, seconds: float = 6) -> DataFrame:
-    return W.trip_traffic_windowed(windowed_trips(spark, folder, seconds))
+    return W.trip_traffic_windowed(materialize(windowed_trips(spark, folder, seconds)))
 
 
 def congestion_windowed(spark: SparkSession, folder: str, seconds: float = 6) -> DataFrame:

@@ -22,9 +22,11 @@ from geosurge.functions.traffic import rounded_ratio, speed_index, traffic_class
 from geosurge.operators import ingest as I
 from geosurge.operators import pricing as P
 from geosurge.operators import words as W
+from geosurge.operators.behaviour import behaviour_messages
 from geosurge.operators.snapshot import VersionedTable
 from geosurge.plans.jobs import PRICING_OUTPUTS, pricing_outputs_from_classified
 from geosurge.sources.files import load_lines
+from geosurge.sources.workspace import written
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -135,13 +137,20 @@ def read_word_counts(spark: SparkSession, table_path: str) -> DataFrame:
     return t.select("word", "count")
 
 
-def start_word_count_per_batch(stream: DataFrame, out_path: str, checkpoint: str, trigger="2 seconds") -> StreamingQuery:
+def start_word_count_per_batch(
+    stream: DataFrame, out_path: str, checkpoint: str, trigger="2 seconds", deduplicate: bool = True
+) -> StreamingQuery:
     """Token counts of each micro-batch alone (not cumulative), written as
-    ``batch_id=<n>`` folders that a replayed batch overwrites."""
-    lines = stream.dropDuplicates(list(W.WORD_KEY))
+    ``batch_id=<n>`` folders that a replayed batch overwrites.
+
+    ``deduplicate`` drops records that an earlier batch had, which keeps the key of
+    every record in the state store; without it only copies within a batch go.
+    """
+    use_rocksdb_state(stream.sparkSession)
+    lines = stream.dropDuplicates(list(W.WORD_KEY)) if deduplicate else stream
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        toks = batch.select(F.explode(space_tokens(F.col("value"))).alias("word"))
+        toks = batch.dropDuplicates(list(W.WORD_KEY)).select(F.explode(space_tokens(F.col("value"))).alias("word"))
         W.word_count(toks).write.mode("overwrite").parquet(os.path.join(out_path, f"batch_id={batch_id}"))
 
     w = lines.writeStream.option("checkpointLocation", checkpoint)
@@ -149,27 +158,38 @@ def start_word_count_per_batch(stream: DataFrame, out_path: str, checkpoint: str
 
 
 def start_pricing_stream(
-    stream: DataFrame, behaviour_source, out_path: str, checkpoint: str, trigger="6 seconds"
+    stream: DataFrame, behaviour_source, out_path: str, checkpoint: str, trigger="6 seconds", sinks=(), deduplicate: bool = True
 ) -> StreamingQuery:
     """Run the pricing outputs on every micro-batch of the ride topics.
 
-    The batch is persisted once and feeds all five outputs; the lookup table
-    is read afresh for each batch (``behaviour_source`` is a function of the
+    The batch is parsed and written once and feeds all five outputs; the lookup
+    table is read afresh for each batch (``behaviour_source`` is a function of the
     session returning it).  Outputs go to ``<out>/<name>/batch_id=<n>`` and a
     replayed batch overwrites its own folders.  One stamp per batch.
+
+    Every output, and the messages made from ``latest_behaviour`` as
+    ``behaviour_messages``, is then handed to each of ``sinks`` with the batch's
+    number (see ``sources.sinks``), which makes a replayed batch replace its rows
+    there.  ``deduplicate`` is as in ``start_word_count_per_batch``.
     """
-    records = stream.where(F.col("topic").isin(*I.RIDE_TOPICS)).dropDuplicates(list(I.RECORD_KEY))
+    use_rocksdb_state(stream.sparkSession)
+    records = stream.where(F.col("topic").isin(*I.RIDE_TOPICS))
+    if deduplicate:
+        records = records.dropDuplicates(list(I.RECORD_KEY))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        classified = I.classify_records(batch).persist()
-        try:
-            as_of = dt.datetime.now(dt.timezone.utc)
-            outs = pricing_outputs_from_classified(classified, behaviour_source(spark), as_of)
+        with written(I.classify_records(batch), behaviour_source(spark)) as (classified, behaviour):
+            outs = pricing_outputs_from_classified(classified, behaviour, dt.datetime.now(dt.timezone.utc))
+            stored = {}
             for name in PRICING_OUTPUTS:
-                outs[name].write.mode("overwrite").parquet(os.path.join(out_path, name, f"batch_id={batch_id}"))
-        finally:
-            classified.unpersist()
+                path = os.path.join(out_path, name, f"batch_id={batch_id}")
+                outs[name].write.mode("overwrite").parquet(path)
+                stored[name] = spark.read.schema(outs[name].schema).parquet(path)
+        stored["behaviour_messages"] = behaviour_messages(stored["latest_behaviour"])
+        for sink in sinks:
+            for name, rows in stored.items():
+                sink.replace(name, rows, batch_id)
 
     w = records.writeStream.option("checkpointLocation", checkpoint)
     return _trigger(w.foreachBatch(per_batch), trigger).start()

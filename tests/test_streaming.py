@@ -208,3 +208,73 @@ def test_late_record_counts_in_its_own_window(spark, work):
         (dt.datetime(2026, 3, 2, 7, 59, 54), 1, None),
         (dt.datetime(2026, 3, 2, 8, 0, 6), 1, 1),
     ]
+
+
+class Kept:
+    """Stands in for a table or topic: keeps rows by output and batch, and can
+    fail once after it has taken some."""
+
+    def __init__(self, fail_at=None):
+        self.rows, self.calls, self.fail_at = {}, [], fail_at
+
+    def replace(self, output, rows, batch):
+        self.calls.append((output, batch))
+        self.rows[output, batch] = rows.count()
+        if output == self.fail_at:
+            self.fail_at = None
+            raise RuntimeError("lost")
+
+
+def test_replayed_batch_reaches_sinks_once(spark, odd, work):
+    from geosurge.sources.tables import read_customer_behaviour
+
+    src = _src(work, "src")
+    _split_into_files(read_ride_messages(spark, odd), src, 2)
+    out, ckpt, sink = os.path.join(work, "out"), os.path.join(work, "ckpt"), Kept("trip_traffic")
+
+    def run():
+        stream = stream_table(spark, src, "ride_messages", max_files_per_trigger=1)
+        _run(S.start_pricing_stream, stream, lambda s: read_customer_behaviour(s, odd), out, ckpt, "availableNow", [sink])
+
+    with pytest.raises(Exception, match="lost"):
+        run()
+    run()
+    outputs = {name for name, _ in sink.rows}
+    assert outputs == {"surge_pricing", "latest_behaviour", "trip_traffic", "cell_congestion", "message_rejects", "behaviour_messages"}
+    batches = {b for _, b in sink.rows}
+    assert sink.calls.count(("trip_traffic", 0)) == 2 and set(sink.rows) == {(name, b) for name in outputs for b in batches}
+    for name in outputs - {"behaviour_messages"}:
+        assert spark.read.parquet(os.path.join(out, name)).count() == sum(sink.rows[name, b] for b in batches)
+
+
+def test_messages_of_a_batch_have_names_that_last(spark):
+    from geosurge.sources.sinks import TopicSink
+
+    # Keys and searches are made up for the test.
+    rows = spark.createDataFrame([("1", "shoes"), ("1", "shoes"), (None, "hats")], "key STRING, value STRING")
+    sink = TopicSink("none:9092", {"behaviour_messages": "customerbehaviour"}, {"behaviour_messages": "key"})
+    first, again = (
+        sorted((m.key or "", m.value, bytes(m.headers[1].value), bytes(m.headers[2].value)) for m in df.collect())
+        for df in (sink.messages("behaviour_messages", r, 7) for r in (rows, rows.repartition(3)))
+    )
+    assert first == again and len({m[3] for m in first}) == 3 and {m[2] for m in first} == {b"7"}
+
+
+def test_stream_resumes_in_a_new_process(spark, odd, work):
+    import subprocess
+    import sys
+
+    from geosurge.plans import streams
+
+    before = {tuple(r) for r in streams.congestion_stream(spark, odd, state_dir=work).collect()}
+    code = (
+        "import sys; from pyspark.sql import SparkSession; from geosurge.plans import streams\n"
+        "s = SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false')"
+        ".config('spark.sql.session.timeZone', 'UTC').config('spark.sql.shuffle.partitions', '8').getOrCreate()\n"
+        "print('rows', streams.congestion_stream(s, *sys.argv[1:2], state_dir=sys.argv[2]).count())"
+    )
+    done = subprocess.run([sys.executable, "-c", code, odd, work], capture_output=True, text=True, check=True)
+    assert f"rows {len(before)}" in done.stdout
+    assert len(os.listdir(os.path.join(work, "checkpoint", "commits"))) == len(os.listdir(os.path.join(work, "checkpoint", "offsets")))
+    versions = [v for v in os.listdir(os.path.join(work, "table")) if v.startswith("version=")]
+    assert versions == ["version=0"]
