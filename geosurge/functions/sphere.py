@@ -31,15 +31,15 @@ def arc_km(a: Column, b: Column) -> Column:
     return F.when(km < 1e-6, F.lit(0.0)).otherwise(km)
 
 
-def cube(point: Column, km: float) -> Column:
-    """The cube of a grid with sides of ``2 * km`` that holds a point."""
-    return F.struct(*[F.floor(point[a] * (RADIUS_KM / (2 * km))).alias(a) for a in AXES])
+def cube(point: Column, km: float, width: float = 2.0) -> Column:
+    """The cube of a grid with sides of ``width * km`` that holds a point."""
+    return F.struct(*[F.floor(point[a] * (RADIUS_KM / (width * km))).alias(a) for a in AXES])
 
 
-def cubes_within(point: Column, km: float) -> Column:
+def cubes_within(point: Column, km: float, width: float = 2.0) -> Column:
     """ARRAY of the cubes of the same grid that hold all points up to ``km`` away:
-    one or two along each axis, eight at most."""
-    side, reach = RADIUS_KM / (2 * km), 0.5 + 1e-6
+    eight at most if ``width`` is at least 2, and the fewer the greater it is."""
+    side, reach = RADIUS_KM / (width * km), 1 / width + 1e-6
 
     def along(axis: str) -> Column:
         return F.sequence(F.floor(point[axis] * side - reach), F.floor(point[axis] * side + reach))

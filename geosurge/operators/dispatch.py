@@ -163,6 +163,7 @@ def shareable_trips(trips: DataFrame, max_minutes: float = 10.0, max_km: float =
     ended as near to its end.
 
     Trips meet by a slice of time, the cube of their start and the cube of their end.
+    The last and the time are cut coarsely, which leaves most trips one copy of each.
     """
     reach = round(max_minutes * MICROS_PER_MINUTE)
     started = F.unix_micros("ts") - F.round(F.col("tripDuration") * MICROS_PER_MINUTE).cast("long")
@@ -171,17 +172,17 @@ def shareable_trips(trips: DataFrame, max_minutes: float = 10.0, max_km: float =
         parts = point_parts(F.col(f"{end}Location"))
         df = df.withColumn(end, unit_vector(decimal_number(F.get(parts, 0)), decimal_number(F.get(parts, 1))))
     df = materialize(df.select(*POSITION, "driverId", "distanceCovered", "start", "source", "destination"))
-    side = max(reach, 1)
+    side, wide = max(4 * reach, 1), 8.0
     others = df.select(
         F.col("driverId").alias("o_driver"), F.col("start").alias("o_start"), F.col("source").alias("o_source"),
         F.col("destination").alias("o_destination"), _slice(F.col("start"), side).alias("slice"),
-        cube(F.col("source"), max_km).alias("source_cube"), cube(F.col("destination"), max_km).alias("destination_cube"),
+        cube(F.col("source"), max_km).alias("source_cube"), cube(F.col("destination"), max_km, wide).alias("destination_cube"),
     )
     slices = F.sequence(_slice(F.col("start") - F.lit(reach), side), _slice(F.col("start") + F.lit(reach), side))
     near = (
         df.withColumn("slice", F.explode(slices))
         .withColumn("source_cube", F.explode(cubes_within(F.col("source"), max_km)))
-        .withColumn("destination_cube", F.explode(cubes_within(F.col("destination"), max_km)))
+        .withColumn("destination_cube", F.explode(cubes_within(F.col("destination"), max_km, wide)))
         .join(others, ["slice", "source_cube", "destination_cube"])
         .where("driverId != o_driver")
         .where(F.abs(F.col("start") - F.col("o_start")) <= reach)
