@@ -1,19 +1,18 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are compared without case, punctuation and the values of digits.  Near
-lines have pieces of text in common: five characters in short lines, two or three
-successive words in longer ones.  Each distinct line enters the lists of its
-rarest pieces, so many that similar lines must meet in some; pieces of no other
-line need no list.
-
-Lines that meet often enough are compared by edit distance.  While many lines
-share lists, each list is compared with one of its lines first, and what is linked
-forms a group.  In the end all pairs of different groups are compared.  Of each
-group, the first occurrence stays.
-
-Short lines within the edit distance always meet.  Longer ones do if a tenth of
-their pieces is left whole, as after any change of a few words; only letters
-changed all over a line can break more.
+lines meet in lists.  A line's pairs of successive words are hashed and sorted, and
+every list it enters is named by two hashes that follow each other, one for each
+section of their range: lines that share most pairs of words share some such two,
+while lines that only share common words do not.  Long lines enter eight lists, and
+shorter ones more for their length.  Short lines, and those without spaces, enter the
+lists of their rarest runs of five characters instead, so many that lines within
+the edit distance must meet.
+
+Lines that meet are compared by edit distance.  While many lines share lists, each
+list is compared with one of its lines first, and what is linked forms a group.  In
+the end all pairs of different groups are compared.  Of each group, the first
+occurrence stays.
 
 Only DataFrame functions are used.  No group is collected or paired with itself.
 """
@@ -21,7 +20,6 @@ Only DataFrame functions are used.  No group is collected or paired with itself.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +29,14 @@ from geosurge.llm.storage import keep, let
 
 #: Characters in a piece of a short line.
 GRAM = 5
-#: Up to so many characters lines are cut into characters, then into two and three words.
-SHORT, MEDIUM = 40, 120
-#: Of the pieces that two lines must share, so many must be found in lists.
+#: Up to so many characters a line is short.
+SHORT = 40
+#: Lines of fewer words have their range of hashes cut into more sections.
+SECTIONS = ((16, 32), (40, 16))
+FEWEST = 8
+#: Slots that needed lines are marked in, to read no other texts: a bounded table.
+SLOTS = 1 << 20
+#: Of the pieces that two short lines must share, so many must be found in lists.
 MEETINGS = 3
 #: Pairs per distinct line, of different groups in a common list, up to which all are compared.
 PAIRS_A_LINE = 32
@@ -58,38 +61,45 @@ def _named(lines: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(distinct: DataFrame, similarity: float) -> DataFrame:
-    """(h1, chars, shared, n, pieces): hashes of each line's n distinct pieces, of which
-    a similar line has at least ``shared``.  Lines near a limit of length are cut both
-    ways, and so are those with few spaces, as in Chinese."""
-    split = F.split("plain", " ")
-    few, many = F.size(split) * 12 <= F.col("chars"), F.size(split) * 24 >= F.col("chars")
+def _by_characters() -> Column:
+    """Whether a line is cut into characters.  Lines that are similar to a short
+    one are, and so are those with few spaces, as in Chinese."""
+    return F.size(F.split("plain", " ")) * 12 <= F.col("chars")
+
+
+def _word_lists(plain: Column) -> Column:
+    """Names of the lists that a line of words enters."""
+    words = F.split(plain, " ")
+    pairs = let(words, lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1))))
+    bits = F.lit(64 - FEWEST.bit_length() + 1)
+    for most, sections in reversed(SECTIONS):
+        bits = F.when(F.size(words) < most, F.lit(64 - sections.bit_length() + 1)).otherwise(bits)
+
+    def named(x: Column) -> Column:
+        h, bits = x["h"], x["bits"]
+        section = lambda y: F.call_function("shiftright", y, bits)
+        first = lambda y, i: (i == 0) | (section(F.get(h, i - 1)) != section(y))
+        return F.array_compact(
+            F.transform(h, lambda y, i: F.when(first(y, i), F.xxhash64(y, F.get(h, (i + 1) % F.size(h)))))
+        )
+
+    return let(F.struct(F.sort_array(F.array_distinct(pairs)).alias("h"), bits.cast("int").alias("bits")), named)
+
+
+def _character_lists(lines: DataFrame, similarity: float) -> DataFrame:
+    """(key, slot, h1, chars, size, meetings): the lists that each line enters by its
+    rarest runs of characters.  A list holds lines of similar length only: each enters
+    under its size and the next."""
     grams = F.transform(
         F.sequence(F.lit(1), F.greatest(F.col("chars") - GRAM + 1, F.lit(1))),
         lambda i: F.xxhash64(F.substring("plain", i, F.lit(GRAM))),
     )
-    runs = lambda n: let(split, lambda words: F.transform(words, lambda _, i: F.xxhash64(F.lit(n), *[F.get(words, i + k) for k in range(n)])))
     edits = F.floor(F.col("chars") / similarity * (1 - similarity) + 1e-9)
-    within = lambda low, high: (F.col("chars") > low) & (F.col("chars") * similarity <= high)
-    cuts = [
-        (within(0, SHORT) | few, grams, F.col("n") - edits * GRAM),
-        (within(SHORT, MEDIUM) & many, runs(2), F.floor(F.col("n") / 10)),
-        ((F.col("chars") > MEDIUM) & many, runs(3), F.floor(F.col("n") / 10)),
-    ]
-    parts = [
-        distinct.where(which).select("h1", "chars", F.array_distinct(pieces).alias("pieces")).withColumn("n", F.size("pieces"))
-        .select("h1", "chars", F.greatest(shared, F.lit(1)).cast("int").alias("shared"), "n", "pieces")
-        for which, pieces, shared in cuts
-    ]
-    return reduce(DataFrame.union, parts)
-
-
-def _lists(distinct: DataFrame, similarity: float) -> DataFrame:
-    """(key, slot, h1, chars, size, meetings): the lists that each line enters.  A list
-    holds lines of similar length only: each enters under its size and the next."""
-    pieces = _pieces(distinct, similarity).select("h1", "chars", "shared", "n", F.explode_outer("pieces").alias("piece"))
+    cut = lines.select("h1", "chars", F.array_distinct(grams).alias("pieces"), edits.alias("edits"))
+    shared = F.greatest(F.size("pieces") - F.col("edits") * GRAM, F.lit(1)).cast("int").alias("shared")
+    pieces = cut.select("h1", "chars", shared, F.explode("pieces").alias("piece"))
     uses = pieces.groupBy("piece").agg(F.count("*").alias("uses")).where("uses > 1")
-    ranked = pieces.join(uses, "piece").groupBy("h1", "chars", "shared", "n").agg(
+    ranked = pieces.join(uses, "piece").groupBy("h1", "chars", "shared").agg(
         F.sort_array(F.collect_list(F.struct("uses", "piece"))).alias("ranked")
     )
     # pieces of no other line are the rarest; their lists would have one entry
@@ -101,6 +111,30 @@ def _lists(distinct: DataFrame, similarity: float) -> DataFrame:
     return slots.select(F.xxhash64("x.piece", "slot").alias("key"), "slot", "h1", "chars", "size", "meetings")
 
 
+def _lists(named: DataFrame, similarity: float) -> DataFrame:
+    """All lists with more than one line.  Those of words hold lines of any length;
+    their slot is null."""
+    long = named.where(~_by_characters() & (F.col("chars") > SHORT)).select("h1", "chars", _word_lists(F.col("plain")).alias("keys"))
+    # a line that occurs very often is one before anything is shuffled
+    entries = long.groupBy("h1", "chars").agg(F.first("keys").alias("keys")).select(F.explode("keys").alias("key"), "h1", "chars")
+    common = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    none = F.lit(None).cast("int")
+    by_words = entries.join(common, "key").select("key", none.alias("slot"), "h1", "chars", none.alias("size"), F.lit(1).alias("meetings"))
+    short = named.where(_by_characters() | (F.col("chars") * similarity <= SHORT))
+    texts = short.groupBy("h1", "chars").agg(F.first("plain").alias("plain"))
+    return by_words.union(_character_lists(texts, similarity))
+
+
+def _texts_of(pairs: DataFrame, named: DataFrame) -> DataFrame:
+    """(h1, plain) of the lines in ``pairs``.  Most other lines are left out before
+    anything is shuffled, by a table of marked slots that can't outgrow ``SLOTS``."""
+    slot = lambda h1: F.pmod(h1, F.lit(SLOTS)).cast("int")
+    needed = pairs.select(F.explode(F.array("h1", "other")).alias("h1")).distinct()
+    marked = F.broadcast(needed.select(slot(F.col("h1")).alias("slot")).distinct())
+    few = named.withColumn("slot", slot(F.col("h1"))).join(marked, "slot", "left_semi")
+    return few.groupBy("h1").agg(F.first("plain").alias("plain")).join(needed, "h1", "left_semi")
+
+
 def _distance(a: Column, b: Column, most: Column) -> Column:
     """Edit distance, or -1 if above ``most``.  What both lines begin or end with is
     cut off first: it changes no distance, and near lines are mostly that."""
@@ -118,18 +152,18 @@ def _distance(a: Column, b: Column, most: Column) -> Column:
     return let(let(lines, without_start), lambda x: F.call_function("levenshtein", x["a"], x["b"], x["most"]))
 
 
-def near_links(distinct: DataFrame, similarity: float) -> DataFrame:
-    """(a, b): similar lines (h1), enough of them to connect all that are linked."""
-    n, turn, stalled = distinct.count(), 0, False
-    texts = distinct.select("h1", "plain")
-    others = distinct.select(F.col("h1").alias("other"), F.col("plain").alias("lead"))
-    found = distinct.select(F.col("h1").alias("a"), F.col("h1").alias("b")).limit(0)
-    rows = keep(_lists(distinct, similarity)).withColumn("group", F.col("h1"))
+def near_links(named: DataFrame, n: int, similarity: float) -> DataFrame:
+    """(a, b): similar lines (h1), enough of them to connect all that are linked.
+    ``named`` holds ``n`` different lines, each any number of times."""
+    turn, stalled = 0, False
+    found = named.select(F.col("h1").alias("a"), F.col("h1").alias("b")).limit(0)
+    rows = keep(_lists(named, similarity)).withColumn("group", F.col("h1"))
     facts = ["h1", "chars", "size", "meetings", "group"]
     as_other = [F.col(c).alias("other" if c == "h1" else f"other_{c}") for c in facts]
     shorter, longer = F.least("chars", "other_chars"), F.greatest("chars", "other_chars")
-    # lines of one size share two lists for each piece; one of them counts
-    possible = (F.col("group") != F.col("other_group")) & (shorter >= longer * similarity - 1e-9) & (F.col("slot") == F.greatest("size", "other_size"))
+    # short lines of one size share two lists for each piece; one of them counts
+    once = F.col("slot").isNull() | (F.col("slot") == F.greatest("size", "other_size"))
+    possible = (F.col("group") != F.col("other_group")) & (shorter >= longer * similarity - 1e-9) & once
     most = F.floor(F.greatest(F.length("plain"), F.length("lead")) * (1 - similarity) + 1e-9).cast("int")
     while True:
         one = F.min(F.struct(F.xxhash64("h1", F.lit(turn)).alias("h"), *facts)).alias("one")
@@ -147,7 +181,9 @@ def near_links(distinct: DataFrame, similarity: float) -> DataFrame:
         met = rows.join(against, "key").where(possible & ordered).groupBy("h1", "other").agg(
             F.count("*").alias("met"), F.min(F.least("meetings", "other_meetings")).alias("enough")
         ).where("met >= enough").select("h1", "other")
-        compared = met.join(texts, "h1").join(others, "other")
+        met = keep(met)
+        texts = keep(_texts_of(met, named), "zstd")
+        compared = met.join(texts, "h1").join(texts.select(F.col("h1").alias("other"), F.col("plain").alias("lead")), "other")
         near = compared.where(_distance(F.col("plain"), F.col("lead"), most) >= 0)
         near = keep(near.select(F.col("h1").alias("a"), F.col("other").alias("b")))
         found = found.union(near)
@@ -170,10 +206,10 @@ def repeated_lines(
     no row.  Rows that repeat an id and text count as one document.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    named = keep(_named(text_lines(texts))).where("chars > 0")
+    named = keep(_named(text_lines(texts)).where("chars > 0"), "zstd")
     place = F.struct("doc_id", "line_no")
-    distinct = keep(named.groupBy("h1", "h2", "chars").agg(F.min(place).alias("first"), F.first("plain").alias("plain")))
-    groups = components(near_links(distinct, similarity))
+    distinct = keep(named.groupBy("h1", "h2", "chars").agg(F.min(place).alias("first")))
+    groups = components(near_links(named, distinct.count(), similarity))
     grouped = distinct.join(groups, distinct["h1"] == groups["id"], "left")
     merged = grouped.where("component is not null").select("component", "first").union(
         distinct.join(groups.select("component").distinct(), F.col("h1") == F.col("component")).select("component", "first")

@@ -20,13 +20,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def keep(df: DataFrame) -> DataFrame:
+def keep(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to a new folder under the shared checkpoint folder and
     return a DataFrame that reads it, so that later steps and lost executors
-    never repeat the work behind it."""
+    never repeat the work behind it.  ``zstd`` suits columns of text."""
     spark = df.sparkSession
     path = os.path.join(shared_dir(spark), "corpus", uuid.uuid4().hex)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
