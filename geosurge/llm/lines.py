@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geosurge.llm.components import components
-from geosurge.llm.storage import keep, let
+from geosurge.llm.storage import keep, let, matching
 
 #: Characters in a piece of a short line.
 GRAM = 5
@@ -34,8 +34,6 @@ SHORT = 40
 #: Lines of fewer words have their range of hashes cut into more sections.
 SECTIONS = ((16, 32), (40, 16))
 FEWEST = 8
-#: Slots that needed lines are marked in, to read no other texts: a bounded table.
-SLOTS = 1 << 20
 #: Of the pieces that two short lines must share, so many must be found in lists.
 MEETINGS = 3
 #: Pairs per distinct line, of different groups in a common list, up to which all are compared.
@@ -125,16 +123,6 @@ def _lists(named: DataFrame, similarity: float) -> DataFrame:
     return by_words.union(_character_lists(texts, similarity))
 
 
-def _texts_of(pairs: DataFrame, named: DataFrame) -> DataFrame:
-    """(h1, plain) of the lines in ``pairs``.  Most other lines are left out before
-    anything is shuffled, by a table of marked slots that can't outgrow ``SLOTS``."""
-    slot = lambda h1: F.pmod(h1, F.lit(SLOTS)).cast("int")
-    needed = pairs.select(F.explode(F.array("h1", "other")).alias("h1")).distinct()
-    marked = F.broadcast(needed.select(slot(F.col("h1")).alias("slot")).distinct())
-    few = named.withColumn("slot", slot(F.col("h1"))).join(marked, "slot", "left_semi")
-    return few.groupBy("h1").agg(F.first("plain").alias("plain")).join(needed, "h1", "left_semi")
-
-
 def _distance(a: Column, b: Column, most: Column) -> Column:
     """Edit distance, or -1 if above ``most``.  What both lines begin or end with is
     cut off first: it changes no distance, and near lines are mostly that."""
@@ -182,7 +170,8 @@ def near_links(named: DataFrame, n: int, similarity: float) -> DataFrame:
             F.count("*").alias("met"), F.min(F.least("meetings", "other_meetings")).alias("enough")
         ).where("met >= enough").select("h1", "other")
         met = keep(met)
-        texts = keep(_texts_of(met, named), "zstd")
+        needed = met.select(F.explode(F.array("h1", "other")).alias("h1")).distinct()
+        texts = keep(matching(named.select("h1", "plain"), "h1", needed).groupBy("h1").agg(F.first("plain").alias("plain")), "zstd")
         compared = met.join(texts, "h1").join(texts.select(F.col("h1").alias("other"), F.col("plain").alias("lead")), "other")
         near = compared.where(_distance(F.col("plain"), F.col("lead"), most) >= 0)
         near = keep(near.select(F.col("h1").alias("a"), F.col("other").alias("b")))

@@ -30,6 +30,21 @@ def keep(df: DataFrame, compression: str = "snappy") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Slots that needed values are marked in by ``matching``.
+SLOTS = 1 << 20
+
+
+def matching(df: DataFrame, column: str, needed: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is in ``needed``, a table of that column.
+
+    Most other rows are left out before anything is shuffled, by a broadcast table
+    of marked slots that can't outgrow ``SLOTS``, however much is needed."""
+    slot = F.pmod(F.xxhash64(column), F.lit(SLOTS)).cast("int").alias("_slot")
+    marked = F.broadcast(needed.select(slot).distinct())
+    few = df.select("*", slot).join(marked, "_slot", "left_semi").drop("_slot")
+    return few.join(needed, column, "left_semi")
+
+
 def numbered(df: DataFrame, *order: Column, name: str = "ordinal") -> DataFrame:
     """``df`` with each row's 0-based place in the order given, without sorting
     everything in one task: rows are sorted by ranges, and a range's rows count
