@@ -1,13 +1,12 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are compared without case, punctuation and the values of digits.  Near
-lines meet in lists.  A line's pairs of successive words are hashed and sorted, and
-every list it enters is named by two hashes that follow each other, one for each
-section of their range: lines that share most pairs of words share some such two,
-while lines that only share common words do not.  Long lines enter eight lists, and
-shorter ones more for their length.  Short lines, and those without spaces, enter the
-lists of their rarest runs of five characters instead, so many that lines within
-the edit distance must meet.
+lines meet in lists.  A line's runs of two or three successive words are hashed, and
+each two that follow each other among its least hashes name a list: lines that share
+most runs share some such two, while lines that only share common words do not.  So a
+line enters some eleven lists, or twice as many if it has few words.  Short lines, and those
+without spaces, enter the lists of their rarest runs of five characters instead, so
+many that lines within the edit distance must meet.
 
 Lines that meet are compared by edit distance.  While many lines share lists, each
 list is compared with one of its lines first, and what is linked forms a group.  In
@@ -25,19 +24,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geosurge.llm.components import components
-from geosurge.llm.storage import keep, let, matching
+from geosurge.llm.storage import forget, keep, let, matching
 
 #: Characters in a piece of a short line.
 GRAM = 5
 #: Up to so many characters a line is short.
 SHORT = 40
-#: Lines of fewer words have their range of hashes cut into more sections.
-SECTIONS = ((16, 32), (40, 16))
-FEWEST = 8
+#: Least hashes of a line's runs of three words that name its lists.  Lines of about
+#: FEW_WORDS words or fewer have twice as many, of pairs of words.
+LEAST, FEW_WORDS = 12, 24
+#: Letters that are counted to rule out lines before they are compared.
+LETTERS = "etaoinsrhldu"
 #: Of the pieces that two short lines must share, so many must be found in lists.
 MEETINGS = 3
 #: Pairs per distinct line, of different groups in a common list, up to which all are compared.
-PAIRS_A_LINE = 32
+PAIRS_A_LINE = 8
 
 
 def normalised(line: Column) -> Column:
@@ -66,22 +67,33 @@ def _by_characters() -> Column:
 
 
 def _word_lists(plain: Column) -> Column:
-    """Names of the lists that a line of words enters."""
-    words = F.split(plain, " ")
-    pairs = let(words, lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1))))
-    bits = F.lit(64 - FEWEST.bit_length() + 1)
-    for most, sections in reversed(SECTIONS):
-        bits = F.when(F.size(words) < most, F.lit(64 - sections.bit_length() + 1)).otherwise(bits)
-
-    def named(x: Column) -> Column:
-        h, bits = x["h"], x["bits"]
-        section = lambda y: F.call_function("shiftright", y, bits)
-        first = lambda y, i: (i == 0) | (section(F.get(h, i - 1)) != section(y))
-        return F.array_compact(
-            F.transform(h, lambda y, i: F.when(first(y, i), F.xxhash64(y, F.get(h, (i + 1) % F.size(h)))))
-        )
+    """Names of the lists that a line of words enters.  Lines near the limit of length
+    are cut both ways."""
+
+    def named(words: Column, run: int, n: int) -> Column:
+        runs = F.transform(words, lambda x, i: F.xxhash64(x, *[F.get(words, i + k) for k in range(1, run)]))
+        least = F.slice(F.sort_array(runs), F.lit(1), F.lit(n))
+        return let(least, lambda h: F.transform(F.slice(h, F.lit(1), F.size(h) - 1), lambda y, i: F.xxhash64(y, F.get(h, i + 1))))
+
+    def both(words: Column) -> Column:
+        none = F.array().cast("array<bigint>")
+        few = F.when(F.size(words) < FEW_WORDS * 1.2, named(words, 2, 2 * LEAST)).otherwise(none)
+        many = F.when(F.size(words) > FEW_WORDS / 1.2, named(words, 3, LEAST)).otherwise(none)
+        return F.array_distinct(F.concat(few, many))
+
+    return let(F.split(plain, " "), both)
+
+
+def _letters(plain: Column) -> Column:
+    """How often each of some frequent letters occurs, and all other characters."""
+    counts = [F.length(plain) - F.length(F.replace(plain, F.lit(x), F.lit(""))) for x in LETTERS]
+    return let(F.array(*counts), lambda n: F.concat(n, F.array(F.length(plain) - F.aggregate(n, F.lit(0), lambda a, b: a + b))))
+
 
-    return let(F.struct(F.sort_array(F.array_distinct(pairs)).alias("h"), bits.cast("int").alias("bits")), named)
+def _least_distance(a: Column, b: Column) -> Column:
+    """Edits needed at least, from how often letters occur in two lines."""
+    surplus = lambda x, y: F.aggregate(F.zip_with(x, y, lambda m, n: F.greatest(m - n, F.lit(0))), F.lit(0), lambda s, n: s + n)
+    return F.greatest(surplus(a, b), surplus(b, a))
 
 
 def _character_lists(lines: DataFrame, similarity: float) -> DataFrame:
@@ -145,7 +157,8 @@ def near_links(named: DataFrame, n: int, similarity: float) -> DataFrame:
     ``named`` holds ``n`` different lines, each any number of times."""
     turn, stalled = 0, False
     found = named.select(F.col("h1").alias("a"), F.col("h1").alias("b")).limit(0)
-    rows = keep(_lists(named, similarity)).withColumn("group", F.col("h1"))
+    written = keep(_lists(named, similarity))
+    rows = written.withColumn("group", F.col("h1"))
     facts = ["h1", "chars", "size", "meetings", "group"]
     as_other = [F.col(c).alias("other" if c == "h1" else f"other_{c}") for c in facts]
     shorter, longer = F.least("chars", "other_chars"), F.greatest("chars", "other_chars")
@@ -163,6 +176,8 @@ def near_links(named: DataFrame, n: int, similarity: float) -> DataFrame:
         if not pairs:
             return found
         rows = keep(rows.join(lists.select("key"), "key"))
+        forget(written)
+        written = rows
         last = stalled or pairs <= PAIRS_A_LINE * n
         against = rows.select("key", *as_other) if last else lists.select("key", "one.*").select("key", *as_other)
         ordered = F.col("h1") < F.col("other") if last else F.lit(True)
@@ -171,8 +186,10 @@ def near_links(named: DataFrame, n: int, similarity: float) -> DataFrame:
         ).where("met >= enough").select("h1", "other")
         met = keep(met)
         needed = met.select(F.explode(F.array("h1", "other")).alias("h1")).distinct()
-        texts = keep(matching(named.select("h1", "plain"), "h1", needed).groupBy("h1").agg(F.first("plain").alias("plain")), "zstd")
-        compared = met.join(texts, "h1").join(texts.select(F.col("h1").alias("other"), F.col("plain").alias("lead")), "other")
+        texts = matching(named.select("h1", "plain"), "h1", needed).groupBy("h1").agg(F.first("plain").alias("plain"))
+        texts = keep(texts.withColumn("letters", _letters(F.col("plain"))), "zstd")
+        compared = met.join(texts, "h1").join(texts.select(F.col("h1").alias("other"), F.col("plain").alias("lead"), F.col("letters").alias("lead_letters")), "other")
+        compared = compared.where(_least_distance(F.col("letters"), F.col("lead_letters")) <= most)
         near = compared.where(_distance(F.col("plain"), F.col("lead"), most) >= 0)
         near = keep(near.select(F.col("h1").alias("a"), F.col("other").alias("b")))
         found = found.union(near)

@@ -5,11 +5,11 @@ start, and sets that share none of ``ORDERS`` least hashes with another set are
 left out: a pair at the threshold shares none with a chance below one in a
 thousand million.
 
-The others enter index lists, one for each shingle.  All shingles have one order, by
-hash, with frequent ones last, and only those at a set's first positions have lists:
-similar sets must share one there, whatever the order.  So a passage that many
-otherwise different documents hold fills no list, and where two sets stand in a list
-bounds what they can share, which skips most of the list.
+The others enter index lists, one for each shingle.  A set's shingles are put in
+order, rarest first, and only those at its first positions have lists: similar
+sets must share one there.  So a passage that many otherwise different documents
+hold fills no list, and where two sets stand in a list bounds what they can share,
+which skips most of the list.
 
 Within a list, sets are compared with one of them at a time.  What a set is
 linked to follows from the sets linked to it, so sets of one group need no
@@ -29,11 +29,9 @@ from pyspark.sql import functions as F
 
 from geosurge.llm.components import components
 from geosurge.llm.rolling import portions, run_hashes, scrambled, word_hashes
-from geosurge.llm.storage import keep, matching
+from geosurge.llm.storage import forget, keep, matching
 
 ORDERS = 16
-#: Slots in which shingles are counted to find frequent ones.
-SKETCH = 1 << 17
 #: Pairs per set, of different groups in a common list, up to which all are compared.
 PAIRS_A_SET = 4
 _FACTORS = scrambled(np.arange(1, ORDERS + 1, dtype="u8")) | np.uint64(1)
@@ -117,35 +115,18 @@ def similar_documents(
     )
 
 
-def _frequent(sets: DataFrame) -> np.ndarray:
-    """Which of ``SKETCH`` slots, by the last bits of a shingle's hash, hold far more
-    shingles than others.  Its size doesn't depend on the corpus."""
-    slots = sets.select(F.explode("shingles").alias("key")).groupBy(F.col("key").bitwiseAND(SKETCH - 1).cast("int").alias("slot"))
-    uses = np.zeros(SKETCH, "i8")
-    for slot, n in slots.count().collect():
-        uses[slot] = n
-    return uses > 4 * max(uses.mean(), 4)
-
-
 def _index(sets: DataFrame, percent: int) -> DataFrame:
-    """The lists with more than one set: key (a shingle), id, n_shingles and position,
-    from 0, of the shingle in the set's order."""
-    frequent = _frequent(sets)
-
-    def begun(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keys = []
-            for s in batch["shingles"]:
-                last = frequent[s & (SKETCH - 1)]
-                first = len(s) - -(-len(s) * percent // 100) + 1
-                keys.append(np.concatenate([s[~last][:first], s[last][: max(first - np.count_nonzero(~last), 0)]]))
-            yield batch[["id", "n_shingles"]].assign(keys=keys)
-
-    kind = sets.schema["id"].dataType.simpleString()
-    rows = sets.mapInPandas(begun, f"id {kind}, n_shingles long, keys array<long>")
-    rows = keep(rows).select(F.posexplode("keys").alias("position", "key"), "id", F.col("n_shingles").cast("int").alias("n_shingles"))
-    common = rows.groupBy("key").agg(F.count("*").alias("uses")).where("uses > 1").select("key")
-    return keep(rows.join(common, "key").select("key", "id", "n_shingles", "position"))
+    """The lists: key (a shingle), id, n_shingles and position, from 0, of the
+    shingle among the set's shingles with the rarest first."""
+    shingles = sets.select("id", F.explode("shingles").alias("key"))
+    uses = shingles.groupBy("key").agg(F.count("*").alias("uses")).where("uses > 1")
+    ranked = shingles.join(uses, "key").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("uses", "key"))).alias("ranked"))
+    # shingles of no other set come first; their lists would have one entry
+    alone = F.col("n_shingles") - F.size("ranked")
+    first = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
+    listed = F.slice("ranked", F.lit(1), F.greatest(first - alone, F.lit(0)).cast("int"))
+    rows = sets.select("id", "n_shingles").join(ranked, "id").select("id", "n_shingles", alone.alias("alone"), F.posexplode(listed))
+    return keep(rows.select("col.key", "id", "n_shingles", (F.col("alone") + F.col("pos")).alias("position")))
 
 
 def _links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -154,7 +135,7 @@ def _links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     n, turn, stalled = sets.count(), 0, False
     sets = sets.select("id", "shingles")
     found = sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    rows = rows.withColumn("group", F.col("id"))
+    written, rows = rows, rows.withColumn("group", F.col("id"))
     as_other = [F.col(c).alias(f"other{d}") for c, d in (("id", ""), ("n_shingles", "_n"), ("group", "_group"), ("position", "_position"))]
     before = F.least("position", "other_position")
     after = F.least(F.col("n_shingles") - F.col("position"), F.col("other_n") - F.col("other_position"))
@@ -170,6 +151,8 @@ def _links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         if not pairs:
             return found
         rows = keep(rows.join(lists.select("key"), "key"))
+        forget(written)
+        written = rows
         last = stalled or pairs <= PAIRS_A_SET * n
         against = rows.select("key", *as_other) if last else lists.select("key", "one.*").select("key", *as_other)
         met = rows.join(against, "key").where((F.col("group") != F.col("other_group")) & possible)

@@ -30,6 +30,14 @@ def keep(df: DataFrame, compression: str = "snappy") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def forget(kept: DataFrame) -> None:
+    """Delete the folder of a DataFrame that ``keep`` returned, once nothing reads it."""
+    spark = kept.sparkSession
+    for folder in {os.path.dirname(f) for f in kept.inputFiles()}:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 #: Slots that needed values are marked in by ``matching``.
 SLOTS = 1 << 20
 
