@@ -168,6 +168,12 @@ def test_demand_forecast_beats_naive_baselines_on_held_out_hours(spark, sf01):
     assert err_model < err_prev
 
 
+def test_every_request_is_in_a_hotspot_or_off_the_map(spark, sf01):
+    rows = models.request_hotspot_clusters(spark, sf01, k=3).collect()
+    assert len(rows) == 4 and sum(r.cluster_id is None for r in rows) == 1
+    assert sum(r.requests for r in rows) == rides.demand_positions(spark, sf01).count()
+
+
 def test_hotspot_assignments_are_nearest_centres(spark, sf01):
     import math
 
