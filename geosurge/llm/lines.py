@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geosurge.llm.components import components
-from geosurge.llm.storage import forget, keep, let, matching
+from geosurge.llm.storage import beside, forget, keep, let, matching
 
 #: Characters in a piece of a short line.
 GRAM = 5
@@ -43,7 +43,8 @@ PAIRS_A_LINE = 8
 
 def normalised(line: Column) -> Column:
     """Lower-case words and zeros for digits, joined by single spaces."""
-    plain = F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")
+    # most gaps are single spaces already, and replacing one costs more than passing it
+    plain = F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]{2,}|[^\p{L}\p{N} ]", " ")
     return F.trim(F.regexp_replace(plain, r"\p{N}", "0"))
 
 
@@ -53,8 +54,8 @@ def text_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def _named(lines: DataFrame) -> DataFrame:
-    """(doc_id, line_no, h1, h2, chars, plain) of all lines; chars is 0 without words."""
-    return lines.withColumn("plain", normalised(F.col("line"))).select(
+    """(doc_id, line_no, h1, h2, chars, plain) of all lines with words."""
+    return lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).withColumn("plain", normalised(F.col("line"))).select(
         "doc_id", "line_no", F.xxhash64("plain").alias("h1"), F.xxhash64(F.lit(1), "plain").alias("h2"),
         F.length("plain").alias("chars"), "plain",
     )
@@ -152,10 +153,25 @@ def _distance(a: Column, b: Column, most: Column) -> Column:
     return let(let(lines, without_start), lambda x: F.call_function("levenshtein", x["a"], x["b"], x["most"]))
 
 
+def _word_edits(a: Column, b: Column) -> Column:
+    """Edits that surely suffice: those of each word into the one at its place.
+    Null if the lines differ in how many words they have."""
+    edits = lambda x, y: F.when(x == y, 0).otherwise(F.levenshtein(x, y))
+    total = lambda w: F.aggregate(F.zip_with(w["a"], w["b"], edits), F.lit(0), lambda s, n: s + n)
+    words = F.struct(F.split(a, " ").alias("a"), F.split(b, " ").alias("b"))
+    return let(words, lambda w: F.when(F.size(w["a"]) == F.size(w["b"]), total(w)))
+
+
+def _linked(links: DataFrame) -> DataFrame:
+    """The fewest links (a, b) that connect what ``links`` connects."""
+    return components(links).select(F.col("id").alias("a"), F.col("component").alias("b"))
+
+
 def near_links(named: DataFrame, n: int, similarity: float) -> DataFrame:
     """(a, b): similar lines (h1), enough of them to connect all that are linked.
     ``named`` holds ``n`` different lines, each any number of times."""
     turn, stalled = 0, False
+    tasks = int(named.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = named.select(F.col("h1").alias("a"), F.col("h1").alias("b")).limit(0)
     written = keep(_lists(named, similarity))
     rows = written.withColumn("group", F.col("h1"))
@@ -188,15 +204,24 @@ def near_links(named: DataFrame, n: int, similarity: float) -> DataFrame:
         needed = met.select(F.explode(F.array("h1", "other")).alias("h1")).distinct()
         texts = matching(named.select("h1", "plain"), "h1", needed).groupBy("h1").agg(F.first("plain").alias("plain"))
         texts = keep(texts.withColumn("letters", _letters(F.col("plain"))), "zstd")
-        compared = met.join(texts, "h1").join(texts.select(F.col("h1").alias("other"), F.col("plain").alias("lead"), F.col("letters").alias("lead_letters")), "other")
-        compared = compared.where(_least_distance(F.col("letters"), F.col("lead_letters")) <= most)
-        near = compared.where(_distance(F.col("plain"), F.col("lead"), most) >= 0)
-        near = keep(near.select(F.col("h1").alias("a"), F.col("other").alias("b")))
-        found = found.union(near)
+        as_lead = texts.select(F.col("h1").alias("other"), F.col("plain").alias("lead"), F.col("letters").alias("lead_letters"))
+        compared = met.join(texts, "h1").join(as_lead, "other").where(_least_distance(F.col("letters"), F.col("lead_letters")) <= most)
+        sure = F.coalesce(_word_edits(F.col("plain"), F.col("lead")) <= most, F.lit(False))
+        compared = keep(compared.select("h1", "other", sure.alias("sure")))
+        # what these connect needs no full comparison
+        before = found
+        found = _linked(found.union(compared.where("sure").select("h1", "other")))
+        group_of = lambda end: found.select(F.col("a").alias(end), F.col("b").alias(f"{end}_group"))
+        apart = F.coalesce("h1_group", "h1") != F.coalesce("other_group", "other")
+        open_ = compared.where("not sure").join(group_of("h1"), "h1", "left").join(group_of("other"), "other", "left").where(apart)
+        # few rows that each take long, so their number of tasks is fixed
+        near = open_.select("h1", "other").join(texts, "h1").join(as_lead, "other").select("h1", "other", "plain", "lead")
+        near = near.repartition(tasks, "h1", "other").where(_distance(F.col("plain"), F.col("lead"), most) >= 0)
+        found = _linked(found.union(keep(near.select("h1", "other"))))
         if last:
             return found
-        stalled = near.count() * 50 < n
-        joined = components(found).withColumnRenamed("id", "h1")
+        stalled = (found.count() - before.count()) * 50 < n
+        joined = found.select(F.col("a").alias("h1"), F.col("b").alias("component"))
         rows = rows.drop("group").join(joined, "h1", "left").withColumn("group", F.coalesce("component", "h1")).drop("component")
         turn += 1
 
@@ -212,7 +237,7 @@ def repeated_lines(
     no row.  Rows that repeat an id and text count as one document.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    named = keep(_named(text_lines(texts)).where("chars > 0"), "zstd")
+    named = keep(_named(text_lines(texts)), "zstd")
     place = F.struct("doc_id", "line_no")
     distinct = keep(named.groupBy("h1", "h2", "chars").agg(F.min(place).alias("first")))
     groups = components(near_links(named, distinct.count(), similarity))
@@ -237,11 +262,10 @@ def repeated_lines(
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.9) -> DataFrame:
     """``docs``, all columns kept, without their repeated lines.  Documents that
     lose every line with words go; those that had none stay as they are."""
-    found = repeated_lines(docs, id_col, text_col, similarity).select(
-        F.col("doc_id").alias("_id"), "n_lines", "n_removed", "removed"
-    )
+    found, own = beside(docs, repeated_lines(docs, id_col, text_col, similarity))
+    n_lines, n_removed = F.col(f"{own}.n_lines"), F.col(f"{own}.n_removed")
     lines = F.split(F.col(text_col), "\n")
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("removed", i)), "\n")
-    text = F.when(F.col("n_removed") > 0, kept).otherwise(F.col(text_col))
-    joined = docs.join(found, F.col(id_col).eqNullSafe(F.col("_id")), "left")
-    return joined.where("n_removed is null or n_removed < n_lines").withColumn(text_col, text).select(*docs.columns)
+    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(f"{own}.removed", i)), "\n")
+    text = F.when(n_removed > 0, kept).otherwise(F.col(text_col))
+    joined = docs.join(found, F.col(id_col).eqNullSafe(F.col(f"{own}.doc_id")), "left")
+    return joined.where(n_removed.isNull() | (n_removed < n_lines)).withColumn(text_col, text).select(*docs.columns)

@@ -20,6 +20,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def beside(df: DataFrame, facts: DataFrame) -> tuple[DataFrame, str]:
+    """``facts`` as one column of structs, and its name, which no column of ``df`` has:
+    so the two can be joined whatever columns users' tables bring."""
+    name = "_" * (1 + max(map(len, df.columns), default=0)) + "facts"
+    return facts.select(F.struct(*facts.columns).alias(name)), name
+
+
 def keep(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to a new folder under the shared checkpoint folder and
     return a DataFrame that reads it, so that later steps and lost executors
