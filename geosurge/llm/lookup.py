@@ -100,7 +100,7 @@ def by_bucket(docs: np.ndarray, ranges: int, **values: np.ndarray) -> pd.DataFra
 def gathered(rows: pd.DataFrame) -> pd.DataFrame:
     """One row per document of a bucket, with the bytes of its starts (32-bit
     places in the document) and, if there are any, counts."""
-    kinds = {"starts": "i4", "counts": "u1"}
+    kinds = {"starts": "i4", "counts": "u2"}
     docs = np.frombuffer(b"".join(rows["docs"]), "i8")
     values = {k: np.frombuffer(b"".join(rows[k]), kinds[k]) for k in kinds if k in rows}
     distinct, parts = _split(docs, **values)

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geosurge.llm.storage import WORD, keep, let, numbered
+from geosurge.llm.storage import WORD, beside, keep, let, numbered
 
 #: Buckets that a source's documents are spread over to sum up their sizes.
 BUCKETS = 1024
@@ -219,12 +219,14 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     # rows that repeat an id would meet each other's parts
     taken = taken.groupBy("_id", "size", "pass").agg(F.max(F.struct("taken", "parts")).alias("best"))
+    taken, own = beside(docs, taken)
     word = F.lit(WORD + r"[\x20\x09-\x0D]*")
 
     def chosen(words: Column) -> Column:
-        pieces = F.transform("best.parts", lambda p: F.slice(words, (p["from_word"] + 1).cast("int"), p["n_words"].cast("int")))
+        pieces = F.transform(f"{own}.best.parts", lambda p: F.slice(words, (p["from_word"] + 1).cast("int"), p["n_words"].cast("int")))
         return F.array_join(F.flatten(pieces), "")
 
     some = let(F.regexp_extract_all(F.col(text_col), word, F.lit(0)), chosen)
-    text = F.when(F.col("best.taken") == F.col("size"), F.col(text_col)).otherwise(some)
-    return docs.join(taken, F.col(id_col).eqNullSafe(F.col("_id"))).withColumn(text_col, text).select(*docs.columns)
+    text = F.when(F.col(f"{own}.best.taken") == F.col(f"{own}.size"), F.col(text_col)).otherwise(some)
+    same = F.col(id_col).eqNullSafe(F.col(f"{own}._id")) & (F.regexp_count(text_col, F.lit(WORD)) == F.col(f"{own}.size"))
+    return docs.join(taken, same).withColumn(text_col, text).select(*docs.columns)

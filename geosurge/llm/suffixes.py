@@ -83,7 +83,7 @@ def _runs(texts: list[str | None], ids: np.ndarray, length: int, ranges: int) ->
             [
                 shared | {
                     "range": r, "keys": lookup.planes(np.diff(spread[i], prepend=np.uint64(0))), "names": name[i].tobytes(),
-                    "places": lookup.planes(starts[i].astype("u4")), "counts": (stops - starts)[i].astype("u1").tobytes(),
+                    "places": lookup.planes(starts[i].astype("u4")), "counts": (stops - starts)[i].astype("u2").tobytes(),
                 }
                 for r, i in enumerate(np.split(order, cuts))
                 if len(i)
@@ -99,7 +99,7 @@ def _sorted_runs(rows: pd.DataFrame, ranges: int) -> pd.DataFrame:
         place = lookup.unplanes(row.places, "u4").astype("i8")
         doc = np.searchsorted(begin, place, side="right") - 1
         got = (np.cumsum(lookup.unplanes(row.keys, "u8"), dtype="u8"), np.frombuffer(row.names, "u8"), ids[doc],
-               (place - begin[doc]).astype("i4"), np.frombuffer(row.counts, "u1"))
+               (place - begin[doc]).astype("i4"), np.frombuffer(row.counts, "u2"))
         for column, x in zip(columns, got, strict=True):
             column.append(x)
     key, name, doc, place, count = map(np.concatenate, columns)
@@ -116,7 +116,7 @@ def _sorted_runs(rows: pd.DataFrame, ranges: int) -> pd.DataFrame:
 
 def _expanded(starts: bytes | None, counts: bytes | None) -> np.ndarray:
     """Every string of the runs, by its start."""
-    a, n = np.frombuffer(starts or b"", "i4").astype("i8"), np.frombuffer(counts or b"", "u1").astype("i8")
+    a, n = np.frombuffer(starts or b"", "i4").astype("i8"), np.frombuffer(counts or b"", "u2").astype("i8")
     return np.repeat(a - np.cumsum(n) + n, n) + np.arange(n.sum())
 
 
@@ -140,8 +140,10 @@ def without_repeated_bytes(
     A byte is removed if a string of ``length`` bytes covers it that also starts in
     a document with a smaller id or earlier in the same one.  Strings are judged
     on the input and never cross documents.  A null text is empty.  Ids must be
-    whole numbers, unique and not null.
+    whole numbers, unique and not null.  ``length`` is from 24 to 65535.
     """
+    if not GRAM <= length < 1 << 16:
+        raise ValueError(f"length must be from {GRAM} to 65535")
     chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     ranges = lookup.hash_ranges(docs.sparkSession)
 

@@ -53,15 +53,16 @@ def test_passages_equal_brute_force(docs, rows):
         assert (got[doc].n_words, got[doc].n_removed, got[doc].kept_text) == (len(words), len(gone), kept)
 
 
-def test_repeated_bytes_equal_brute_force(docs, rows):
-    got = {r.doc_id: r for r in suffixes.without_repeated_bytes(docs).collect()}
+@pytest.mark.parametrize("length", [24, 100, 400])
+def test_repeated_bytes_equal_brute_force(docs, rows, length):
+    got = {r.doc_id: r for r in suffixes.without_repeated_bytes(docs, length=length).collect()}
     seen = set()
     for doc, text, *_ in rows:
         data, gone = (text or "").encode(), set()
-        for i in range(len(data) - 99):
-            if data[i : i + 100] in seen:
-                gone.update(range(i, i + 100))
-            seen.add(data[i : i + 100])
+        for i in range(len(data) - length + 1):
+            if data[i : i + length] in seen:
+                gone.update(range(i, i + length))
+            seen.add(data[i : i + length])
         kept = bytes(b for i, b in enumerate(data) if i not in gone)
         r = got[doc]
         assert (r.n_bytes, r.n_removed, bytes(r.kept)) == (len(data), len(gone), kept)
