@@ -122,6 +122,23 @@ def test_fingerprints(docs):
     assert got[11].near_edited > 0.3 > got[11].near_next
 
 
+def test_a_common_passage_fills_no_index(spark, monkeypatch):
+    """Made-up documents that only share a passage are told apart before their shingles are listed."""
+    passage = invented(70, 20)
+    texts = [f"{invented(100 + i, 280)} {passage}" for i in range(40)]
+    texts.append(f"{texts[7]} hij")
+    listed, index = [], shingles._index
+
+    def watched(sets, percent):
+        listed.extend(r.id for r in sets.select("id").collect())
+        return index(sets, percent)
+
+    monkeypatch.setattr(shingles, "_index", watched)
+    got = shingles.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i for i in range(40)} | {40: 7}
+    assert sorted(listed) == [7, 40]
+
+
 def test_repeated_lines(docs):
     got = {r.doc_id: r for r in lines.repeated_lines(docs).collect()}
     assert got[0].n_removed == 0 and got[1].removed == [0] and got[2].removed == [0]
