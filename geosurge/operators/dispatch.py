@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from geosurge.functions.geohash import with_geohash
 from geosurge.functions.parsing import decimal_number, point_parts
-from geosurge.functions.sphere import arc_km, cube, cubes_within, unit_vector
+from geosurge.functions.sphere import arc_km, cube, cubes_within, patch, patches_within, unit_vector
 from geosurge.functions.timebuckets import MICROS_PER_DAY, MICROS_PER_HOUR, utc_day
 from geosurge.sources.files import DEMAND_TOPIC, SUPPLY_TOPIC
 from geosurge.sources.workspace import materialize
@@ -28,6 +28,12 @@ def _slice(micros: Column, length: int) -> Column:
     return F.floor(micros / F.lit(length))
 
 
+def _place(*parts: str) -> Column:
+    """One number for a slice of time and patches, to meet by.  Rows that meet by
+    chance, since two places have the same number, are told apart by time and distance."""
+    return F.xxhash64(*parts).alias("place")
+
+
 def with_previous(rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], slice_by: Column) -> DataFrame:
     """``rows`` with ``previous``, a struct of ``columns`` of the row before it of
     the same key, or null.
@@ -91,8 +97,9 @@ def nearest_driver(
 
     Requests look for drivers within ever larger rings, given as parts of
     ``max_km``, and only those that found none go on to the next.  In a ring, requests
-    and reports meet by a slice of time and a cube of space, so busy places, where the
-    first ring finds a driver, never compare all that is in a large cell.
+    and reports meet by a slice of time and a patch of the globe, so busy places, where the
+    first ring finds a driver, never compare all that is in a large cell.  Patches are
+    somewhat wider than they must be, which leaves most requests two or three copies.
     """
     max_age = round(max_age_minutes * MICROS_PER_MINUTE)
     if not rings or list(rings) != sorted(rings) or rings[-1] != 1.0:
@@ -104,18 +111,21 @@ def nearest_driver(
         *POSITION, F.col("id").alias("customerID"), F.unix_micros("ts").alias("asked"), "at"
     )
     reports = placed.where(F.col("type") == SUPPLY_TOPIC).select(*POSITION, F.col("id").alias("driverId"), "ts", "at")
-    drivers = driver_validity(reports, max_age).select("driverId", "ts", "since", "until", F.col("at").alias("driver_at"))
-    span = F.sequence(_slice(F.col("since"), max_age), _slice(F.col("until"), max_age))
-    drivers = materialize(drivers.withColumn("slice", F.explode(span)))
+    valid = driver_validity(reports, max_age)
+    drivers = materialize(valid.select("driverId", "since", (F.col("until") - F.col("since")).alias("lasts"), F.col("at").alias("driver_at")))
+    span = F.sequence(_slice(F.col("since"), max_age), _slice(F.col("since") + F.col("lasts"), max_age))
+    age = F.col("asked") - F.col("since")
 
-    left, found = requests.withColumn("slice", _slice(F.col("asked"), max_age)), []
+    left, found, wide = requests, [], 3.0
     for ring in rings:
         km = ring * max_km
-        here = drivers.withColumn("cube", cube(F.col("driver_at"), km))
-        near = left.withColumn("cube", F.explode(cubes_within(F.col("at"), km))).join(here, ["slice", "cube"])
+        here = drivers.withColumn("patch", patch(F.col("driver_at"), km, wide)).withColumn("slice", F.explode(span))
+        here = here.select(_place("slice", "patch"), "driverId", "since", "lasts", "driver_at")
+        asking = left.withColumn("patch", F.explode(patches_within(F.col("at"), km, wide)))
+        asking = asking.withColumn("slice", _slice(F.col("asked"), max_age)).select(_place("slice", "patch"), *POSITION, "asked", "at")
         away = arc_km(F.col("at"), F.col("driver_at"))
-        near = near.where(F.col("asked").between(F.col("since"), F.col("until"))).withColumn("km", away).where(F.col("km") <= km)
-        best = near.groupBy(*POSITION).agg(F.min(F.struct("km", "driverId", "ts")).alias("best"))
+        near = asking.join(here, "place").where(age.between(0, F.col("lasts"))).withColumn("km", away).where(F.col("km") <= km)
+        best = near.groupBy(*POSITION).agg(F.min(F.struct("km", "driverId", "since")).alias("best"))
         found.append(materialize(best))
         left = left.join(found[-1], list(POSITION), "left_anti")
     every = found[0]
@@ -123,7 +133,7 @@ def nearest_driver(
         every = every.unionByName(more)
     return requests.join(every, list(POSITION), "left").select(
         *POSITION, "customerID", F.col("best.driverId").alias("driverId"),
-        F.col("best.ts").alias("driver_ts"), F.col("best.km").alias("pickup_km"),
+        F.timestamp_micros("best.since").alias("driver_ts"), F.col("best.km").alias("pickup_km"),
     )
 
 

@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from geosurge.functions.distance import KM_PER_DEGREE
+from geosurge.functions.sphere import arc_km, patch, patches_within, unit_vector
 from geosurge.operators import dispatch as D
 from geosurge.plans import reports, rides
 from geosurge.sources.files import DEMAND_TOPIC, SUPPLY_TOPIC
@@ -84,6 +86,39 @@ def test_nearest_driver_at_poles_and_date_line(spark):
     check_nearest(D.nearest_driver(spark.createDataFrame(rows, EVENT)), wanted)
 
 
+#: Points that lie as far out on two or three axes of the globe, and one that does not.
+TIES = [(0.0, 45.0), (45.0, 0.0), (-45.0, 90.0), (math.degrees(math.atan(math.sqrt(0.5))), 45.0), (-6.2, 106.8)]
+
+
+@pytest.mark.parametrize(("km_", "width"), [(0.2, 3.0), (5.0, 3.0), (900.0, 3.0)])
+def test_few_patches_hold_all_points_nearby(spark, km_, width):
+    rng, rows = random.Random(3), []
+    for i in range(4000):
+        lat, lon = TIES[i % 5] if i % 2 else (math.degrees(math.asin(rng.uniform(-1, 1))), rng.uniform(-180, 180))
+        away = km_ / KM_PER_DEGREE
+        rows.append((i % 2, lat, lon, lat + rng.uniform(-away, away), lon + rng.uniform(-away, away)))
+    df = spark.createDataFrame(rows, "tie int, lat double, lon double, lat2 double, lon2 double")
+    df = df.select("tie", unit_vector(F.col("lat"), F.col("lon")).alias("a"), unit_vector(F.col("lat2"), F.col("lon2")).alias("b"))
+    near = df.where(arc_km(F.col("a"), F.col("b")) <= km_)
+    held = F.array_contains(patches_within(F.col("a"), km_, width), patch(F.col("b"), km_, width))
+    assert near.count() > 2000 and near.where(~held).count() == 0
+    copies = df.where("tie = 0").agg(F.avg(F.size(patches_within(F.col("a"), km_, width)))).first()[0]
+    # a square of twice the distance meets so many squares of the grid; far searches see more places from two sides
+    assert copies < (1 + 2 / width) ** 2 * (1.05 if km_ < 100 else 2)
+
+
+def test_nearest_driver_where_axes_tie(spark):
+    rng, rows = random.Random(4), []
+    for i in range(300):
+        lat, lon = TIES[i % 5]
+        kind, who = ((SUPPLY_TOPIC, f"d{i}"), (DEMAND_TOPIC, f"c{i}"))[i % 3 == 0]
+        at = START + dt.timedelta(seconds=rng.randrange(1200))
+        rows.append((kind, 0, i, who, at, lat + rng.uniform(-0.05, 0.05), lon + rng.uniform(-0.05, 0.05)))
+    wanted = nearest(rows)
+    assert sum(w is not None for w in wanted.values()) > 50
+    check_nearest(D.nearest_driver(spark.createDataFrame(rows, EVENT)), wanted)
+
+
 def test_position_jumps_equal_plain_scan(spark, odd):
     by_driver, wanted = defaultdict(list), {}
     for e in _events(spark, odd):
