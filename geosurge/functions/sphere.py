@@ -33,29 +33,6 @@ def arc_km(a: Column, b: Column) -> Column:
     return F.when(km < 1e-6, F.lit(0.0)).otherwise(km)
 
 
-def cube(point: Column, km: float, width: float = 2.0) -> Column:
-    """The cube of a grid with sides of ``width * km`` that holds a point."""
-    return F.struct(*[F.floor(point[a] * (RADIUS_KM / (width * km))).alias(a) for a in AXES])
-
-
-def cubes_within(point: Column, km: float, width: float = 2.0) -> Column:
-    """ARRAY of the cubes of the same grid that hold all points up to ``km`` away:
-    eight at most if ``width`` is at least 2, and the fewer the greater it is."""
-    side, reach = RADIUS_KM / (width * km), 1 / width + 1e-6
-
-    def along(axis: str) -> Column:
-        return F.sequence(F.floor(point[axis] * side - reach), F.floor(point[axis] * side + reach))
-
-    def cell(x: Column, y: Column, z: Column) -> Column:
-        return F.struct(x.alias("x"), y.alias("y"), z.alias("z"))
-
-    return F.flatten(
-        F.transform(along("x"), lambda x: F.flatten(
-            F.transform(along("y"), lambda y: F.transform(along("z"), lambda z: cell(x, y, z)))
-        ))
-    )
-
-
 def patch(point: Column, km: float, width: float = 2.0) -> Column:
     """The patch of the globe's surface that holds a point.  The globe is seen along the
     axis on which the point lies furthest out, under a flat grid with sides of ``width * km``.

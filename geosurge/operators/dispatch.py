@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from geosurge.functions.geohash import with_geohash
 from geosurge.functions.parsing import decimal_number, point_parts
-from geosurge.functions.sphere import arc_km, cube, cubes_within, patch, patches_within, unit_vector
+from geosurge.functions.sphere import arc_km, patch, patches_within, unit_vector
 from geosurge.functions.timebuckets import MICROS_PER_DAY, MICROS_PER_HOUR, utc_day
 from geosurge.sources.files import DEMAND_TOPIC, SUPPLY_TOPIC
 from geosurge.sources.workspace import materialize
@@ -172,7 +172,7 @@ def shareable_trips(trips: DataFrame, max_minutes: float = 10.0, max_km: float =
     started at most ``max_minutes`` apart and at most ``max_km`` from its start, and
     ended as near to its end.
 
-    Trips meet by a slice of time, the cube of their start and the cube of their end.
+    Trips meet by a slice of time, the patch of their start and the patch of their end.
     The last and the time are cut coarsely, which leaves most trips one copy of each.
     """
     reach = round(max_minutes * MICROS_PER_MINUTE)
@@ -186,14 +186,15 @@ def shareable_trips(trips: DataFrame, max_minutes: float = 10.0, max_km: float =
     others = df.select(
         F.col("driverId").alias("o_driver"), F.col("start").alias("o_start"), F.col("source").alias("o_source"),
         F.col("destination").alias("o_destination"), _slice(F.col("start"), side).alias("slice"),
-        cube(F.col("source"), max_km).alias("source_cube"), cube(F.col("destination"), max_km, wide).alias("destination_cube"),
-    )
+        patch(F.col("source"), max_km).alias("from"), patch(F.col("destination"), max_km, wide).alias("to"),
+    ).select(_place("slice", "from", "to"), "o_driver", "o_start", "o_source", "o_destination")
     slices = F.sequence(_slice(F.col("start") - F.lit(reach), side), _slice(F.col("start") + F.lit(reach), side))
     near = (
         df.withColumn("slice", F.explode(slices))
-        .withColumn("source_cube", F.explode(cubes_within(F.col("source"), max_km)))
-        .withColumn("destination_cube", F.explode(cubes_within(F.col("destination"), max_km, wide)))
-        .join(others, ["slice", "source_cube", "destination_cube"])
+        .withColumn("from", F.explode(patches_within(F.col("source"), max_km)))
+        .withColumn("to", F.explode(patches_within(F.col("destination"), max_km, wide)))
+        .select(_place("slice", "from", "to"), *POSITION, "driverId", "start", "source", "destination")
+        .join(others, "place")
         .where("driverId != o_driver")
         .where(F.abs(F.col("start") - F.col("o_start")) <= reach)
         .where(arc_km(F.col("source"), F.col("o_source")) <= max_km)

@@ -90,7 +90,7 @@ def test_nearest_driver_at_poles_and_date_line(spark):
 TIES = [(0.0, 45.0), (45.0, 0.0), (-45.0, 90.0), (math.degrees(math.atan(math.sqrt(0.5))), 45.0), (-6.2, 106.8)]
 
 
-@pytest.mark.parametrize(("km_", "width"), [(0.2, 3.0), (5.0, 3.0), (900.0, 3.0)])
+@pytest.mark.parametrize(("km_", "width"), [(0.2, 3.0), (5.0, 3.0), (900.0, 3.0), (1.0, 2.01), (1.0, 8.0)])
 def test_few_patches_hold_all_points_nearby(spark, km_, width):
     rng, rows = random.Random(3), []
     for i in range(4000):
@@ -205,3 +205,19 @@ def test_shareable_trips_equal_brute_force(spark, sf01):
                 partners[b[:2]] += 1
     got = {(r.partition_id, r.msg_offset): r.partners for r in rides.shareable_trips(spark, sf01).collect()}
     assert sum(got.values()) % 2 == 0 and sum(partners.values()) > 0 and got == partners
+
+
+def test_shareable_trips_where_axes_tie(spark):
+    rng, rows = random.Random(5), []
+    for i in range(400):
+        ends = [tuple(x + rng.uniform(-0.01, 0.01) for x in TIES[(i + k) % 5]) for k in (0, 1)]
+        start = START + dt.timedelta(seconds=rng.randrange(3600))
+        rows.append((0, i, f"d{i % 90}", start + dt.timedelta(minutes=5), *[f"{a!r}:{b!r}" for a, b in ends], 5.0, 3, start, ends))
+    wanted = {r[1]: 0 for r in rows}
+    for a in rows:
+        for b in rows:
+            close = abs(a[8] - b[8]) <= dt.timedelta(minutes=10) and a[2] != b[2]
+            wanted[a[1]] += close and all(km(p, q) <= 1 for p, q in zip(a[9], b[9], strict=True))
+    schema = "partition_id int, msg_offset long, driverId string, ts timestamp, sourceLocation string, destinationLocation string, tripDuration double, distanceCovered long"
+    got = D.shareable_trips(spark.createDataFrame([r[:8] for r in rows], schema)).collect()
+    assert sum(wanted.values()) > 50 and {r.msg_offset: r.partners for r in got} == wanted
