@@ -139,6 +139,23 @@ def test_a_common_passage_fills_no_index(spark, monkeypatch):
     assert sorted(listed) == [7, 40]
 
 
+def test_documents_of_shared_passages_are_not_compared(spark, monkeypatch):
+    """Made-up documents in which every passage is another document's too, but no two share more than one of four."""
+    passages = [[invented(500 + 7 * k + i, 60) for i in range(7)] for k in range(4)]
+    texts = [" ".join(passages[k][(i + k * j) % 7] for k in range(4)) for i in range(7) for j in range(7)]
+    texts.append(f"{texts[7]} hij")
+    read, matching = set(), shingles.matching
+
+    def watched(sets, column, needed):
+        read.update(r.id for r in needed.collect())
+        return matching(sets, column, needed)
+
+    monkeypatch.setattr(shingles, "matching", watched)
+    got = shingles.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i for i in range(49)} | {49: 7}
+    assert {7, 49} <= read and len(read) < 15
+
+
 def test_repeated_lines(docs):
     got = {r.doc_id: r for r in lines.repeated_lines(docs).collect()}
     assert got[0].n_removed == 0 and got[1].removed == [0] and got[2].removed == [0]
