@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from geosurge.llm import lines, mixing, suffixes
+from geosurge.llm import lines, mixing, shingles, suffixes
 from geosurge.llm.queries import tokenizer_path
 
 #: Names that the operators use for columns of their own.
@@ -76,3 +76,30 @@ def test_stages_follow_each_other(spark, sf001):
     for p in pieces:
         fill[p.sequence_id] += p.length
     assert max(fill.values()) <= 2048
+
+
+def test_similar_documents_of_repeated_rows(spark):
+    """Made-up texts that share 78 % of their shingles; one row is there twice."""
+    words = [f"w{i}" for i in range(200)]
+    other = [f"x{i}" if i in (30, 70, 110, 150, 190) else w for i, w in enumerate(words)]
+    rows = [(1, " ".join(words)), (1, " ".join(words)), (2, " ".join(other))]
+    got = shingles.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(1, 1), (2, 1)}
+
+
+def test_few_pairs_of_unlike_copies(spark, monkeypatch):
+    """Made-up copies of one text, each with changes of its own, share too little to be similar."""
+    texts = [" ".join(f"x{c}y{i}" if (i + c) % 25 == 0 else f"w{i}" for i in range(200)) for c in range(25)]
+    pairs = []
+
+    def counted(df, *args):
+        kept = keep(df, *args)
+        if kept.columns == ["id", "other"]:
+            pairs.append(kept.count())
+        return kept
+
+    keep = shingles.keep
+    monkeypatch.setattr(shingles, "keep", counted)
+    got = shingles.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in got)
+    assert sum(pairs) < len(texts)
